@@ -165,3 +165,111 @@ def chart_lifespan_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lifespan_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _main(spark, data_dir)
     return questions.approx_lifespan_by_country(wh.mart_song_chart_lifespan, wh.dim_country)
+
+
+# Archived schema
+ARCHIVED_WINDOW_START = "2026-01-05"
+# Questions over a quarter, a year or a 13-week cohort need more history than
+# the reference window holds; they start at the first Monday of the main window.
+LONG_WINDOW_START = "2025-01-06"
+
+
+def data_today(spark: SparkSession, data_dir: str) -> str:
+    """'Today' as the data sees it: the day after the latest song-chart day."""
+    from chartmart.sources.raw import read_table
+
+    latest = read_table(spark, data_dir, "charts_songs_daily").agg(
+        F.date_add(F.max(F.col("date").cast("date")), 1).cast("string")
+    ).first()[0]
+    return latest
+
+
+def _archived(spark: SparkSession, data_dir: str, window_start: str = ARCHIVED_WINDOW_START):
+    from chartmart.plans.archived_questions import ArchivedWarehouse
+
+    return ArchivedWarehouse.from_dir(spark, data_dir, window_start, data_today(spark, data_dir))
+
+
+def song_chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archived(spark, data_dir).song_chart_positions
+
+
+def artist_chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archived(spark, data_dir).artist_chart_positions
+
+
+def dim_song_earliest_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archived(spark, data_dir).dim_song
+
+
+def dim_artist_charted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archived(spark, data_dir).dim_artist
+
+
+def dim_label_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archived(spark, data_dir).dim_label
+
+
+def build_archived_song_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archived(spark, data_dir).fact_song_weekly
+
+
+def build_archived_artist_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archived(spark, data_dir).fact_artist_weekly
+
+
+def hottest_by_heat_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import archived_questions as aq
+
+    wh = _archived(spark, data_dir)
+    return aq.hottest_by_heat_score(wh.fact_song_weekly, wh.dim_song, country="ee", top=10)
+
+
+def country_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import archived_questions as aq
+
+    wh = _archived(spark, data_dir)
+    return aq.country_breakouts(wh.fact_song_weekly, wh.dim_song, country="ee", min_streams=5000, top=10)
+
+
+def strongest_charted_artist_name(fact: DataFrame, artist_dim: DataFrame) -> str | None:
+    """Name of the artist with the most rank points in the archived fact
+    (ties: smallest URI); the default subject of the trailing-year question."""
+    row = (
+        fact.groupBy("artist_uri")
+        .agg(F.sum("rank_points").alias("points"))
+        .join(artist_dim, "artist_uri", "inner")
+        .filter(F.col("artist_name").isNotNull())
+        .orderBy(F.col("points").desc(), "artist_uri")
+        .select("artist_name")
+        .first()
+    )
+    return None if row is None else row[0]
+
+
+def artist_presence_trailing_year(spark: SparkSession, data_dir: str, artist_name: str | None = None) -> DataFrame:
+    from chartmart.plans import archived_questions as aq
+
+    wh = _archived(spark, data_dir, LONG_WINDOW_START)
+    name = artist_name or strongest_charted_artist_name(wh.fact_artist_weekly, wh.dim_artist)
+    return aq.artist_presence_trailing_year(wh.fact_artist_weekly, wh.dim_artist, name, wh.as_of, top=10)
+
+
+def top10_labels_last_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import archived_questions as aq
+
+    wh = _archived(spark, data_dir, LONG_WINDOW_START)
+    return aq.top10_labels_last_quarter(wh.fact_song_weekly, wh.dim_label, wh.as_of, top=10)
+
+
+def release_cohort_longevity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import archived_questions as aq
+
+    wh = _archived(spark, data_dir, LONG_WINDOW_START)
+    return aq.release_cohort_longevity(wh.fact_song_weekly, wh.dim_song, min_songs=50, top=15)
+
+
+def archived_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import archived_questions as aq
+
+    return aq.archived_reconciliation_report(_archived(spark, data_dir))
