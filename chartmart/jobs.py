@@ -273,3 +273,151 @@ def archived_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFr
     from chartmart.plans import archived_questions as aq
 
     return aq.archived_reconciliation_report(_archived(spark, data_dir))
+
+
+# Data-quality checks
+def duplicate_stream_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import quality
+
+    return quality.duplicate_stream_conflicts(_main(spark, data_dir).staged_song_chart)
+
+
+def unmapped_chart_uris(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    from chartmart.operators import quality
+
+    wh = _main(spark, data_dir)
+    return quality.unmapped_chart_uris(wh.staged_song_chart, wh.song_uri_map, limit)
+
+
+def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import checks
+
+    return checks.grain_duplicates(_main(spark, data_dir))
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import checks
+
+    return checks.orphan_keys(_main(spark, data_dir))
+
+
+def warehouse_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import checks
+
+    return checks.warehouse_test_report(_main(spark, data_dir))
+
+
+def reconcile_song_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import quality
+
+    wh = _main(spark, data_dir)
+    return quality.reconcile_song_streams(wh.daily_song_chart, wh.mart_songs_weekly)
+
+
+def reconcile_artist_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import quality
+
+    wh = _main(spark, data_dir)
+    return quality.reconcile_artist_presence(wh.daily_artist_chart, wh.mart_artist_country_weekly_presence)
+
+
+def reconcile_weekly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import quality
+
+    wh = _main(spark, data_dir)
+    artists = wh.daily_artist_chart.filter(F.col("country_code") != "global")
+    return quality.reconcile_row_counts(wh.daily_song_chart, wh.mart_songs_weekly, "song_id", "songs").unionByName(
+        quality.reconcile_row_counts(artists, wh.mart_artist_country_weekly_presence, "artist_uri", "artists")
+    )
+
+
+def entry_status_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import quality
+
+    wh = _main(spark, data_dir)
+    return quality.entry_status_violations(wh.staged_song_chart, "songs").unionByName(
+        quality.entry_status_violations(wh.staged_artist_chart, "artists")
+    )
+
+
+def release_date_floor_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import quality
+
+    return quality.release_date_floor_violations(_archived(spark, data_dir).dim_song)
+
+
+def week_start_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import quality
+
+    wh = _main(spark, data_dir)
+    return quality.week_start_alignment(wh.mart_songs_weekly, "build_songs_weekly_mart").unionByName(
+        quality.week_start_alignment(wh.mart_artist_country_weekly_presence, "build_artist_presence_mart")
+    )
+
+
+# Profiling and lookups
+PROFILE_COUNTRY = "ee"
+
+
+def song_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-charted song of the profiled market over the whole window."""
+    from chartmart.operators import profiling
+
+    wh = _main(spark, data_dir)
+    staged = wh.staged_song_chart
+    market = staged.filter(F.col("country_code") == PROFILE_COUNTRY)
+    song = profiling.most_charted(market, ["track_name", "artist_names"]).first()
+    if song is None:
+        return profiling.song_chart_history(staged, "", "", PROFILE_COUNTRY, wh.start_date, wh.start_date)
+    return profiling.song_chart_history(
+        staged, song["track_name"], song["artist_names"], PROFILE_COUNTRY, wh.start_date, data_today(spark, data_dir)
+    )
+
+
+def latest_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import profiling
+
+    return profiling.latest_chart_rows(_main(spark, data_dir).raw.charts_songs_daily, PROFILE_COUNTRY, top=20)
+
+
+def duplicate_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import profiling
+
+    return profiling.duplicate_artist_rows(_main(spark, data_dir).staged_artist_chart)
+
+
+def artist_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories of the most-charted artist name of the profiled market."""
+    from chartmart.operators import profiling
+
+    staged = _main(spark, data_dir).staged_artist_chart
+    market = staged.filter(F.col("country_code") == PROFILE_COUNTRY)
+    artist = profiling.most_charted(market, ["artist_name"]).first()
+    name = "" if artist is None else artist["artist_name"]
+    return profiling.artist_history_profile(staged, name, PROFILE_COUNTRY)
+
+
+def collision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import profiling
+
+    return profiling.collision_summary(_main(spark, data_dir).staged_artist_chart)
+
+
+def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import profiling
+
+    raw = _main(spark, data_dir).raw
+    return profiling.raw_row_counts(
+        {
+            "charts_songs_daily": raw.charts_songs_daily,
+            "charts_artists_daily": raw.charts_artists_daily,
+            "songs": raw.songs,
+            "artists": raw.artists,
+        }
+    )
+
+
+def approx_weekly_distinct_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import profiling
+
+    return profiling.approx_weekly_distinct_songs(_main(spark, data_dir).daily_song_chart)
