@@ -421,3 +421,50 @@ def approx_weekly_distinct_songs(spark: SparkSession, data_dir: str) -> DataFram
     from chartmart.operators import profiling
 
     return profiling.approx_weekly_distinct_songs(_main(spark, data_dir).daily_song_chart)
+
+
+# Loads, builds and sources.  Jobs that store tables write below a fresh run
+# folder in the session's shared workspace.
+def _incoming(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from chartmart.sources.raw import RAW_COLUMNS, read_table
+
+    return {t: read_table(spark, data_dir, t) for t in RAW_COLUMNS}
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.sources import loads, store
+
+    root = store.new_run_folder(spark, "raw")
+    return loads.load_raw_tables(spark, _incoming(spark, data_dir), root)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import pipeline
+    from chartmart.sources import store
+
+    root = store.new_run_folder(spark, "gold")
+    return pipeline.build_warehouse(spark, _main(spark, data_dir), root)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.plans import pipeline
+    from chartmart.sources import store
+
+    root = store.new_run_folder(spark, "warehouse")
+    countries = _main(spark, data_dir).raw.countries
+    return pipeline.refresh_warehouse(spark, _incoming(spark, data_dir), countries, root)
+
+
+def parquet_source_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.sources import files
+
+    return files.parquet_source_views(spark, data_dir)
+
+
+def song_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chartmart.operators import aliases
+    from chartmart.sources import store
+
+    store.ensure_checkpoint_dir(spark)
+    raw = _main(spark, data_dir).raw
+    return aliases.song_alias_components(raw.songs, raw.charts_songs_daily)
