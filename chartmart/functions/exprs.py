@@ -69,12 +69,26 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     return shifted / F.lit(scale) + F.lit(0.0)
 
 
+def sort_key(*cols: Column | str) -> Column:
+    """A struct that orders like ``cols`` ascending with NULLs last in every
+    field (Spark's own struct order puts a NULL field first)."""
+    fields = []
+    for i, c in enumerate(cols):
+        c = _col(c)
+        fields += [c.isNull().alias(f"_null{i}"), c.alias(f"_value{i}")]
+    return F.struct(*fields)
+
+
+def sort_key_value(key: Column, index: int) -> Column:
+    """Field ``index`` of a ``sort_key`` struct."""
+    return key.getField(f"_value{index}")
+
+
 def min_by_present(value: Column | str, *order: Column | str) -> Column:
-    """``value`` from the row with the smallest ``order`` among rows whose
-    value is not NULL; the value itself breaks remaining ties."""
+    """``value`` from the row with the smallest ``order`` (NULLs last) among
+    rows whose value is not NULL; the value itself breaks remaining ties."""
     value = _col(value)
-    key = F.struct(*[_col(o) for o in order], value)
-    return F.min_by(value, F.when(value.isNotNull(), key))
+    return F.min_by(value, F.when(value.isNotNull(), sort_key(*order, value)))
 
 
 def max_by_present(value: Column | str, *order: Column | str) -> Column:

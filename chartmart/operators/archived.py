@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmart.functions.exprs import sort_key, sort_key_value
 from chartmart.functions import (
     iso_monday,
     lower_text,
@@ -192,7 +193,7 @@ def fact_song_weekly(positions: DataFrame, song_dim: DataFrame) -> DataFrame:
     ``chart_week_no`` counts charted weeks; ``weeks_since_release`` counts
     whole ISO weeks from the release week and can be negative.
     """
-    labelled = F.when(F.col("label_name_norm") != UNKNOWN, F.struct("rank", "label_name_norm"))
+    labelled = F.when(F.col("label_name_norm") != UNKNOWN, sort_key("rank", "label_name_norm"))
     days = (
         positions.withColumn("week_start", iso_monday("chart_date"))
         .repartition("country_code", "week_start")
@@ -205,12 +206,19 @@ def fact_song_weekly(positions: DataFrame, song_dim: DataFrame) -> DataFrame:
     )
     weeks = days.groupBy("week_start", "country_code", "track_uri").agg(
         F.coalesce(
-            F.min(
-                F.when(
-                    F.col("day_label").isNotNull(),
-                    F.struct("day_label.rank", "chart_date", "day_label.label_name_norm"),
-                )
-            ).getField("label_name_norm"),
+            sort_key_value(
+                F.min(
+                    F.when(
+                        F.col("day_label").isNotNull(),
+                        sort_key(
+                            sort_key_value(F.col("day_label"), 0),
+                            "chart_date",
+                            sort_key_value(F.col("day_label"), 1),
+                        ),
+                    )
+                ),
+                2,
+            ),
             F.lit(UNKNOWN),
         ).alias("label_name_norm"),
         F.coalesce(F.sum("day_streams"), F.lit(0)).cast("long").alias("weekly_streams"),

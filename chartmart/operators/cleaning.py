@@ -63,7 +63,8 @@ def daily_song_chart(staged_chart: DataFrame, uri_map: DataFrame) -> DataFrame:
     best = _best_position(
         resolved,
         ["country_code", "week_start", "chart_date", "track_uri", "song_id"],
-        [F.col("streams").desc_nulls_last(), "track_name", "artist_names", "label", "entry_date"],
+        [F.col("streams").desc_nulls_last()]
+        + [F.col(c).asc_nulls_last() for c in ("track_name", "artist_names", "label", "entry_date")],
     )
     return best.select(*DAILY_SONG_COLUMNS)
 
@@ -128,7 +129,7 @@ def daily_artist_chart(staged_chart: DataFrame) -> DataFrame:
     best = _best_position(
         kept,
         ["country_code", "week_start", "chart_date", "artist_uri"],
-        ["entry_date", "artist_name", "days_on_chart"],
+        [F.col(c).asc_nulls_last() for c in ("entry_date", "artist_name", "days_on_chart")],
     )
     return best.select(*ARTIST_CHART_COLUMNS, "week_start")
 
@@ -148,7 +149,8 @@ SELECT d.chart_date, CAST(date_trunc('week', d.chart_date) AS DATE) AS week_star
 FROM (
   SELECT * FROM staged_song_chart
   QUALIFY row_number() OVER (PARTITION BY chart_date, country_code, track_uri
-                             ORDER BY chart_rank) = 1
+                             ORDER BY chart_rank, streams DESC NULLS LAST, track_name, artist_names,
+                                      label, entry_date) = 1
 ) d
 LEFT JOIN song_uri_map m ON m.track_uri = d.track_uri
 """
@@ -183,5 +185,5 @@ LEFT JOIN artist_side_histories x
   ON x.artist_uri = s.artist_uri AND x.country_code = s.country_code AND x.entry_date = s.entry_date
 WHERE x.artist_uri IS NULL
 QUALIFY row_number() OVER (PARTITION BY s.chart_date, s.country_code, s.artist_uri
-                           ORDER BY s.chart_rank) = 1
+                           ORDER BY s.chart_rank, s.entry_date, s.artist_name, s.days_on_chart) = 1
 """

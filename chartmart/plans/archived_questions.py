@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmart.functions import iso_monday, round_half_away
+from chartmart.functions.exprs import sort_key, sort_key_value
 from chartmart.operators import archived, cleaning, staging
 from chartmart.operators.archived import UNKNOWN, week_monday_of_key
 from chartmart.sources.raw import RawTables
@@ -243,7 +244,7 @@ def release_cohort_longevity(
         .agg(
             F.count_distinct("week_date_key").alias("weeks_on_chart_13"),
             F.min("weeks_since_release").alias("weeks_to_first_chart"),
-            F.min(F.struct("best_rank", "weeks_since_release")).getField("weeks_since_release").alias("weeks_to_peak"),
+            sort_key_value(F.min(sort_key("best_rank", "weeks_since_release")), 1).alias("weeks_to_peak"),
             F.min("best_rank").alias("best_rank"),
         )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmart.functions import lower_text, most_common, round_half_away
+from chartmart.functions.exprs import sort_key, sort_key_value
 
 
 def _without_names(weekly: DataFrame) -> DataFrame:
@@ -142,11 +143,11 @@ def consistent_hit_labels(weekly: DataFrame, hit_rank: int = 10, top: int = 10)
     first_hit = (
         weekly.filter((F.col("best_rank") <= hit_rank) & F.col("label").isNotNull())
         .groupBy("song_id")
-        .agg(F.min(F.struct("week_start", "best_rank", "country_code", "label")).alias("hit"))
+        .agg(F.min(sort_key("week_start", "best_rank", "country_code", "label")).alias("hit"))
         .select(
-            lower_text("hit.label").alias("label_key"),
-            F.col("hit.label").alias("label"),
-            F.trunc("hit.week_start", "month").alias("hit_month"),
+            lower_text(sort_key_value(F.col("hit"), 3)).alias("label_key"),
+            sort_key_value(F.col("hit"), 3).alias("label"),
+            F.trunc(sort_key_value(F.col("hit"), 0), "month").alias("hit_month"),
         )
     )
     months = weekly.agg(
