@@ -15,33 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmart.functions import max_by_present, min_by_present, round_half_away
+from chartmart.functions import iso_monday, max_by_present, min_by_present, round_half_away
 
 BREAKOUT_TOP_N = 20
 CHART_SIZE = 200
 
 
+def day_bit(c: str = "chart_date") -> F.Column:
+    """A 7-bit mask with the ISO weekday of a date set (Monday = bit 0).
+
+    OR-ing these masks counts the distinct days of a week with plain
+    (hash-aggregatable) bit operations instead of a distinct count."""
+    return F.pow(F.lit(2), F.weekday(c)).cast("int")
+
+
 def songs_weekly_rollup(daily: DataFrame) -> DataFrame:
     """Per week, market and song: streams over days and URIs, best rank,
     distinct days, and the descriptive columns of the best-ranked row that
-    has each of them."""
+    has each of them.  ``day_mask`` keeps which weekdays the song charted."""
     return daily.groupBy("week_start", "country_code", "song_id").agg(
         min_by_present("track_name", "chart_rank", "chart_date").alias("track_name"),
         min_by_present("artist_names", "chart_rank", "chart_date").alias("artist_names"),
         min_by_present("label", "chart_rank", "chart_date").alias("label"),
         F.sum("streams").cast("long").alias("weekly_streams"),
         F.min("chart_rank").alias("best_rank"),
-        F.count_distinct("chart_date").alias("days_on_chart"),
-    )
+        F.bit_or(day_bit()).alias("day_mask"),
+    ).withColumn("days_on_chart", F.bit_count("day_mask").cast("long"))
 
 
-def country_week_completeness(daily: DataFrame) -> DataFrame:
-    """Per market and week: distinct chart days, whether all seven are there,
-    and whether the market's previous week (exactly seven days earlier) was
-    complete.  The previous-week flag is never NULL."""
-    weeks = daily.groupBy("country_code", "week_start").agg(
-        F.count_distinct("chart_date").alias("chart_days_in_week")
-    )
+def _completeness(weeks: DataFrame) -> DataFrame:
     w = Window.partitionBy("country_code").orderBy("week_start")
     prev_start = F.lag("week_start").over(w)
     prev_days = F.lag("chart_days_in_week").over(w)
@@ -56,6 +58,20 @@ def country_week_completeness(daily: DataFrame) -> DataFrame:
     )
 
 
+def country_week_completeness(daily: DataFrame) -> DataFrame:
+    """Per market and week: distinct chart days, whether all seven are there,
+    and whether the market's previous week (exactly seven days earlier) was
+    complete.  The previous-week flag is never NULL.
+
+    Only ``country_code`` and ``chart_date`` are read, so any layer with the
+    same market-days (the staged chart has exactly those of the daily layer)
+    gives the same answer from a much narrower scan."""
+    weeks = daily.groupBy("country_code", iso_monday("chart_date").alias("week_start")).agg(
+        F.bit_count(F.bit_or(day_bit())).cast("long").alias("chart_days_in_week")
+    )
+    return _completeness(weeks)
+
+
 MART_SONGS_WEEKLY_COLUMNS = [
     "week_start", "country_code", "song_id", "track_name", "artist_names", "label",
     "weekly_streams", "best_rank", "days_on_chart", "is_complete_week", "is_prev_week_complete",
@@ -74,10 +90,19 @@ def growth_pct(current: str, previous: str) -> F.Column:
     return round_half_away(ratio, 1)
 
 
-def mart_songs_weekly(daily: DataFrame, breakout_top_n: int = BREAKOUT_TOP_N) -> DataFrame:
+def mart_songs_weekly(
+    daily: DataFrame, breakout_top_n: int = BREAKOUT_TOP_N, market_days: DataFrame | None = None
+) -> DataFrame:
     """Weekly song fact: roll-up, completeness, previous week, gain, growth,
-    breakout flag and stream rank within the market's week."""
+    breakout flag and stream rank within the market's week.
+
+    ``market_days`` may supply the (country_code, chart_date) rows for the
+    completeness flags from a narrower source than ``daily``."""
     weekly = songs_weekly_rollup(daily)
+    source = daily if market_days is None else market_days
+    # One row per market-week: bounded by markets x weeks (a few MB even for
+    # 300 markets over decades), so it is broadcast to the roll-up.
+    completeness = F.broadcast(country_week_completeness(source).drop("chart_days_in_week"))
     song_weeks = Window.partitionBy("country_code", "song_id").orderBy("week_start")
     adjacent = F.lag("week_start").over(song_weeks) == F.date_sub("week_start", 7)
     with_prev = weekly.select(
@@ -85,7 +110,6 @@ def mart_songs_weekly(daily: DataFrame, breakout_top_n: int = BREAKOUT_TOP_N) ->
         F.when(adjacent, F.lag("weekly_streams").over(song_weeks)).alias("prev_week_streams"),
         F.when(adjacent, F.lag("best_rank").over(song_weeks)).alias("prev_week_best_rank"),
     )
-    completeness = country_week_completeness(daily).drop("chart_days_in_week")
     in_week = Window.partitionBy("country_code", "week_start").orderBy(
         F.col("weekly_streams").desc_nulls_last(),
         F.col("best_rank").asc_nulls_last(),
@@ -128,16 +152,17 @@ def mart_artist_country_weekly_presence(daily_artists: DataFrame, artists: DataF
         F.min("chart_rank").alias("best_rank"),
         F.sum("chart_rank").cast("long").alias("rank_sum"),
         F.sum(F.lit(CHART_SIZE + 1) - F.col("chart_rank")).cast("long").alias("presence_points"),
+        F.bit_or(day_bit()).alias("day_mask"),
     )
-    country_weeks = countries.groupBy("week_start", "country_code").agg(
-        (F.count_distinct("chart_date") == 7).alias("is_complete_week")
-    )
+    # Same (country_code, week_start) partitioning as the roll-up: no shuffle.
+    market_week = Window.partitionBy("week_start", "country_code")
+    complete = F.bit_count(F.bit_or("day_mask").over(market_week)) == 7
     catalogue = artists.select("artist_uri", F.col("artist_name").alias("catalogue_name"))
     ranking = Window.partitionBy("artist_uri", "week_start").orderBy(
         F.col("presence_points").desc_nulls_last()
     )
     return (
-        weekly.join(country_weeks, ["week_start", "country_code"], "inner")
+        weekly.withColumn("is_complete_week", complete)
         .join(catalogue, "artist_uri", "left")
         .select(
             "week_start",

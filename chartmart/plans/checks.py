@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +94,24 @@ def orphan_keys(wh: MainWarehouse) -> DataFrame:
 
 def warehouse_test_report(wh: MainWarehouse, unmapped_limit: int = 100) -> DataFrame:
     """One report row per declared test: (table_name, check_name, severity,
-    failures).  Failures count violating rows, or groups for grains."""
+    failures).  Failures count violating rows, or groups for grains.
+
+    The tests share the warehouse's layers, so those are persisted while the
+    report is computed; the report itself is one row per test and is
+    materialised before the layers are released."""
+    shared = [wh.staged_song_chart, wh.staged_artist_chart, wh.daily_song_chart, wh.daily_artist_chart]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = _test_report(wh, unmapped_limit)
+        rows = report.collect()
+    finally:
+        for df in shared:
+            df.unpersist()
+    return report.sparkSession.createDataFrame(rows, report.schema)
+
+
+def _test_report(wh: MainWarehouse, unmapped_limit: int) -> DataFrame:
     named = layers(wh)
     checks = []
     for model, columns in NOT_NULL.items():

@@ -101,7 +101,7 @@ def artist_strongest_countries(
     uris = artists_dim.filter(F.col("artist_name") == F.lit(artist_name)).select(
         "artist_uri", "artist_name"
     )
-    rows = presence.join(uris, "artist_uri", "inner").join(
+    rows = presence.drop("artist_name").join(uris, "artist_uri", "inner").join(
         F.broadcast(countries_dim.select("country_code", "country_name")), "country_code", "inner"
     )
     ranked = _country_strength(rows, ["artist_uri", "artist_name", "country_name"], top)

@@ -83,7 +83,8 @@ class MainWarehouse:
     # Gold: facts
     @cached_property
     def mart_songs_weekly(self) -> DataFrame:
-        return facts.mart_songs_weekly(self.daily_song_chart, self.breakout_top_n)
+        market_days = self.staged_song_chart.select("country_code", "chart_date")
+        return facts.mart_songs_weekly(self.daily_song_chart, self.breakout_top_n, market_days)
 
     @cached_property
     def mart_artist_country_weekly_presence(self) -> DataFrame:
