@@ -122,10 +122,9 @@ def test_alias_components_match_brute_force(spark):
     assert (got["t:z"].component_size, got["t:z"].main_uris) == (1, 0)
 
 
-def _landing(spark, data_dir, landing, cond=F.lit(True)):
-    read_table(spark, data_dir, "charts_songs_daily").withColumn(
-        "landed_on", F.to_date("_loaded_at")
-    ).filter(cond).repartition("landed_on").write.mode("append").partitionBy("landed_on").parquet(landing)
+def _landing(spark, data_dir, landing, cond=None):
+    rows = read_table(spark, data_dir, "charts_songs_daily").withColumn("landed_on", F.to_date("_loaded_at"))
+    (rows if cond is None else rows.filter(cond)).repartition("landed_on").write.mode("append").partitionBy("landed_on").parquet(landing)
 
 
 def test_stream_ingest_restarts_without_loss(spark, data_root):
