@@ -117,25 +117,10 @@ def hottest_songs_every_country(spark: SparkSession, data_dir: str) -> DataFrame
     return questions.hottest_songs_every_country(wh.mart_songs_weekly, wh.dim_song, top=5)
 
 
-def strongest_artist_name(presence: DataFrame, artists_dim: DataFrame) -> str | None:
-    """Name of the artist URI with the most presence points overall (ties:
-    smallest URI); the default subject of the artist questions."""
-    row = (
-        presence.groupBy("artist_uri")
-        .agg(F.sum("presence_points").alias("points"))
-        .join(artists_dim, "artist_uri", "inner")
-        .filter(F.col("artist_name").isNotNull())
-        .orderBy(F.col("points").desc(), "artist_uri")
-        .select("artist_name")
-        .first()
-    )
-    return None if row is None else row[0]
-
-
 def artist_strongest_countries(spark: SparkSession, data_dir: str, artist_name: str | None = None) -> DataFrame:
     wh = _main(spark, data_dir)
     presence = wh.mart_artist_country_weekly_presence
-    name = artist_name or strongest_artist_name(presence, wh.dim_artist)
+    name = artist_name or questions.strongest_artist(presence, wh.dim_artist, "presence_points")
     return questions.artist_strongest_countries(presence, wh.dim_artist, wh.dim_country, name, top=5)
 
 
@@ -232,26 +217,11 @@ def country_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aq.country_breakouts(wh.fact_song_weekly, wh.dim_song, country="ee", min_streams=5000, top=10)
 
 
-def strongest_charted_artist_name(fact: DataFrame, artist_dim: DataFrame) -> str | None:
-    """Name of the artist with the most rank points in the archived fact
-    (ties: smallest URI); the default subject of the trailing-year question."""
-    row = (
-        fact.groupBy("artist_uri")
-        .agg(F.sum("rank_points").alias("points"))
-        .join(artist_dim, "artist_uri", "inner")
-        .filter(F.col("artist_name").isNotNull())
-        .orderBy(F.col("points").desc(), "artist_uri")
-        .select("artist_name")
-        .first()
-    )
-    return None if row is None else row[0]
-
-
 def artist_presence_trailing_year(spark: SparkSession, data_dir: str, artist_name: str | None = None) -> DataFrame:
     from chartmart.plans import archived_questions as aq
 
     wh = _archived(spark, data_dir, LONG_WINDOW_START)
-    name = artist_name or strongest_charted_artist_name(wh.fact_artist_weekly, wh.dim_artist)
+    name = artist_name or questions.strongest_artist(wh.fact_artist_weekly, wh.dim_artist, "rank_points")
     return aq.artist_presence_trailing_year(wh.fact_artist_weekly, wh.dim_artist, name, wh.as_of, top=10)
 
 

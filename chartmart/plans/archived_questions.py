@@ -18,6 +18,7 @@ from chartmart.functions import iso_monday, round_half_away
 from chartmart.functions.exprs import sort_key, sort_key_value
 from chartmart.operators import archived, cleaning, staging
 from chartmart.operators.archived import UNKNOWN, week_monday_of_key
+from chartmart.plans.questions import select_by_name
 from chartmart.sources.raw import RawTables
 
 
@@ -116,11 +117,12 @@ def hottest_by_heat_score(fact: DataFrame, song_dim: DataFrame, country: str = "
 
 
 def artist_presence_trailing_year(
-    fact: DataFrame, artist_dim: DataFrame, artist_name: str, as_of: str, top: int = 10
+    fact: DataFrame, artist_dim: DataFrame, artist_name: str | DataFrame, as_of: str, top: int = 10
 ) -> DataFrame:
     """Where an artist name is strongest over the 52 weeks before ``as_of``,
-    per URI and market, dense-ranked by rank points within each URI."""
-    uris = artist_dim.filter(F.col("artist_name") == F.lit(artist_name))
+    per URI and market, dense-ranked by rank points within each URI.
+    ``artist_name`` may also be a one-column DataFrame of names."""
+    uris = select_by_name(artist_dim, artist_name)
     since = F.date_sub(F.lit(as_of).cast("date"), 364)
     rows = fact.filter(
         (F.col("country_code") != "global") & (week_monday_of_key() >= since)

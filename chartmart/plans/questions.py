@@ -17,6 +17,27 @@ from chartmart.functions import lower_text, most_common, round_half_away
 from chartmart.functions.exprs import sort_key, sort_key_value
 
 
+def select_by_name(dim: DataFrame, name: str | DataFrame) -> DataFrame:
+    """Dimension rows whose ``artist_name`` equals ``name`` exactly, or any of
+    the names in a one-column DataFrame ``name``."""
+    if isinstance(name, DataFrame):
+        return dim.join(name.select("artist_name"), "artist_name", "left_semi")
+    return dim.filter(F.col("artist_name") == F.lit(name))
+
+
+def strongest_artist(points: DataFrame, dim: DataFrame, measure: str) -> DataFrame:
+    """One row: the name of the artist URI with the largest total
+    ``measure`` (ties: smallest URI); the default subject of artist questions."""
+    return (
+        points.groupBy("artist_uri")
+        .agg(F.sum(measure).alias("_total"))
+        .join(dim.filter(F.col("artist_name").isNotNull()), "artist_uri", "inner")
+        .orderBy(F.col("_total").desc(), "artist_uri")
+        .limit(1)
+        .select("artist_name")
+    )
+
+
 def _without_names(weekly: DataFrame) -> DataFrame:
     """Weekly rows without their own descriptive columns; questions take
     names from the song dimension."""
@@ -93,14 +114,13 @@ def artist_strongest_countries(
     presence: DataFrame,
     artists_dim: DataFrame,
     countries_dim: DataFrame,
-    artist_name: str,
+    artist_name: str | DataFrame,
     top: int = 5,
 ) -> DataFrame:
     """For every artist URI carrying ``artist_name`` (exact match), its
-    strongest countries by summed presence points; ties are all kept."""
-    uris = artists_dim.filter(F.col("artist_name") == F.lit(artist_name)).select(
-        "artist_uri", "artist_name"
-    )
+    strongest countries by summed presence points; ties are all kept.
+    ``artist_name`` may also be a one-column DataFrame of names."""
+    uris = select_by_name(artists_dim, artist_name).select("artist_uri", "artist_name")
     rows = presence.drop("artist_name").join(uris, "artist_uri", "inner").join(
         F.broadcast(countries_dim.select("country_code", "country_name")), "country_code", "inner"
     )
