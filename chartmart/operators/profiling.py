@@ -143,3 +143,36 @@ def most_charted(rows: DataFrame, key_cols: list[str]) -> DataFrame:
         .limit(1)
         .drop("_n")
     )
+
+
+# Reference SQL (DuckDB) of the profiling lookups that take no data-derived parameter.
+RAW_ROW_COUNTS_SQL = """
+SELECT 'charts_songs_daily' AS table_name, count(*) AS row_count FROM charts_songs_daily
+UNION ALL SELECT 'charts_artists_daily', count(*) FROM charts_artists_daily
+UNION ALL SELECT 'songs', count(*) FROM songs
+UNION ALL SELECT 'artists', count(*) FROM artists
+"""
+
+LATEST_CHART_ROWS_SQL = """
+SELECT date, country, rank, uri, track_name, artist_names, streams
+FROM charts_songs_daily
+WHERE lower(country) = 'ee'
+  AND date = (SELECT max(date) FROM charts_songs_daily WHERE lower(country) = 'ee')
+  AND CAST(rank AS INTEGER) BETWEEN 1 AND 20
+"""
+
+DUPLICATE_ARTIST_ROWS_SQL = """
+SELECT chart_date, country_code, chart_rank, artist_uri, artist_name, entry_date, days_on_chart,
+       rows_that_day
+FROM (SELECT *, count(*) OVER (PARTITION BY chart_date, country_code, artist_uri) AS rows_that_day
+      FROM staged_artist_chart)
+WHERE rows_that_day > 1
+"""
+
+COLLISION_SUMMARY_SQL = """
+SELECT artist_uri, country_code, min(name) AS artist_name, min(chart_date) AS first_double_day,
+       max(chart_date) AS last_double_day, count(DISTINCT chart_date) AS double_days
+FROM (SELECT chart_date, country_code, artist_uri, min(artist_name) AS name
+      FROM staged_artist_chart GROUP BY chart_date, country_code, artist_uri HAVING count(*) > 1)
+GROUP BY artist_uri, country_code
+"""

@@ -226,3 +226,43 @@ def check_counts(checks: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
         for table, check, severity, violations in checks
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) of the checks over the main warehouse models.
+ENTRY_STATUS_VIOLATIONS_SQL = """
+SELECT 'songs' AS chart, entry_status, count(*) AS row_count FROM staged_song_chart
+WHERE entry_status IS NULL OR entry_status NOT IN ('NEW_ENTRY', 'MOVED_UP', 'MOVED_DOWN', 'NO_CHANGE', 'RE_ENTRY')
+GROUP BY entry_status
+UNION ALL
+SELECT 'artists', entry_status, count(*) FROM staged_artist_chart
+WHERE entry_status IS NULL OR entry_status NOT IN ('NEW_ENTRY', 'MOVED_UP', 'MOVED_DOWN', 'NO_CHANGE', 'RE_ENTRY')
+GROUP BY entry_status
+"""
+
+DUPLICATE_STREAM_CONFLICTS_SQL = """
+SELECT chart_date, country_code, track_uri FROM staged_song_chart
+GROUP BY chart_date, country_code, track_uri
+HAVING count(*) > 1 AND count(DISTINCT streams) > 1
+"""
+
+RECONCILE_SONG_STREAMS_SQL = """
+WITH d AS (SELECT week_start, country_code, CAST(sum(streams) AS BIGINT) AS daily_streams
+           FROM daily_song_chart GROUP BY ALL),
+     f AS (SELECT week_start, country_code, CAST(sum(weekly_streams) AS BIGINT) AS fact_streams
+           FROM mart_songs_weekly GROUP BY ALL)
+SELECT coalesce(d.week_start, f.week_start) AS week_start,
+       coalesce(d.country_code, f.country_code) AS country_code, daily_streams, fact_streams
+FROM d FULL JOIN f ON d.week_start = f.week_start AND d.country_code = f.country_code
+WHERE coalesce(daily_streams, 0) <> coalesce(fact_streams, 0)
+"""
+
+RECONCILE_WEEKLY_ROW_COUNTS_SQL = """
+SELECT 'songs' AS fact, e.n AS expected, a.n AS actual, e.n = a.n AS passed
+FROM (SELECT count(*) AS n FROM (SELECT DISTINCT week_start, country_code, song_id FROM daily_song_chart)) e,
+     (SELECT count(*) AS n FROM mart_songs_weekly) a
+UNION ALL
+SELECT 'artists', e.n, a.n, e.n = a.n
+FROM (SELECT count(*) AS n FROM (SELECT DISTINCT date_trunc('week', chart_date), country_code, artist_uri
+                                 FROM daily_artist_chart WHERE country_code <> 'global')) e,
+     (SELECT count(*) AS n FROM mart_artist_country_weekly_presence) a
+"""
