@@ -298,3 +298,34 @@ def fact_artist_weekly(positions: DataFrame) -> DataFrame:
 def week_monday_of_key(key: str = "week_date_key"):
     """The Monday a ``yyyymmdd`` week key stands for, as a date."""
     return F.to_date(F.col(key).cast("string"), "yyyyMMdd")
+
+
+# Reference SQL (DuckDB) of the archived artist side, window from 2026-01-05.
+ARTIST_CHART_POSITIONS_SQL = """
+SELECT CAST(date AS DATE) AS chart_date, lower(replace(country, 'İ', 'i')) AS country_code,
+       uri AS artist_uri, CAST(rank AS INTEGER) AS rank, CAST(rank AS INTEGER) <= 20 AS is_top20
+FROM charts_artists_daily
+WHERE CAST(date AS DATE) >= DATE '2026-01-05'
+"""
+
+FACT_ARTIST_WEEKLY_SQL = """
+WITH days AS (
+  SELECT CAST(date_trunc('week', chart_date) AS DATE) AS week_start, country_code, artist_uri,
+         chart_date, min(rank) AS day_rank
+  FROM artist_chart_positions GROUP BY ALL
+)
+SELECT CAST(strftime(week_start, '%Y%m%d') AS INTEGER) AS week_date_key, country_code, artist_uri,
+       count(*) AS days_on_chart, count(*) FILTER (WHERE day_rank <= 20) AS days_top20,
+       min(day_rank) AS best_rank, sum(day_rank)::DOUBLE / count(*) AS avg_rank,
+       CAST(sum(day_rank) AS BIGINT) AS rank_sum, CAST(sum(201 - day_rank) AS BIGINT) AS rank_points,
+       sum(201 - day_rank) / 200.0 AS presence_score
+FROM days GROUP BY week_start, country_code, artist_uri
+"""
+
+DIM_ARTIST_CHARTED_SQL = """
+SELECT p.artist_uri, coalesce(a.artist_name, p.chart_name) AS artist_name
+FROM (SELECT uri AS artist_uri,
+             arg_max(artist_name, (CAST(date AS DATE), artist_name)) FILTER (WHERE artist_name IS NOT NULL) AS chart_name
+      FROM charts_artists_daily WHERE CAST(date AS DATE) >= DATE '2026-01-05' GROUP BY uri) p
+LEFT JOIN artists a ON a.artist_uri = p.artist_uri
+"""
