@@ -92,7 +92,8 @@ def dim_song_earliest_release(songs: DataFrame, canonical_rows: DataFrame, as_of
         F.lit(False).alias("is_unknown_song"),
     )
     unknown = (
-        chart_release.join(songs.select("track_uri"), "track_uri", "left_anti")
+        chart_release.filter(F.col("track_uri").isNotNull())
+        .join(songs.select("track_uri"), "track_uri", "left_anti")
         .select(
             "track_uri",
             F.lit(None).cast("string").alias("track_name"),
@@ -329,3 +330,94 @@ FROM (SELECT uri AS artist_uri,
       FROM charts_artists_daily WHERE CAST(date AS DATE) >= DATE '2026-01-05' GROUP BY uri) p
 LEFT JOIN artists a ON a.artist_uri = p.artist_uri
 """
+
+# Reference SQL (DuckDB) of the archived song side.  ``staged_song_chart`` and
+# ``song_uri_map`` are the main models; the window here starts 2026-01-05 and
+# as_of is the day after the latest song-chart day.
+ARCHIVED_CANONICAL_SQL = """
+SELECT s.chart_date, s.country_code, coalesce(m.song_id, s.track_uri) AS track_uri,
+       coalesce(lower(replace(s.label, 'İ', 'i')), '(unknown)') AS label_name_norm,
+       s.chart_rank, s.streams, s.release_date
+FROM staged_song_chart s
+LEFT JOIN song_uri_map m ON m.track_uri = s.track_uri
+WHERE s.chart_date >= DATE '2026-01-05'
+"""
+
+SONG_CHART_POSITIONS_SQL = """
+SELECT chart_date, country_code, track_uri, label_name_norm, chart_rank AS rank, streams,
+       chart_rank <= 10 AS is_top10, chart_rank <= 20 AS is_top20
+FROM archived_canonical
+"""
+
+DIM_SONG_EARLIEST_RELEASE_SQL = """
+WITH chart_release AS (
+  SELECT track_uri, min(release_date) AS r FROM archived_canonical GROUP BY track_uri
+), as_of AS (
+  SELECT max(CAST(date AS DATE)) + 1 AS d FROM charts_songs_daily
+), members AS (
+  SELECT s.track_uri, s.track_name, split_part(s.artist_names, '|', 1) AS primary_artist_name,
+         least(s.release_date, c.r) AS earliest, false AS is_unknown_song
+  FROM staged_songs s LEFT JOIN chart_release c USING (track_uri)
+  UNION ALL
+  SELECT c.track_uri, NULL, NULL, c.r, true
+  FROM chart_release c WHERE c.track_uri NOT IN (SELECT track_uri FROM staged_songs)
+)
+SELECT track_uri, track_name, primary_artist_name,
+       CASE WHEN earliest >= DATE '1900-01-01'
+             AND earliest <= CAST((SELECT d FROM as_of) + INTERVAL 12 MONTH AS DATE)
+            THEN earliest END AS release_date,
+       is_unknown_song
+FROM members
+"""
+
+FACT_SONG_WEEKLY_SQL = """
+WITH pos AS (
+  SELECT *, CAST(date_trunc('week', chart_date) AS DATE) AS week_start FROM song_chart_positions
+), days AS (
+  SELECT week_start, country_code, track_uri, chart_date, sum(streams) AS day_streams, min(rank) AS day_rank
+  FROM pos GROUP BY ALL
+), weeks AS (
+  SELECT week_start, country_code, track_uri,
+         CAST(coalesce(sum(day_streams), 0) AS BIGINT) AS weekly_streams,
+         count(*) FILTER (WHERE day_streams IS NOT NULL) AS days_with_streams,
+         count(*) AS days_on_chart,
+         count(*) FILTER (WHERE day_rank <= 10) AS days_top10,
+         min(day_rank) AS best_rank
+  FROM days GROUP BY ALL
+), labels AS (
+  SELECT week_start, country_code, track_uri,
+         arg_min(label_name_norm, (rank, chart_date, label_name_norm))
+           FILTER (WHERE label_name_norm <> '(unknown)') AS label
+  FROM pos GROUP BY ALL
+), lagged AS (
+  SELECT w.*, coalesce(l.label, '(unknown)') AS label_name_norm,
+         coalesce(lag(w.week_start) OVER s = w.week_start - 7, false) AS charted_prev_week,
+         lag(w.weekly_streams) OVER s AS lag_streams, lag(w.best_rank) OVER s AS lag_rank,
+         row_number() OVER s AS chart_week_no
+  FROM weeks w JOIN labels l
+    ON l.week_start = w.week_start AND l.country_code IS NOT DISTINCT FROM w.country_code
+   AND l.track_uri IS NOT DISTINCT FROM w.track_uri
+  WINDOW s AS (PARTITION BY w.country_code, w.track_uri ORDER BY w.week_start)
+), scored AS (
+  SELECT *, CASE WHEN charted_prev_week THEN lag_streams END AS prev_week_streams,
+         CASE WHEN charted_prev_week THEN lag_rank END AS prev_week_best_rank
+  FROM lagged
+), grown AS (
+  SELECT *, weekly_streams::DOUBLE / nullif(prev_week_streams, 0)::DOUBLE - 1 AS stream_growth_wow FROM scored
+)
+SELECT CAST(strftime(g.week_start, '%Y%m%d') AS INTEGER) AS week_date_key, g.country_code, g.track_uri,
+       g.label_name_norm, g.weekly_streams, g.days_with_streams, g.prev_week_streams,
+       g.weekly_streams - coalesce(g.prev_week_streams, 0) AS stream_gain_wow,
+       g.days_on_chart, g.days_top10, g.best_rank, g.charted_prev_week, g.prev_week_best_rank,
+       g.stream_growth_wow,
+       g.weekly_streams * (1 + least(greatest(coalesce(g.stream_growth_wow, 0), -0.5), 1.0)) AS heat_score,
+       g.chart_week_no,
+       CAST((g.week_start - CAST(date_trunc('week', d.release_date) AS DATE)) / 7 AS INTEGER) AS weeks_since_release
+FROM grown g LEFT JOIN dim_song_earliest_release d ON d.track_uri = g.track_uri
+"""
+
+ARCHIVED_SONG_MODELS = [
+    ("archived_canonical", ARCHIVED_CANONICAL_SQL),
+    ("song_chart_positions", SONG_CHART_POSITIONS_SQL),
+    ("dim_song_earliest_release", DIM_SONG_EARLIEST_RELEASE_SQL),
+]

@@ -10,7 +10,7 @@ written restatements of the rules, used by the test-suite as an oracle.
 from __future__ import annotations
 
 from chartmart.functions.sqltext import with_models
-from chartmart.operators import cleaning, dimensions, facts, staging
+from chartmart.operators import archived, cleaning, dimensions, facts, staging
 
 MAIN_MODELS: list[tuple[str, str]] = [
     ("staged_song_chart", staging.STAGED_SONG_CHART_SQL),
@@ -44,3 +44,8 @@ def main_sql(final_sql: str) -> str:
 def model_sql(name: str) -> str:
     """The full statement that computes one main-warehouse model by name."""
     return main_sql(f"SELECT * FROM {name}")
+
+
+def archived_sql(final_sql: str) -> str:
+    """``final_sql`` with the main models and the archived song models in front."""
+    return with_models(final_sql, MAIN_MODELS + archived.ARCHIVED_SONG_MODELS)
