@@ -117,12 +117,31 @@ ARTIST_CHART_COLUMNS = [
 def daily_artist_chart(staged_chart: DataFrame) -> DataFrame:
     """Side histories removed, then the best-ranked row per day, market and artist.
 
-    The removal is a plain equi anti join, so rows with a NULL entry date never
-    match a side history and stay.
+    Same result as anti-joining ``artist_side_histories``, computed in one pass:
+    the staged rows are partitioned once by (artist_uri, country_code), and
+    windows inside that partitioning find whether the pair ever collided and
+    its oldest dated history.  A row stays when its pair never collided, when
+    it belongs to the oldest history, or when its entry date (or key) is NULL,
+    which never matches a side history.
     """
-    side = artist_side_histories(staged_chart).select("artist_uri", "country_code", "entry_date")
+    pair = Window.partitionBy("artist_uri", "country_code")
+    day = Window.partitionBy("artist_uri", "country_code", "chart_date")
+    by_pair = staged_chart.repartition("artist_uri", "country_code")
+    flagged = by_pair.withColumn("_doubled", F.count(F.lit(1)).over(day) > 1).select(
+        "*",
+        F.max("_doubled").over(pair).alias("_collided"),
+        F.min("entry_date").over(pair).alias("_oldest"),
+    )
+    keep = (
+        ~F.col("_collided")
+        | F.col("entry_date").isNull()
+        | F.col("artist_uri").isNull()
+        | F.col("country_code").isNull()
+        | (F.col("entry_date") == F.col("_oldest"))
+    )
     kept = (
-        staged_chart.join(side, ["artist_uri", "country_code", "entry_date"], "left_anti")
+        flagged.filter(keep)
+        .drop("_doubled", "_collided", "_oldest")
         .withColumn("week_start", iso_monday("chart_date"))
         .repartition("country_code", "week_start")
     )
