@@ -3,6 +3,7 @@ Parquet sources, and raw tables through a JDBC connection."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,13 +96,10 @@ def read_window_jdbc(
     """Read a raw chart table's window through JDBC with one date-range
     predicate per partition, so every partition is filtered by the database
     and read in parallel.  Dates are ISO text, so ranges compare as text."""
-    days = (
-        spark.range(1)
-        .select(F.sequence(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")).alias("d"))
-        .first()["d"]
-    )
-    step = max(1, -(-len(days) // partitions))
-    bounds = [days[i].isoformat() for i in range(0, len(days), step)]
+    first, last = date.fromisoformat(start_date), date.fromisoformat(end_date)
+    span = (last - first).days + 1
+    step = max(1, -(-span // partitions))
+    bounds = [(first + timedelta(days=i)).isoformat() for i in range(0, span, step)]
     predicates = [
         f"date >= '{lo}' AND date < '{hi}'" for lo, hi in zip(bounds, bounds[1:])
     ] + [f"date >= '{bounds[-1]}'"]
