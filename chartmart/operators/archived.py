@@ -337,7 +337,7 @@ LEFT JOIN artists a ON a.artist_uri = p.artist_uri
 ARCHIVED_CANONICAL_SQL = """
 SELECT s.chart_date, s.country_code, coalesce(m.song_id, s.track_uri) AS track_uri,
        coalesce(lower(replace(s.label, 'İ', 'i')), '(unknown)') AS label_name_norm,
-       s.chart_rank, s.streams, s.release_date
+       s.label, s.chart_rank, s.streams, s.release_date
 FROM staged_song_chart s
 LEFT JOIN song_uri_map m ON m.track_uri = s.track_uri
 WHERE s.chart_date >= DATE '2026-01-05'
@@ -421,3 +421,39 @@ ARCHIVED_SONG_MODELS = [
     ("song_chart_positions", SONG_CHART_POSITIONS_SQL),
     ("dim_song_earliest_release", DIM_SONG_EARLIEST_RELEASE_SQL),
 ]
+
+DIM_LABEL_GROUPS_SQL = """
+WITH r AS (
+  SELECT label_name_norm, label,
+         regexp_replace(split_part(label_name_norm, '/', 1), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS label_group_norm,
+         regexp_replace(split_part(label, '/', 1), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS group_spelling
+  FROM archived_canonical
+), names AS (
+  SELECT label_name_norm, label FROM r WHERE label IS NOT NULL GROUP BY label_name_norm, label
+  QUALIFY row_number() OVER (PARTITION BY label_name_norm ORDER BY count(*) DESC, label) = 1
+), groups AS (
+  SELECT label_group_norm, group_spelling FROM r WHERE group_spelling IS NOT NULL
+  GROUP BY label_group_norm, group_spelling
+  QUALIFY row_number() OVER (PARTITION BY label_group_norm ORDER BY count(*) DESC, group_spelling) = 1
+), norms AS (
+  SELECT DISTINCT label_name_norm, label_group_norm FROM r
+)
+SELECT n.label_name_norm, coalesce(nm.label, '(unknown)') AS label_name, n.label_group_norm,
+       coalesce(g.group_spelling, '(unknown)') AS label_group
+FROM norms n
+LEFT JOIN names nm ON nm.label_name_norm = n.label_name_norm
+LEFT JOIN groups g ON g.label_group_norm = n.label_group_norm
+"""
+
+ARCHIVED_SONG_MODELS.append(("dim_label_groups", DIM_LABEL_GROUPS_SQL))
+
+
+def archived_models(window_start: str) -> list[tuple[str, str]]:
+    """The archived reference models for a window starting at ``window_start``."""
+    models = ARCHIVED_SONG_MODELS + [
+        ("artist_chart_positions", ARTIST_CHART_POSITIONS_SQL),
+        ("fact_artist_weekly", FACT_ARTIST_WEEKLY_SQL),
+        ("dim_artist_charted", DIM_ARTIST_CHARTED_SQL),
+        ("fact_song_weekly", FACT_SONG_WEEKLY_SQL),
+    ]
+    return [(name, sql.replace(REFERENCE_WINDOW_START, window_start)) for name, sql in models]

@@ -184,3 +184,20 @@ FROM (
   GROUP BY label_key
 )
 """
+
+DIM_DATE_SQL = """
+WITH bounds AS (
+  SELECT CAST(date_trunc('week', min(chart_date)) AS DATE) AS lo,
+         CAST(date_trunc('week', max(chart_date)) AS DATE) + 6 AS hi
+  FROM (SELECT chart_date FROM daily_song_chart UNION ALL SELECT chart_date FROM daily_artist_chart)
+), days AS (
+  SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds
+)
+SELECT d AS date_key, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(isoyear(d) AS INTEGER) AS iso_year, CAST(week(d) AS INTEGER) AS iso_week,
+       CAST(isodow(d) AS BIGINT) AS iso_day_of_week, dayname(d) AS day_name,
+       CAST(date_trunc('week', d) AS DATE) AS week_start,
+       CAST(date_trunc('week', d) AS DATE) + 6 AS week_end
+FROM days
+"""

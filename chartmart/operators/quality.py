@@ -266,3 +266,39 @@ FROM (SELECT count(*) AS n FROM (SELECT DISTINCT date_trunc('week', chart_date),
                                  FROM daily_artist_chart WHERE country_code <> 'global')) e,
      (SELECT count(*) AS n FROM mart_artist_country_weekly_presence) a
 """
+
+RECONCILE_ARTIST_PRESENCE_SQL = """
+WITH d AS (SELECT CAST(date_trunc('week', chart_date) AS DATE) AS week_start, country_code,
+                  count(DISTINCT artist_uri) AS daily_artists,
+                  CAST(sum(201 - chart_rank) AS BIGINT) AS daily_points
+           FROM daily_artist_chart WHERE country_code <> 'global' GROUP BY ALL),
+     f AS (SELECT week_start, country_code, count(*) AS fact_artists,
+                  CAST(sum(presence_points) AS BIGINT) AS fact_points
+           FROM mart_artist_country_weekly_presence GROUP BY ALL)
+SELECT coalesce(d.week_start, f.week_start) AS week_start,
+       coalesce(d.country_code, f.country_code) AS country_code,
+       daily_artists, fact_artists, daily_points, fact_points
+FROM d FULL JOIN f ON d.week_start = f.week_start AND d.country_code = f.country_code
+WHERE coalesce(daily_artists, 0) <> coalesce(fact_artists, 0)
+   OR coalesce(daily_points, 0) <> coalesce(fact_points, 0)
+"""
+
+WEEK_START_ALIGNMENT_SQL = """
+SELECT 'build_songs_weekly_mart' AS model, week_start, count(*) AS row_count
+FROM mart_songs_weekly WHERE isodow(week_start) <> 1 GROUP BY week_start
+UNION ALL
+SELECT 'build_artist_presence_mart', week_start, count(*)
+FROM mart_artist_country_weekly_presence WHERE isodow(week_start) <> 1 GROUP BY week_start
+"""
+
+UNMAPPED_CHART_URIS_SQL = """
+SELECT n AS unmapped_uris, 'warn' AS severity
+FROM (SELECT count(DISTINCT track_uri) AS n FROM staged_song_chart s
+      WHERE track_uri IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM song_uri_map m WHERE m.track_uri = s.track_uri))
+WHERE n > 100
+"""
+
+RELEASE_DATE_FLOOR_VIOLATIONS_SQL = """
+SELECT track_uri, release_date FROM dim_song_earliest_release WHERE release_date < DATE '1900-01-01'
+"""

@@ -302,3 +302,112 @@ def archived_reconciliation_report(wh: ArchivedWarehouse) -> DataFrame:
         .unionByName(calendar)
     )
     return report.select("check_name", F.lit("error").alias("severity"), F.col("failures").cast("long"))
+
+
+# Reference SQL (DuckDB) of the archived questions, over the archived models by
+# name; ``as_of`` is the day after the latest song-chart day.
+_MONDAY = "CAST(strptime(CAST({k} AS VARCHAR), '%Y%m%d') AS DATE)"
+_AS_OF = "(SELECT max(CAST(date AS DATE)) + 1 FROM charts_songs_daily)"
+
+HOTTEST_BY_HEAT_SCORE_SQL = f"""
+WITH wk AS (SELECT max(week_date_key) AS k FROM fact_song_weekly WHERE country_code = 'ee' AND days_on_chart = 7)
+SELECT {_MONDAY.format(k='f.week_date_key')} AS week_start_date, {_MONDAY.format(k='f.week_date_key')} + 6 AS week_end_date,
+       d.track_name, d.primary_artist_name, f.best_rank, f.weekly_streams, f.days_on_chart,
+       f.days_with_streams, round(f.stream_growth_wow * 100 * 10) / 10 + 0.0 AS growth_vs_last_week_pct,
+       f.heat_score
+FROM fact_song_weekly f JOIN wk ON f.week_date_key = wk.k
+JOIN dim_song_earliest_release d ON d.track_uri = f.track_uri
+WHERE f.country_code = 'ee'
+ORDER BY f.heat_score DESC NULLS LAST, f.track_uri
+LIMIT 10
+"""
+
+COUNTRY_BREAKOUTS_SQL = f"""
+WITH wk AS (SELECT max(week_date_key) AS k FROM fact_song_weekly WHERE country_code = 'ee' AND days_on_chart = 7)
+SELECT {_MONDAY.format(k='f.week_date_key')} AS week_start_date, {_MONDAY.format(k='f.week_date_key')} + 6 AS week_end_date,
+       d.track_name, d.primary_artist_name,
+       CASE WHEN f.charted_prev_week THEN CAST(f.prev_week_best_rank AS VARCHAR) ELSE 'not on chart' END
+         AS position_last_week,
+       f.best_rank AS best_rank_this_week, f.prev_week_streams, f.weekly_streams, f.stream_gain_wow,
+       round(f.stream_growth_wow * 100 * 10) / 10 + 0.0 AS growth_pct
+FROM fact_song_weekly f JOIN wk ON f.week_date_key = wk.k
+JOIN dim_song_earliest_release d ON d.track_uri = f.track_uri
+WHERE f.country_code = 'ee' AND (NOT f.charted_prev_week OR f.prev_week_best_rank > 20)
+  AND f.weekly_streams >= 5000
+ORDER BY f.stream_gain_wow DESC NULLS LAST, f.track_uri
+LIMIT 10
+"""
+
+TOP10_LABELS_LAST_QUARTER_SQL = f"""
+WITH q AS (
+  SELECT CAST(date_trunc('quarter', {_AS_OF}) AS DATE) AS q
+), b AS (
+  SELECT CAST(q - INTERVAL 3 MONTH AS DATE) AS qs, q - 1 AS qe FROM q
+), p AS (
+  SELECT DISTINCT l.label_group, f.track_uri, f.country_code
+  FROM fact_song_weekly f JOIN dim_label_groups l ON l.label_name_norm = f.label_name_norm, b
+  WHERE f.days_top10 > 0 AND f.country_code <> 'global' AND f.label_name_norm <> '(unknown)'
+    AND {_MONDAY.format(k='f.week_date_key')} BETWEEN b.qs AND b.qe
+)
+SELECT b.qs AS quarter_start, b.qe AS quarter_end, p.label_group,
+       count(*) AS top10_song_country_placements, count(DISTINCT p.track_uri) AS top10_songs,
+       count(DISTINCT p.country_code) AS countries
+FROM p, b
+GROUP BY b.qs, b.qe, p.label_group
+ORDER BY top10_song_country_placements DESC, countries DESC, p.label_group
+LIMIT 10
+"""
+
+RELEASE_COHORT_LONGEVITY_SQL = f"""
+WITH f AS (
+  SELECT *, {_MONDAY.format(k='week_date_key')} AS monday FROM fact_song_weekly
+), b AS (
+  SELECT min(monday) AS fw, max(monday) AS lw FROM f
+), cohort AS (
+  SELECT track_uri FROM dim_song_earliest_release, b WHERE release_date BETWEEN fw AND lw - 91
+), s AS (
+  SELECT country_code, track_uri, count(DISTINCT week_date_key) AS w13,
+         min(weeks_since_release) AS wf,
+         arg_min(weeks_since_release, (best_rank, weeks_since_release)) AS wp,
+         min(best_rank) AS br
+  FROM f
+  WHERE country_code <> 'global' AND weeks_since_release BETWEEN 0 AND 12
+    AND track_uri IN (SELECT track_uri FROM cohort)
+  GROUP BY country_code, track_uri
+)
+SELECT country_code, count(*) AS songs, round(avg(w13) * 100) / 100 AS avg_weeks_on_chart,
+       CAST(median(w13) AS DOUBLE) AS median_weeks_on_chart,
+       round(avg(wf) * 100) / 100 AS avg_weeks_release_to_first_chart,
+       round(avg(wp) * 100) / 100 AS avg_weeks_release_to_peak,
+       round(avg(br) * 10) / 10 AS avg_best_rank
+FROM s GROUP BY country_code HAVING count(*) >= 50
+ORDER BY avg_weeks_on_chart DESC, country_code
+LIMIT 15
+"""
+
+ARTIST_PRESENCE_TRAILING_YEAR_SQL = f"""
+WITH nm AS (
+  SELECT a.artist_name
+  FROM (SELECT artist_uri, sum(rank_points) AS t FROM fact_artist_weekly GROUP BY artist_uri) p
+  JOIN dim_artist_charted a ON a.artist_uri = p.artist_uri
+  WHERE a.artist_name IS NOT NULL
+  ORDER BY p.t DESC, p.artist_uri LIMIT 1
+), r AS (
+  SELECT f.*, a.artist_name FROM fact_artist_weekly f JOIN dim_artist_charted a ON a.artist_uri = f.artist_uri
+  WHERE a.artist_name IN (SELECT artist_name FROM nm) AND f.country_code <> 'global'
+    AND {_MONDAY.format(k='f.week_date_key')} >= {_AS_OF} - 364
+), g AS (
+  SELECT artist_uri, artist_name, country_code,
+         CAST(sum(days_on_chart) AS BIGINT) AS days_on_chart, CAST(sum(days_top20) AS BIGINT) AS days_top20,
+         min(best_rank) AS best_rank,
+         round(sum(rank_sum)::DOUBLE / sum(days_on_chart) * 100) / 100 AS avg_rank,
+         CAST(sum(rank_points) AS BIGINT) AS rank_points,
+         round(sum(presence_score) * 10000) / 10000 AS presence_score
+  FROM r GROUP BY artist_uri, artist_name, country_code
+)
+SELECT dense_rank() OVER (PARTITION BY artist_uri ORDER BY rank_points DESC) AS presence_rank,
+       artist_name, country_code, days_on_chart, days_top20, best_rank, avg_rank, rank_points, presence_score
+FROM g
+ORDER BY presence_rank, country_code, artist_uri
+LIMIT 10
+"""

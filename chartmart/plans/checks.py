@@ -143,3 +143,38 @@ def _test_report(wh: MainWarehouse, unmapped_limit: int) -> DataFrame:
         )
     )
     return report.unionByName(unmapped)
+
+
+def _grain_sql(model: str, grain: list[str]) -> str:
+    key = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in grain)
+    cols = ", ".join(grain)
+    return (
+        f"SELECT '{model}' AS model, '{','.join(grain)}' AS grain, {key} AS key_value, "
+        f"count(*) AS occurrences FROM {REFERENCE_MODEL_NAMES[model]} GROUP BY {cols} HAVING count(*) > 1"
+    )
+
+
+def _orphan_sql(fact: str, column: str, dim: str, key: str) -> str:
+    return (
+        f"SELECT '{fact}.{column}' AS relationship, CAST(f.{column} AS VARCHAR) AS value, count(*) AS fact_rows "
+        f"FROM {REFERENCE_MODEL_NAMES[fact]} f WHERE f.{column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {REFERENCE_MODEL_NAMES[dim]} d WHERE d.{key} = f.{column}) GROUP BY f.{column}"
+    )
+
+
+# Names of the layers among the reference SQL models.
+REFERENCE_MODEL_NAMES = {
+    "song_uri_map": "song_uri_map",
+    "daily_song_chart": "daily_song_chart",
+    "daily_artist_chart": "daily_artist_chart",
+    "build_songs_weekly_mart": "mart_songs_weekly",
+    "build_artist_presence_mart": "mart_artist_country_weekly_presence",
+    "build_song_lifespan_mart": "mart_song_chart_lifespan",
+    "build_dim_song": "dim_song",
+    "build_dim_artist": "dim_artist",
+    "build_dim_country": "dim_country",
+}
+
+# Reference SQL (DuckDB) of the declared grain and relationship tests.
+GRAIN_DUPLICATES_SQL = "\nUNION ALL\n".join(_grain_sql(m, g) for m, g in GRAINS)
+ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(_orphan_sql(*r) for r in RELATIONSHIPS)

@@ -410,3 +410,25 @@ FROM (
 LEFT JOIN dim_artist a USING (artist_uri)
 WHERE p.country_rank_for_artist <= 5
 """
+
+ARTIST_STRONGEST_COUNTRIES_SQL = """
+WITH nm AS (
+  SELECT a.artist_name
+  FROM (SELECT artist_uri, sum(presence_points) AS t FROM mart_artist_country_weekly_presence
+        GROUP BY artist_uri) p
+  JOIN dim_artist a ON a.artist_uri = p.artist_uri
+  WHERE a.artist_name IS NOT NULL
+  ORDER BY p.t DESC, p.artist_uri LIMIT 1
+)
+SELECT a.artist_name, p.artist_uri, c.country_name, CAST(sum(p.chart_days) AS BIGINT) AS chart_days,
+       min(p.best_rank) AS best_rank,
+       round(sum(p.rank_sum)::DOUBLE / sum(p.chart_days) * 10) / 10 AS avg_rank,
+       CAST(sum(p.presence_points) AS BIGINT) AS presence_points,
+       rank() OVER (PARTITION BY p.artist_uri ORDER BY sum(p.presence_points) DESC) AS country_rank_for_artist
+FROM mart_artist_country_weekly_presence p
+JOIN dim_artist a ON a.artist_uri = p.artist_uri
+JOIN dim_country c ON c.country_code = p.country_code
+WHERE a.artist_name IN (SELECT artist_name FROM nm)
+GROUP BY a.artist_name, p.artist_uri, c.country_name
+QUALIFY country_rank_for_artist <= 5
+"""

@@ -46,6 +46,7 @@ def model_sql(name: str) -> str:
     return main_sql(f"SELECT * FROM {name}")
 
 
-def archived_sql(final_sql: str) -> str:
-    """``final_sql`` with the main models and the archived song models in front."""
-    return with_models(final_sql, MAIN_MODELS + archived.ARCHIVED_SONG_MODELS)
+def archived_sql(final_sql: str, window_start: str = archived.REFERENCE_WINDOW_START) -> str:
+    """``final_sql`` with the main models and the archived models (for a window
+    from ``window_start``) in front."""
+    return with_models(final_sql, MAIN_MODELS + archived.archived_models(window_start))
