@@ -86,3 +86,29 @@ def song_alias_components(songs: DataFrame, chart: DataFrame) -> DataFrame:
         F.col("component_size").cast("long"),
         F.col("main_uris").cast("long"),
     )
+
+
+# Reference SQL (DuckDB): components by recursive reachability over the edges.
+SONG_ALIAS_COMPONENTS_SQL = """
+WITH RECURSIVE items AS (
+  SELECT track_uri, unnest(string_split(all_uris, '|')) AS item FROM songs
+), edges AS (
+  SELECT track_uri AS a, item AS b FROM items WHERE item <> '' AND item <> track_uri
+  UNION
+  SELECT item, track_uri FROM items WHERE item <> '' AND item <> track_uri
+), nodes AS (
+  SELECT track_uri AS uri FROM songs
+  UNION SELECT item FROM items WHERE item <> ''
+  UNION SELECT uri FROM charts_songs_daily WHERE uri IS NOT NULL
+), reach(uri, other) AS (
+  SELECT uri, uri FROM nodes
+  UNION
+  SELECT r.uri, e.b FROM reach r JOIN edges e ON e.a = r.other
+), comp AS (
+  SELECT uri, min(other) AS component FROM reach GROUP BY uri
+)
+SELECT c.uri, c.component,
+       count(*) OVER (PARTITION BY c.component) AS component_size,
+       count(s.track_uri) OVER (PARTITION BY c.component) AS main_uris
+FROM comp c LEFT JOIN (SELECT DISTINCT track_uri FROM songs) s ON s.track_uri = c.uri
+"""

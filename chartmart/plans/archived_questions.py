@@ -411,3 +411,32 @@ FROM g
 ORDER BY presence_rank, country_code, artist_uri
 LIMIT 10
 """
+
+ARCHIVED_RECONCILIATION_REPORT_SQL = f"""
+WITH sp AS (
+  SELECT CAST(strftime(date_trunc('week', chart_date), '%Y%m%d') AS INTEGER) AS k, country_code,
+         track_uri, streams
+  FROM song_chart_positions
+), ap AS (
+  SELECT CAST(strftime(date_trunc('week', chart_date), '%Y%m%d') AS INTEGER) AS k, country_code, artist_uri
+  FROM artist_chart_positions
+), d AS (
+  SELECT k, country_code, coalesce(sum(streams), 0) AS s FROM sp GROUP BY k, country_code
+), f AS (
+  SELECT week_date_key AS k, country_code, coalesce(sum(weekly_streams), 0) AS s
+  FROM fact_song_weekly GROUP BY week_date_key, country_code
+)
+SELECT 'song_rows' AS check_name, 'error' AS severity,
+       CAST(abs((SELECT count(*) FROM (SELECT DISTINCT k, country_code, track_uri FROM sp))
+                - (SELECT count(*) FROM fact_song_weekly)) AS BIGINT) AS failures
+UNION ALL
+SELECT 'artist_rows', 'error',
+       CAST(abs((SELECT count(*) FROM (SELECT DISTINCT k, country_code, artist_uri FROM ap))
+                - (SELECT count(*) FROM fact_artist_weekly)) AS BIGINT)
+UNION ALL
+SELECT 'song_streams', 'error', count(*)
+FROM d FULL JOIN f ON d.k = f.k AND d.country_code = f.country_code
+WHERE coalesce(d.s, 0) <> coalesce(f.s, 0)
+UNION ALL
+SELECT 'calendar_monday', 'error', CAST(CASE WHEN isodow(DATE '2026-01-05') <> 1 THEN 1 ELSE 0 END AS BIGINT)
+"""

@@ -105,3 +105,9 @@ def read_window_jdbc(
     ] + [f"date >= '{bounds[-1]}'"]
     df = spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
     return df.select(*RAW_COLUMNS[table], "_loaded_at")
+
+
+# Reference SQL (DuckDB): the row count of each named source.
+PARQUET_SOURCE_VIEWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_TABLES
+)

@@ -134,3 +134,27 @@ def refresh_recent_days(
         cutoff = F.date_sub(F.lit(latest).cast("date"), days - 1)
         write_day_partitions(fresh.filter(F.col(day_column) >= cutoff), target, day_column)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) of the load gate over the raw tables, window from 2025-01-01.
+def _chart_gate_sql(table: str, start: str = "2025-01-01") -> str:
+    w = f"(SELECT * FROM {table} WHERE date >= '{start}')"
+    return f"""
+SELECT '{table}' AS table_name, 'window_not_empty' AS check_name, 'error' AS severity,
+       CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS failures FROM {w}
+UNION ALL SELECT '{table}', 'null_keys', 'error',
+       count(*) FILTER (WHERE date IS NULL OR country IS NULL OR rank IS NULL OR uri IS NULL) FROM {w}
+UNION ALL SELECT '{table}', 'duplicate_positions', 'error', count(*)
+       FROM (SELECT 1 FROM {w} GROUP BY date, country, rank HAVING count(*) > 1)
+UNION ALL SELECT '{table}', 'rank_range', 'error',
+       count(*) FILTER (WHERE CAST(rank AS INTEGER) NOT BETWEEN 1 AND 200) FROM {w}"""
+
+
+LOAD_GATE_SQL = "\nUNION ALL".join(
+    [_chart_gate_sql("charts_songs_daily"), _chart_gate_sql("charts_artists_daily")]
+    + [
+        f"""
+SELECT '{t}', 'duplicate_keys', 'error', CAST(count(*) - count(DISTINCT {k}) AS BIGINT) FROM {t}"""
+        for t, k in SNAPSHOT_TABLES.items()
+    ]
+)
