@@ -89,7 +89,7 @@ def build_songs_weekly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     from chartmart.operators import facts
 
-    return facts.country_week_completeness(_main(spark, data_dir).daily_song_chart)
+    return _main(spark, data_dir).country_week_completeness
 
 
 def build_artist_presence_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +109,16 @@ def build_song_lifespan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 # Questions
 def hottest_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _main(spark, data_dir)
-    return questions.hottest_songs(wh.mart_songs_weekly, wh.dim_song, country="ee", top=5)
+    return questions.hottest_songs(
+        wh.mart_songs_weekly, wh.dim_song, country="ee", top=5, completeness=wh.country_week_completeness
+    )
 
 
 def hottest_songs_every_country(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _main(spark, data_dir)
-    return questions.hottest_songs_every_country(wh.mart_songs_weekly, wh.dim_song, top=5)
+    return questions.hottest_songs_every_country(
+        wh.mart_songs_weekly, wh.dim_song, top=5, completeness=wh.country_week_completeness
+    )
 
 
 def artist_strongest_countries(spark: SparkSession, data_dir: str, artist_name: str | None = None) -> DataFrame:

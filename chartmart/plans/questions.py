@@ -45,6 +45,9 @@ def _without_names(weekly: DataFrame) -> DataFrame:
 
 
 def _latest_complete_week(weekly: DataFrame) -> DataFrame:
+    """Latest complete week per market, from the weekly fact or from the
+    (much narrower) market-week completeness table, which holds the same
+    market-weeks and flags."""
     return (
         weekly.filter(F.col("is_complete_week"))
         .groupBy("country_code")
@@ -52,11 +55,19 @@ def _latest_complete_week(weekly: DataFrame) -> DataFrame:
     )
 
 
-def hottest_songs(weekly: DataFrame, songs_dim: DataFrame, country: str = "ee", top: int = 5) -> DataFrame:
+def hottest_songs(
+    weekly: DataFrame,
+    songs_dim: DataFrame,
+    country: str = "ee",
+    top: int = 5,
+    completeness: DataFrame | None = None,
+) -> DataFrame:
     """Top songs by weekly streams in a market's latest complete week; names
-    come from the song dimension."""
+    come from the song dimension.  ``completeness`` (market-week flags) lets
+    the latest week be found without a second pass over the weekly fact."""
     market = _without_names(weekly).filter(F.col("country_code") == F.lit(country))
-    latest = _latest_complete_week(market).select("week_start")
+    weeks = market if completeness is None else completeness.filter(F.col("country_code") == F.lit(country))
+    latest = _latest_complete_week(weeks).select("week_start")
     return (
         market.join(F.broadcast(latest), "week_start", "inner")
         .filter(F.col("streams_rank_in_week") <= top)
@@ -74,10 +85,12 @@ def hottest_songs(weekly: DataFrame, songs_dim: DataFrame, country: str = "ee",
     )
 
 
-def hottest_songs_every_country(weekly: DataFrame, songs_dim: DataFrame, top: int = 5) -> DataFrame:
+def hottest_songs_every_country(
+    weekly: DataFrame, songs_dim: DataFrame, top: int = 5, completeness: DataFrame | None = None
+) -> DataFrame:
     """``hottest_songs`` for every market at once, each in its own latest
     complete week ('global' included)."""
-    latest = _latest_complete_week(weekly)
+    latest = F.broadcast(_latest_complete_week(weekly if completeness is None else completeness))
     return (
         _without_names(weekly)
         .filter(F.col("streams_rank_in_week") <= top)

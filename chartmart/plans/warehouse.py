@@ -81,6 +81,12 @@ class MainWarehouse:
         return dimensions.dim_label(self.dim_song)
 
     # Gold: facts
+    @cached_property
+    def country_week_completeness(self) -> DataFrame:
+        """Market-week completeness from the staged chart's market-days, which
+        are exactly those of the daily layer, so only two columns are read."""
+        return facts.country_week_completeness(self.staged_song_chart.select("country_code", "chart_date"))
+
     @cached_property
     def mart_songs_weekly(self) -> DataFrame:
         market_days = self.staged_song_chart.select("country_code", "chart_date")
