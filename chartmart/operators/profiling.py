@@ -176,3 +176,30 @@ FROM (SELECT chart_date, country_code, artist_uri, min(artist_name) AS name
       FROM staged_artist_chart GROUP BY chart_date, country_code, artist_uri HAVING count(*) > 1)
 GROUP BY artist_uri, country_code
 """
+
+# The profiled subjects by default: the most-charted song and artist name of 'ee'.
+SONG_CHART_HISTORY_SQL = """
+WITH s AS (
+  SELECT track_name, artist_names FROM staged_song_chart
+  WHERE country_code = 'ee' AND track_name IS NOT NULL AND artist_names IS NOT NULL
+  GROUP BY track_name, artist_names ORDER BY count(*) DESC, track_name, artist_names LIMIT 1
+)
+SELECT c.chart_date, c.country_code, c.chart_rank, c.track_uri, c.streams, c.previous_rank,
+       c.days_on_chart, c.entry_status
+FROM staged_song_chart c JOIN s ON c.track_name = s.track_name AND c.artist_names = s.artist_names
+WHERE c.country_code = 'ee'
+  AND c.chart_date BETWEEN DATE '2025-01-01' AND (SELECT max(CAST(date AS DATE)) + 1 FROM charts_songs_daily)
+"""
+
+ARTIST_HISTORY_PROFILE_SQL = """
+WITH n AS (
+  SELECT artist_name FROM staged_artist_chart
+  WHERE country_code = 'ee' AND artist_name IS NOT NULL
+  GROUP BY artist_name ORDER BY count(*) DESC, artist_name LIMIT 1
+)
+SELECT artist_uri, entry_date, min(artist_name) AS artist_name, min(chart_date) AS first_seen,
+       max(chart_date) AS last_seen, count(*) AS chart_days, min(chart_rank) AS best_rank
+FROM staged_artist_chart
+WHERE country_code = 'ee' AND artist_name LIKE (SELECT artist_name FROM n)
+GROUP BY artist_uri, entry_date
+"""
