@@ -103,7 +103,7 @@ def staged_artists(raw: DataFrame) -> DataFrame:
 # Trimming uses white space plus the Unicode separator class, as the Spark side does.
 TRIM_SQL = "regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
 LENIENT_DATE_SQL = (
-    "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}[-/][0-9]{{1,2}}[-/][0-9]{{1,2}}$') "
+    "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}(-[0-9]{{1,2}}-|/[0-9]{{1,2}}/)[0-9]{{1,2}}$') "
     "AND NOT starts_with({c}, '0000') "
     "THEN CAST(try_strptime(replace({c}, '/', '-'), '%Y-%m-%d') AS DATE) END"
 )
