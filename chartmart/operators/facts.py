@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmart.functions import iso_monday, max_by_present, min_by_present, round_half_away
+from chartmart.functions.exprs import sort_key, sort_key_value
 
 BREAKOUT_TOP_N = 20
 CHART_SIZE = 200
@@ -201,40 +202,67 @@ MART_LIFESPAN_COLUMNS = [
 ]
 
 
-def mart_song_chart_lifespan(daily: DataFrame, start_date: str = "2025-01-01") -> DataFrame:
+def _present_key(value: str, *order: str) -> F.Column:
+    """Sort key (NULLs last) of rows whose ``value`` is present, else NULL;
+    its minimum picks the value of the first such row by ``order``."""
+    return F.when(F.col(value).isNotNull(), sort_key(*order, value))
+
+
+def mart_song_chart_lifespan(
+    daily: DataFrame, start_date: str = "2025-01-01", market_days: DataFrame | None = None
+) -> DataFrame:
     """Chart lifespan per song and market for songs released in the window.
 
     A run is still going when its last day is that market's latest chart day.
+
+    One pass over the daily layer: rows are first reduced inside the
+    (country_code, week_start) partitioning to one row per song-market-week
+    (day masks count distinct days, sort keys carry the best-ranked names),
+    then regrouped per song and market.  The song's corrected release date is
+    a window over its markets (at most one row per market), and each market's
+    latest chart day comes from ``market_days`` (its (country_code,
+    chart_date) rows, the staged chart's being the narrowest) when given.
     """
-    releases = song_release_dates(daily).filter(
-        F.col("release_date") >= F.lit(start_date).cast("date")
-    ).select("song_id", "release_date")
-    runs = daily.groupBy("song_id", "country_code").agg(
-        min_by_present("track_name", "chart_rank", "chart_date").alias("track_name"),
-        min_by_present("artist_names", "chart_rank", "chart_date").alias("artist_names"),
+    weeks = daily.groupBy("country_code", "week_start", "song_id").agg(
+        F.min(_present_key("track_name", "chart_rank", "chart_date")).alias("_name"),
+        F.min(_present_key("artist_names", "chart_rank", "chart_date")).alias("_artists"),
         F.min("chart_date").alias("first_chart_date"),
         F.max("chart_date").alias("last_chart_date"),
-        F.count_distinct("chart_date").alias("chart_days"),
+        F.bit_or(day_bit()).alias("_mask"),
         F.min("chart_rank").alias("best_rank"),
+        F.min("release_date").alias("_release"),
+        F.min("entry_date").alias("_entry"),
     )
-    latest = daily.groupBy("country_code").agg(F.max("chart_date").alias("_latest"))
-    return (
-        runs.join(releases, "song_id", "inner")
-        .join(latest, "country_code", "inner")
-        .select(
-            "song_id",
-            "country_code",
-            "track_name",
-            "artist_names",
-            "release_date",
-            "first_chart_date",
-            "last_chart_date",
-            "chart_days",
-            "best_rank",
-            F.datediff("first_chart_date", "release_date").cast("long").alias("days_release_to_entry"),
-            (F.datediff("last_chart_date", "release_date") + 1).cast("long").alias("days_release_to_exit"),
-            (F.col("last_chart_date") == F.col("_latest")).alias("is_still_charting"),
-        )
+    runs = weeks.groupBy("song_id", "country_code").agg(
+        sort_key_value(F.min("_name"), 2).alias("track_name"),
+        sort_key_value(F.min("_artists"), 2).alias("artist_names"),
+        F.min("first_chart_date").alias("first_chart_date"),
+        F.max("last_chart_date").alias("last_chart_date"),
+        F.sum(F.bit_count("_mask")).cast("long").alias("chart_days"),
+        F.min("best_rank").alias("best_rank"),
+        F.min("_release").alias("_release"),
+        F.min("_entry").alias("_entry"),
+    )
+    song = Window.partitionBy("song_id")
+    released = runs.withColumn(
+        "release_date", F.least(F.min("_release").over(song), F.min("_entry").over(song))
+    ).filter(F.col("release_date") >= F.lit(start_date).cast("date"))
+    source = daily if market_days is None else market_days
+    # One row per market: bounded by the number of markets, so broadcast.
+    latest = F.broadcast(source.groupBy("country_code").agg(F.max("chart_date").alias("_latest")))
+    return released.join(latest, "country_code", "inner").select(
+        "song_id",
+        "country_code",
+        "track_name",
+        "artist_names",
+        "release_date",
+        "first_chart_date",
+        "last_chart_date",
+        "chart_days",
+        "best_rank",
+        F.datediff("first_chart_date", "release_date").cast("long").alias("days_release_to_entry"),
+        (F.datediff("last_chart_date", "release_date") + 1).cast("long").alias("days_release_to_exit"),
+        (F.col("last_chart_date") == F.col("_latest")).alias("is_still_charting"),
     )
 
 

@@ -98,7 +98,8 @@ class MainWarehouse:
 
     @cached_property
     def mart_song_chart_lifespan(self) -> DataFrame:
-        return facts.mart_song_chart_lifespan(self.daily_song_chart, self.start_date)
+        market_days = self.staged_song_chart.select("country_code", "chart_date")
+        return facts.mart_song_chart_lifespan(self.daily_song_chart, self.start_date, market_days)
 
     def gold_tables(self) -> dict[str, DataFrame]:
         """The six published gold tables by name."""
