@@ -134,7 +134,8 @@ def artist_top_countries_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consistent_hit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return questions.consistent_hit_labels(_main(spark, data_dir).mart_songs_weekly)
+    wh = _main(spark, data_dir)
+    return questions.consistent_hit_labels(wh.mart_songs_weekly, weeks=wh.country_week_completeness)
 
 
 def breakout_songs(spark: SparkSession, data_dir: str) -> DataFrame:

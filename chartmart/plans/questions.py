@@ -166,12 +166,16 @@ def artist_top_countries_all(presence: DataFrame, artists_dim: DataFrame, top: i
     )
 
 
-def consistent_hit_labels(weekly: DataFrame, hit_rank: int = 10, top: int = 10) -> DataFrame:
+def consistent_hit_labels(
+    weekly: DataFrame, hit_rank: int = 10, top: int = 10, weeks: DataFrame | None = None
+) -> DataFrame:
     """Labels whose songs most consistently reach a first Top-10 week.
 
     A song's hit is its first labelled week with best rank within
     ``hit_rank`` on any chart, dated by the month of that week's Monday.  The
-    share is taken over all months covered by the weekly fact.
+    share is taken over all months covered by the weekly fact; ``weeks`` (any
+    frame with the fact's ``week_start`` values, such as the market-week
+    completeness table) counts them without a second pass over the fact.
     """
     first_hit = (
         weekly.filter((F.col("best_rank") <= hit_rank) & F.col("label").isNotNull())
@@ -183,7 +187,7 @@ def consistent_hit_labels(weekly: DataFrame, hit_rank: int = 10, top: int = 10)
             F.trunc(sort_key_value(F.col("hit"), 0), "month").alias("hit_month"),
         )
     )
-    months = weekly.agg(
+    months = (weekly if weeks is None else weeks).agg(
         F.count_distinct(F.trunc("week_start", "month")).alias("months_in_period")
     )
     per_label = first_hit.groupBy("label_key").agg(
