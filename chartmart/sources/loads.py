@@ -95,15 +95,25 @@ def load_raw_tables(
         if raise_on_failure:
             raise GateFailed("raw load gate failed; stored tables are unchanged")
         return gate
-    stamp = F.current_timestamp().alias(LOADED_AT)
     for table in SNAPSHOT_TABLES:
-        text[table].select("*", stamp).write.mode("overwrite").parquet(f"{store_root}/{table}")
+        load_snapshot(text[table], f"{store_root}/{table}")
     for table in CHART_TABLES:
-        window = quality.raw_window(text[table], start_date).select("*", stamp)
-        write_day_partitions(window, f"{store_root}/{table}", "date")
+        load_window(text[table], f"{store_root}/{table}", start_date)
     return gate
 
 
+def load_snapshot(df: DataFrame, target: str) -> None:
+    """Replace a catalogue snapshot whole, stamping ``_loaded_at``."""
+    df.select("*", F.current_timestamp().alias(LOADED_AT)).write.mode("overwrite").parquet(target)
+
+
+def load_window(df: DataFrame, target: str, start_date: str) -> None:
+    """Replace a chart's rows whose date text is on or after ``start_date``
+    (its day partitions), stamping ``_loaded_at``; older days stay as stored."""
+    window = quality.raw_window(df, start_date).select("*", F.current_timestamp().alias(LOADED_AT))
+    write_day_partitions(window, target, "date")
+
+
 def stale_days(stored: DataFrame, fresh: DataFrame, day_column: str, since) -> DataFrame:
     """Stored days on or after ``since`` that the fresh data no longer has."""
     kept = stored.filter(F.col(day_column) >= since).select(day_column).distinct()
