@@ -443,3 +443,7 @@ def song_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
     store.ensure_checkpoint_dir(spark)
     raw = _main(spark, data_dir).raw
     return aliases.song_alias_components(raw.songs, raw.charts_songs_daily)
+
+
+def weekly_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questions.weekly_label_share(_main(spark, data_dir).mart_songs_weekly)

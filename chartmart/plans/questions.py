@@ -449,3 +449,52 @@ WHERE a.artist_name IN (SELECT artist_name FROM nm)
 GROUP BY a.artist_name, p.artist_uri, c.country_name
 QUALIFY country_rank_for_artist <= 5
 """
+
+
+def weekly_label_share(weekly: DataFrame) -> DataFrame:
+    """Each label's share of a market's weekly streams.
+
+    Per (week_start, country_code, label_key): the label's streams, songs and
+    percentage of all streams charted in that market-week (songs without a
+    label count in the total only).  ``label_name`` is the label's commonest
+    spelling that week.  The weekly fact is already partitioned by market and
+    week, so the grouping and the market total run without a shuffle.
+    """
+    market_week = Window.partitionBy("week_start", "country_code")
+    labelled = weekly.select(
+        "week_start",
+        "country_code",
+        "label",
+        "weekly_streams",
+        F.sum("weekly_streams").over(market_week).alias("_market_streams"),
+    ).filter(F.col("label").isNotNull())
+    return labelled.groupBy("week_start", "country_code", lower_text("label").alias("label_key")).agg(
+        most_common("label").alias("label_name"),
+        F.count(F.lit(1)).alias("songs"),
+        F.sum("weekly_streams").cast("long").alias("label_streams"),
+        F.max("_market_streams").cast("long").alias("market_streams"),
+    ).withColumn(
+        "share_pct",
+        round_half_away(F.lit(100.0) * F.col("label_streams") / F.col("market_streams"), 2),
+    )
+
+
+WEEKLY_LABEL_SHARE_SQL = """
+WITH w AS (
+  SELECT week_start, country_code, label, weekly_streams,
+         sum(weekly_streams) OVER (PARTITION BY week_start, country_code) AS market_streams
+  FROM mart_songs_weekly
+), l AS (
+  SELECT week_start, country_code, lower(replace(label, 'İ', 'i')) AS label_key, label, weekly_streams, market_streams
+  FROM w WHERE label IS NOT NULL
+), spelling AS (
+  SELECT week_start, country_code, label_key, label AS label_name FROM l
+  GROUP BY week_start, country_code, label_key, label
+  QUALIFY row_number() OVER (PARTITION BY week_start, country_code, label_key ORDER BY count(*) DESC, label) = 1
+)
+SELECT l.week_start, l.country_code, l.label_key, s.label_name, count(*) AS songs,
+       CAST(sum(l.weekly_streams) AS BIGINT) AS label_streams, CAST(max(l.market_streams) AS BIGINT) AS market_streams,
+       round(100.0 * sum(l.weekly_streams) / max(l.market_streams) * 100) / 100 AS share_pct
+FROM l JOIN spelling s USING (week_start, country_code, label_key)
+GROUP BY l.week_start, l.country_code, l.label_key, s.label_name
+"""
