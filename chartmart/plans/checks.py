@@ -99,7 +99,8 @@ def warehouse_test_report(wh: MainWarehouse, unmapped_limit: int = 100) -> DataF
     The tests share the warehouse's layers, so those are persisted while the
     report is computed; the report itself is one row per test and is
     materialised before the layers are released."""
-    shared = [wh.staged_song_chart, wh.staged_artist_chart, wh.daily_song_chart, wh.daily_artist_chart]
+    # Every layer feeds several tests (not-null, grain and relationship).
+    shared = list(layers(wh).values())
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -113,10 +114,17 @@ def warehouse_test_report(wh: MainWarehouse, unmapped_limit: int = 100) -> DataF
 
 def _test_report(wh: MainWarehouse, unmapped_limit: int) -> DataFrame:
     named = layers(wh)
+    # All required columns of a layer are counted in one pass over it.
+    not_null = [
+        quality.gate_report(
+            model,
+            named[model].agg(
+                *[F.count_if(F.col(c).isNull()).cast("long").alias(f"not_null:{c}") for c in columns]
+            ),
+        )
+        for model, columns in NOT_NULL.items()
+    ]
     checks = []
-    for model, columns in NOT_NULL.items():
-        for c in columns:
-            checks.append((model, f"not_null:{c}", "error", quality.not_null_violations(named[model], [c])))
     for model, grain in GRAINS:
         checks.append(
             (model, "unique:" + ",".join(grain), "error", quality.grain_duplicates(named[model], grain, model))
@@ -142,7 +150,7 @@ def _test_report(wh: MainWarehouse, unmapped_limit: int) -> DataFrame:
             F.when(F.col("n") > unmapped_limit, F.col("n")).otherwise(F.lit(0)).cast("long").alias("failures"),
         )
     )
-    return report.unionByName(unmapped)
+    return reduce(DataFrame.unionByName, not_null).unionByName(report).unionByName(unmapped)
 
 
 def _grain_sql(model: str, grain: list[str]) -> str:
