@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartmart.functions import iso_monday
 from chartmart.operators import staging
+from chartmart.sources.store import ensure_checkpoint_dir
 from chartmart.sources.raw import raw_schema
 
 
@@ -101,10 +102,13 @@ def weekly_song_streams(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
         batch = batch.persist()
-        weeks = batch.select("week_start").distinct()
+        # The weeks one micro-batch touches are few (its days plus late days),
+        # so they are listed and used to prune the state's week partitions.
+        weeks = [r[0] for r in batch.select("week_start").distinct().collect()]
         try:
-            stored = spark.read.parquet(days_dir).join(weeks, "week_start", "left_semi")
+            stored = spark.read.parquet(days_dir).filter(F.col("week_start").isin(weeks))
             merged = batch.unionByName(stored.select(*batch.columns))
         except Exception as err:  # no state yet
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
