@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmart.operators import cleaning
-from chartmart.plans import questions
+from chartmart.operators import aliases, cleaning, facts, profiling, quality
+from chartmart.plans import archived_questions as aq
+from chartmart.plans import checks, pipeline, questions
+from chartmart.plans.archived_questions import ArchivedWarehouse
 from chartmart.plans.warehouse import MainWarehouse
+from chartmart.sources import files, loads, store
+from chartmart.sources.raw import RAW_COLUMNS, read_table
 
 
 def _main(spark: SparkSession, data_dir: str) -> MainWarehouse:
@@ -87,8 +91,6 @@ def build_songs_weekly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import facts
-
     return _main(spark, data_dir).country_week_completeness
 
 
@@ -97,8 +99,6 @@ def build_artist_presence_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import facts
-
     return facts.song_release_dates(_main(spark, data_dir).daily_song_chart)
 
 
@@ -166,8 +166,6 @@ LONG_WINDOW_START = "2025-01-06"
 
 def data_today(spark: SparkSession, data_dir: str) -> str:
     """'Today' as the data sees it: the day after the latest song-chart day."""
-    from chartmart.sources.raw import read_table
-
     latest = read_table(spark, data_dir, "charts_songs_daily").agg(
         F.date_add(F.max(F.col("date").cast("date")), 1).cast("string")
     ).first()[0]
@@ -175,8 +173,6 @@ def data_today(spark: SparkSession, data_dir: str) -> str:
 
 
 def _archived(spark: SparkSession, data_dir: str, window_start: str = ARCHIVED_WINDOW_START):
-    from chartmart.plans.archived_questions import ArchivedWarehouse
-
     return ArchivedWarehouse.from_dir(spark, data_dir, window_start, data_today(spark, data_dir))
 
 
@@ -209,96 +205,68 @@ def build_archived_artist_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hottest_by_heat_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import archived_questions as aq
-
     wh = _archived(spark, data_dir)
     return aq.hottest_by_heat_score(wh.fact_song_weekly, wh.dim_song, country="ee", top=10)
 
 
 def country_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import archived_questions as aq
-
     wh = _archived(spark, data_dir)
     return aq.country_breakouts(wh.fact_song_weekly, wh.dim_song, country="ee", min_streams=5000, top=10)
 
 
 def artist_presence_trailing_year(spark: SparkSession, data_dir: str, artist_name: str | None = None) -> DataFrame:
-    from chartmart.plans import archived_questions as aq
-
     wh = _archived(spark, data_dir, LONG_WINDOW_START)
     name = artist_name or questions.strongest_artist(wh.fact_artist_weekly, wh.dim_artist, "rank_points")
     return aq.artist_presence_trailing_year(wh.fact_artist_weekly, wh.dim_artist, name, wh.as_of, top=10)
 
 
 def top10_labels_last_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import archived_questions as aq
-
     wh = _archived(spark, data_dir, LONG_WINDOW_START)
     return aq.top10_labels_last_quarter(wh.fact_song_weekly, wh.dim_label, wh.as_of, top=10)
 
 
 def release_cohort_longevity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import archived_questions as aq
-
     wh = _archived(spark, data_dir, LONG_WINDOW_START)
     return aq.release_cohort_longevity(wh.fact_song_weekly, wh.dim_song, min_songs=50, top=15)
 
 
 def archived_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import archived_questions as aq
-
     return aq.archived_reconciliation_report(_archived(spark, data_dir))
 
 
 # Data-quality checks
 def duplicate_stream_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import quality
-
     return quality.duplicate_stream_conflicts(_main(spark, data_dir).staged_song_chart)
 
 
 def unmapped_chart_uris(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    from chartmart.operators import quality
-
     wh = _main(spark, data_dir)
     return quality.unmapped_chart_uris(wh.staged_song_chart, wh.song_uri_map, limit)
 
 
 def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import checks
-
     return checks.grain_duplicates(_main(spark, data_dir))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import checks
-
     return checks.orphan_keys(_main(spark, data_dir))
 
 
 def warehouse_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import checks
-
     return checks.warehouse_test_report(_main(spark, data_dir))
 
 
 def reconcile_song_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import quality
-
     wh = _main(spark, data_dir)
     return quality.reconcile_song_streams(wh.daily_song_chart, wh.mart_songs_weekly)
 
 
 def reconcile_artist_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import quality
-
     wh = _main(spark, data_dir)
     return quality.reconcile_artist_presence(wh.daily_artist_chart, wh.mart_artist_country_weekly_presence)
 
 
 def reconcile_weekly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import quality
-
     wh = _main(spark, data_dir)
     artists = wh.daily_artist_chart.filter(F.col("country_code") != "global")
     return quality.reconcile_row_counts(wh.daily_song_chart, wh.mart_songs_weekly, "song_id", "songs").unionByName(
@@ -307,8 +275,6 @@ def reconcile_weekly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def entry_status_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import quality
-
     wh = _main(spark, data_dir)
     return quality.entry_status_violations(wh.staged_song_chart, "songs").unionByName(
         quality.entry_status_violations(wh.staged_artist_chart, "artists")
@@ -316,14 +282,10 @@ def entry_status_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_date_floor_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import quality
-
     return quality.release_date_floor_violations(_archived(spark, data_dir).dim_song)
 
 
 def week_start_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import quality
-
     wh = _main(spark, data_dir)
     return quality.week_start_alignment(wh.mart_songs_weekly, "build_songs_weekly_mart").unionByName(
         quality.week_start_alignment(wh.mart_artist_country_weekly_presence, "build_artist_presence_mart")
@@ -336,8 +298,6 @@ PROFILE_COUNTRY = "ee"
 
 def song_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-charted song of the profiled market over the whole window."""
-    from chartmart.operators import profiling
-
     wh = _main(spark, data_dir)
     staged = wh.staged_song_chart
     market = staged.filter(F.col("country_code") == PROFILE_COUNTRY)
@@ -350,21 +310,15 @@ def song_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import profiling
-
     return profiling.latest_chart_rows(_main(spark, data_dir).raw.charts_songs_daily, PROFILE_COUNTRY, top=20)
 
 
 def duplicate_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import profiling
-
     return profiling.duplicate_artist_rows(_main(spark, data_dir).staged_artist_chart)
 
 
 def artist_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histories of the most-charted artist name of the profiled market."""
-    from chartmart.operators import profiling
-
     staged = _main(spark, data_dir).staged_artist_chart
     market = staged.filter(F.col("country_code") == PROFILE_COUNTRY)
     artist = profiling.most_charted(market, ["artist_name"]).first()
@@ -373,14 +327,10 @@ def artist_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import profiling
-
     return profiling.collision_summary(_main(spark, data_dir).staged_artist_chart)
 
 
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import profiling
-
     raw = _main(spark, data_dir).raw
     return profiling.raw_row_counts(
         {
@@ -393,28 +343,21 @@ def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_distinct_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import profiling
-
     return profiling.approx_weekly_distinct_songs(_main(spark, data_dir).daily_song_chart)
 
 
 # Loads, builds and sources.  Jobs that store tables write below a fresh run
 # folder in the session's shared workspace.
 def _incoming(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    from chartmart.sources.raw import RAW_COLUMNS, read_table
-
     return {t: read_table(spark, data_dir, t) for t in RAW_COLUMNS}
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.sources import loads, store
-
     root = store.new_run_folder(spark, "raw")
     return loads.load_raw_tables(spark, _incoming(spark, data_dir), root)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import pipeline
     from chartmart.sources import store
 
     root = store.new_run_folder(spark, "gold")
@@ -422,7 +365,6 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.plans import pipeline
     from chartmart.sources import store
 
     root = store.new_run_folder(spark, "warehouse")
@@ -431,13 +373,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_source_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.sources import files
-
     return files.parquet_source_views(spark, data_dir)
 
 
 def song_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chartmart.operators import aliases
     from chartmart.sources import store
 
     store.ensure_checkpoint_dir(spark)
