@@ -386,3 +386,8 @@ def song_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.weekly_label_share(_main(spark, data_dir).mart_songs_weekly)
+
+
+def artist_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _main(spark, data_dir)
+    return questions.artist_breakouts(wh.mart_artist_country_weekly_presence, wh.dim_artist)

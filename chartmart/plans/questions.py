@@ -498,3 +498,71 @@ SELECT l.week_start, l.country_code, l.label_key, s.label_name, count(*) AS song
 FROM l JOIN spelling s USING (week_start, country_code, label_key)
 GROUP BY l.week_start, l.country_code, l.label_key, s.label_name
 """
+
+
+def artist_breakouts(presence: DataFrame, artists_dim: DataFrame, top: int = 10) -> DataFrame:
+    """Per market, the artists whose presence points rose most over the week
+    before, in the market's latest complete week.
+
+    The previous week counts only when it is exactly seven days earlier (else
+    0 points).  The lag runs over each artist's weeks in a market (one row per
+    week), and the ranking over one market-week's artists (at most the chart
+    size), so no group grows with the history.
+    """
+    artist_weeks = Window.partitionBy("artist_uri", "country_code").orderBy("week_start")
+    adjacent = F.lag("week_start").over(artist_weeks) == F.date_sub("week_start", 7)
+    gains = presence.select(
+        "week_start",
+        "country_code",
+        "artist_uri",
+        "presence_points",
+        F.when(adjacent, F.lag("presence_points").over(artist_weeks)).alias("prev_week_points"),
+        "is_complete_week",
+    )
+    # The market's latest complete week as a window over its artist-weeks (a
+    # few hundred rows per week), so the presence rows are read only once.
+    market = Window.partitionBy("country_code")
+    latest = F.max(F.when(F.col("is_complete_week"), F.col("week_start"))).over(market)
+    ranking = Window.partitionBy("country_code").orderBy(
+        F.col("points_gain").desc_nulls_last(), F.col("artist_uri").asc_nulls_last()
+    )
+    return (
+        gains.withColumn("_latest", latest)
+        .filter(F.col("week_start") == F.col("_latest"))
+        .withColumn("points_gain", F.col("presence_points") - F.coalesce("prev_week_points", F.lit(0)))
+        .withColumn("breakout_rank", F.row_number().over(ranking))
+        .filter(F.col("breakout_rank") <= top)
+        .join(artists_dim.select("artist_uri", "artist_name"), "artist_uri", "left")
+        .select(
+            "country_code",
+            "week_start",
+            "breakout_rank",
+            "artist_uri",
+            "artist_name",
+            "prev_week_points",
+            "presence_points",
+            "points_gain",
+        )
+    )
+
+
+ARTIST_BREAKOUTS_SQL = """
+WITH g AS (
+  SELECT week_start, country_code, artist_uri, presence_points, is_complete_week,
+         CASE WHEN lag(week_start) OVER w = week_start - 7 THEN lag(presence_points) OVER w END AS prev_week_points
+  FROM mart_artist_country_weekly_presence
+  WINDOW w AS (PARTITION BY artist_uri, country_code ORDER BY week_start)
+), latest AS (
+  SELECT country_code, max(week_start) AS week_start FROM g WHERE is_complete_week GROUP BY country_code
+), ranked AS (
+  SELECT g.*, presence_points - coalesce(prev_week_points, 0) AS points_gain,
+         CAST(row_number() OVER (PARTITION BY g.country_code
+                                 ORDER BY presence_points - coalesce(prev_week_points, 0) DESC NULLS LAST,
+                                          g.artist_uri) AS INTEGER) AS breakout_rank
+  FROM g JOIN latest USING (country_code, week_start)
+)
+SELECT r.country_code, r.week_start, r.breakout_rank, r.artist_uri, a.artist_name, r.prev_week_points,
+       r.presence_points, r.points_gain
+FROM ranked r LEFT JOIN dim_artist a ON a.artist_uri = r.artist_uri
+WHERE r.breakout_rank <= 10
+"""
