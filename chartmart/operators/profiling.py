@@ -122,12 +122,16 @@ def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_weekly_distinct_songs(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct songs per market-week (HyperLogLog++, relative
-    standard deviation ``rsd``) with the exact row count, for dashboards over
-    all markets."""
+def approx_weekly_distinct_songs(daily: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct songs per market-week with the exact row count,
+    for dashboards over all markets.
+
+    Uses a mergeable HyperLogLog sketch (Apache DataSketches, ``2**lg_config_k``
+    buckets, about 0.8% standard error at the default) whose small-cardinality
+    mode keeps the hashed items themselves, so counts in the tens are exact.
+    """
     return daily.groupBy("week_start", "country_code").agg(
-        F.approx_count_distinct("song_id", rsd).cast("long").alias("distinct_songs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("song_id", lg_config_k)).cast("long").alias("distinct_songs"),
         F.count(F.lit(1)).cast("long").alias("chart_rows"),
     )
 

@@ -79,3 +79,27 @@ def test_lenient_date_matches_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(lenient_date("t")).collect()]
     assert got == [python_lenient(t) for t in texts]
+
+
+def test_approx_distinct_songs_bounds(spark):
+    from pyspark.sql import functions as F
+
+    from chartmart.operators import profiling
+
+    # Market-weeks with 1 to 20 distinct songs, and one with 200000 (each song twice).
+    small = spark.range(1, 21).select(
+        F.lit("2025-01-06").cast("date").alias("week_start"),
+        F.concat(F.lit("m"), F.col("id").cast("string")).alias("country_code"),
+        F.col("id").alias("n"),
+    ).select("week_start", "country_code", F.explode(F.sequence(F.lit(1), "n")).alias("k"))
+    small = small.select("week_start", "country_code", F.concat(F.lit("t:"), F.col("k").cast("string")).alias("song_id"))
+    big = spark.range(400000).select(
+        F.lit("2025-01-06").cast("date").alias("week_start"),
+        F.lit("big").alias("country_code"),
+        F.concat(F.lit("t:"), (F.col("id") % 200000).cast("string")).alias("song_id"),
+    )
+    got = {r.country_code: r for r in profiling.approx_weekly_distinct_songs(small.unionByName(big)).collect()}
+    for i in range(1, 21):
+        assert got[f"m{i}"].distinct_songs == i
+    assert abs(got["big"].distinct_songs - 200000) / 200000 < 0.05
+    assert got["big"].chart_rows == 400000
