@@ -9,9 +9,8 @@ written row is stamped with ``_loaded_at``.  A rerun with the same input
 rewrites the same partitions with the same rows.
 
 Known limit of plain Parquet: a day that vanishes from a reload keeps its old
-partition, because an overwrite can only replace partitions it writes.  The
-load report counts such days (``stale_days``) so that they can be removed
-deliberately.
+partition, because an overwrite can only replace partitions it writes.
+``stale_days`` lists such days so that they can be removed deliberately.
 """
 
 from __future__ import annotations

@@ -247,3 +247,23 @@ def test_checks_fire_on_broken_keys(spark):
     dim = spark.createDataFrame([("t:1",)], "song_id string")
     orphans = quality.orphan_keys(fact, "song_id", dim, "song_id", "f.song_id").collect()
     assert [(r.value, r.fact_rows) for r in orphans] == [("t:9", 1)]
+
+
+def test_quality_checks_fire_on_broken_rows(spark):
+    # Made-up chart rows with a stream conflict, an unknown status and a Sunday week start.
+    chart = raw(spark, "charts_songs_daily", [
+        {"date": "2025-01-06", "rank": "3", "uri": "t:1", "streams": "100"},
+        {"date": "2025-01-06", "rank": "7", "uri": "t:1", "streams": "90"},
+        {"date": "2025-01-07", "rank": "1", "uri": "t:2", "entry_status": "moved_up"},
+        {"date": "2025-01-07", "rank": "2", "uri": "t:3", "entry_status": None},
+    ])
+    staged = staging.staged_song_chart(chart)
+    conflicts = quality.duplicate_stream_conflicts(staged).collect()
+    assert [(str(r.chart_date), r.track_uri) for r in conflicts] == [("2025-01-06", "t:1")]
+    statuses = sorted((r.entry_status or "", r.row_count) for r in quality.entry_status_violations(staged, "songs").collect())
+    assert statuses == [("", 1), ("moved_up", 1)]
+    weekly = spark.createDataFrame([(dt.date(2025, 1, 5),), (dt.date(2025, 1, 6),)], "week_start date")
+    misaligned = quality.week_start_alignment(weekly, "m").collect()
+    assert [(str(r.week_start), r.row_count) for r in misaligned] == [("2025-01-05", 1)]
+    dim = spark.createDataFrame([("t:1", dt.date(1899, 12, 31)), ("t:2", dt.date(1900, 1, 1))], "track_uri string, release_date date")
+    assert [r.track_uri for r in quality.release_date_floor_violations(dim).collect()] == ["t:1"]
