@@ -89,33 +89,23 @@ def dim_song_earliest_release(songs: DataFrame, canonical_rows: DataFrame, as_of
         "track_name",
         F.substring_index("artist_names", "|", 1).alias("primary_artist_name"),
         F.col("release_date").alias("_catalogue_release"),
-        F.lit(False).alias("is_unknown_song"),
+        F.lit(True).alias("_listed"),
     )
-    unknown = (
-        chart_release.filter(F.col("track_uri").isNotNull())
-        .join(songs.select("track_uri"), "track_uri", "left_anti")
-        .select(
-            "track_uri",
-            F.lit(None).cast("string").alias("track_name"),
-            F.lit(None).cast("string").alias("primary_artist_name"),
-            F.lit(None).cast("date").alias("_catalogue_release"),
-            F.lit(True).alias("is_unknown_song"),
-        )
+    # One full outer join gives catalogue songs (charted or not) and charted
+    # songs missing from the catalogue; a chart row without a URI is no song.
+    members = catalogue.join(chart_release, "track_uri", "full").filter(
+        F.col("_listed").isNotNull() | F.col("track_uri").isNotNull()
     )
     earliest = F.least("_catalogue_release", "_chart_release")
     plausible = (earliest >= F.lit("1900-01-01").cast("date")) & (
         earliest <= F.add_months(F.lit(as_of).cast("date"), 12)
     )
-    return (
-        catalogue.unionByName(unknown)
-        .join(chart_release, "track_uri", "left")
-        .select(
-            "track_uri",
-            "track_name",
-            "primary_artist_name",
-            F.when(plausible, earliest).alias("release_date"),
-            "is_unknown_song",
-        )
+    return members.select(
+        "track_uri",
+        "track_name",
+        "primary_artist_name",
+        F.when(plausible, earliest).alias("release_date"),
+        F.col("_listed").isNull().alias("is_unknown_song"),
     )
 
 
