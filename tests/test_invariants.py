@@ -103,3 +103,30 @@ def test_approx_distinct_songs_bounds(spark):
         assert got[f"m{i}"].distinct_songs == i
     assert abs(got["big"].distinct_songs - 200000) / 200000 < 0.05
     assert got["big"].chart_rows == 400000
+
+
+def test_approx_lifespan_medians_near_the_middle_rank(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{data_root}/sf0.1"
+    wh = jobs._main(spark, data_dir)
+    finished = wh.mart_song_chart_lifespan.filter(~F.col("is_still_charting")).join(
+        wh.dim_country.select("country_code", "country_name"), "country_code"
+    ).toPandas()
+    approx = {r.country_name: r for r in jobs.approx_lifespan_by_country(spark, data_dir).collect()}
+    exact = {r.country_name: r for r in jobs.chart_lifespan_by_country(spark, data_dir).collect()}
+    assert set(approx) == set(exact)
+    for name, rows in finished.groupby("country_name"):
+        n = len(rows)
+        slack = max(1, int(0.01 * n))
+        assert approx[name].songs == exact[name].songs == n
+        assert approx[name].avg_chart_days == exact[name].avg_chart_days
+        for col, values in (("median_chart_days", rows.chart_days),
+                            ("median_days_release_to_exit", rows.days_release_to_exit),
+                            ("median_days_release_to_entry", rows.days_release_to_entry)):
+            ordered = sorted(values)
+            v = getattr(approx[name], col)
+            lo = sum(1 for x in ordered if x < v)
+            hi = sum(1 for x in ordered if x <= v) - 1
+            middle = (n - 1) / 2
+            assert v in set(ordered) and lo - slack <= middle <= hi + slack
