@@ -130,3 +130,23 @@ def test_approx_lifespan_medians_near_the_middle_rank(spark, data_root):
             hi = sum(1 for x in ordered if x <= v) - 1
             middle = (n - 1) / 2
             assert v in set(ordered) and lo - slack <= middle <= hi + slack
+
+
+def test_warehouse_report_counts(spark, data_root):
+    from chartmart.plans.reference_sql import main_sql
+    from tests.conftest import duck_query
+
+    clean = jobs.warehouse_test_report(spark, f"{data_root}/sf0.01").collect()
+    assert len(clean) == 36 and all(r.failures == 0 for r in clean)
+    odd_dir = f"{data_root}/odd"
+    odd = {(r.table_name, r.check_name): r.failures for r in jobs.warehouse_test_report(spark, odd_dir).collect()}
+    want = duck_query(odd_dir, main_sql(
+        "SELECT (SELECT count(*) FROM staged_song_chart WHERE track_uri IS NULL) AS uri_nulls, "
+        "(SELECT count(*) FROM (SELECT 1 FROM daily_song_chart GROUP BY chart_date, country_code, chart_rank "
+        "HAVING count(*) > 1)) AS rank_dups, "
+        "(SELECT count(*) FROM (SELECT 1 FROM staged_song_chart GROUP BY chart_date, country_code, track_uri "
+        "HAVING count(*) > 1 AND count(DISTINCT streams) > 1)) AS conflicts"
+    )).iloc[0]
+    assert odd[("staged_song_chart", "not_null:track_uri")] == want.uri_nulls
+    assert odd[("daily_song_chart", "unique:chart_date,country_code,chart_rank")] == want.rank_dups
+    assert odd[("staged_song_chart", "duplicate_rows_have_equal_streams")] == want.conflicts
