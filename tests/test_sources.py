@@ -156,3 +156,22 @@ def test_streaming_weekly_totals_equal_batch(spark, data_root):
     )
     want = facts.songs_weekly_rollup(daily).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_refresh_warehouse_publishes_and_reports(spark, data_root):
+    from chartmart import jobs
+    from chartmart.plans import pipeline
+    from chartmart.sources.raw import RawTables
+
+    data_dir, root = f"{data_root}/sf0.001", scratch()
+    raw_tables = RawTables.from_dir(spark, data_dir)
+    incoming_tables = {t: read_table(spark, data_dir, t) for t in RAW_COLUMNS}
+    report = pipeline.refresh_warehouse(spark, incoming_tables, raw_tables.countries, root).collect()
+    assert len(report) == 46 and not any(r.failures for r in report if r.severity == "error")
+    published = store.read_published(spark, f"{root}/gold", "mart_songs_weekly")
+    assert published.exceptAll(jobs.build_songs_weekly_mart(spark, data_dir)).count() == 0
+    # A failing gate (a made-up duplicate catalogue row) stops before any build.
+    broken = dict(incoming_tables, songs=incoming_tables["songs"].unionByName(incoming_tables["songs"].limit(1)))
+    root2 = scratch()
+    gate_only = pipeline.refresh_warehouse(spark, broken, raw_tables.countries, root2).collect()
+    assert len(gate_only) == 10 and pipeline.run_failed(spark.createDataFrame(gate_only))
