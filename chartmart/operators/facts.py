@@ -81,6 +81,16 @@ MART_SONGS_WEEKLY_COLUMNS = [
 ]
 
 
+def stream_rank_window() -> Window:
+    """Order of songs within a market-week: streams descending, then best
+    rank, then song id (NULLs last); ``streams_rank_in_week`` numbers it."""
+    return Window.partitionBy("country_code", "week_start").orderBy(
+        F.col("weekly_streams").desc_nulls_last(),
+        F.col("best_rank").asc_nulls_last(),
+        F.col("song_id").asc_nulls_last(),
+    )
+
+
 def growth_pct(current: str, previous: str) -> F.Column:
     """100 * (current - previous) / previous to one decimal; NULL when the
     previous value is NULL or 0."""
@@ -111,11 +121,7 @@ def mart_songs_weekly(
         F.when(adjacent, F.lag("weekly_streams").over(song_weeks)).alias("prev_week_streams"),
         F.when(adjacent, F.lag("best_rank").over(song_weeks)).alias("prev_week_best_rank"),
     )
-    in_week = Window.partitionBy("country_code", "week_start").orderBy(
-        F.col("weekly_streams").desc_nulls_last(),
-        F.col("best_rank").asc_nulls_last(),
-        F.col("song_id").asc_nulls_last(),
-    )
+    in_week = stream_rank_window()
     return (
         with_prev.join(completeness, ["country_code", "week_start"], "inner")
         .withColumn(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmart.functions import lower_text, most_common, round_half_away
+from chartmart.operators import facts
 from chartmart.functions.exprs import sort_key, sort_key_value
 
 
@@ -55,6 +56,21 @@ def _latest_complete_week(weekly: DataFrame) -> DataFrame:
     )
 
 
+def top_of_weeks(weekly: DataFrame, weeks: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` songs by weekly streams in each of the given
+    market-weeks, numbered like the weekly fact's ``streams_rank_in_week``.
+
+    The rank is taken after the week filter, so only the chosen market-weeks
+    are sorted (the rank within a market-week depends on that week alone), and
+    the weekly fact's own rank column, when present, is not needed."""
+    return (
+        weekly.drop("streams_rank_in_week")
+        .join(F.broadcast(weeks.select("country_code", "week_start")), ["country_code", "week_start"], "inner")
+        .withColumn("streams_rank_in_week", F.row_number().over(facts.stream_rank_window()).cast("long"))
+        .filter(F.col("streams_rank_in_week") <= top)
+    )
+
+
 def hottest_songs(
     weekly: DataFrame,
     songs_dim: DataFrame,
@@ -67,10 +83,9 @@ def hottest_songs(
     the latest week be found without a second pass over the weekly fact."""
     market = _without_names(weekly).filter(F.col("country_code") == F.lit(country))
     weeks = market if completeness is None else completeness.filter(F.col("country_code") == F.lit(country))
-    latest = _latest_complete_week(weeks).select("week_start")
+    latest = _latest_complete_week(weeks)
     return (
-        market.join(F.broadcast(latest), "week_start", "inner")
-        .filter(F.col("streams_rank_in_week") <= top)
+        top_of_weeks(market, latest, top)
         .join(songs_dim.select("song_id", "track_name", "artist_names"), "song_id", "inner")
         .select(
             "week_start",
@@ -90,11 +105,9 @@ def hottest_songs_every_country(
 ) -> DataFrame:
     """``hottest_songs`` for every market at once, each in its own latest
     complete week ('global' included)."""
-    latest = F.broadcast(_latest_complete_week(weekly if completeness is None else completeness))
+    latest = _latest_complete_week(weekly if completeness is None else completeness)
     return (
-        _without_names(weekly)
-        .filter(F.col("streams_rank_in_week") <= top)
-        .join(latest, ["country_code", "week_start"], "inner")
+        top_of_weeks(_without_names(weekly), latest, top)
         .join(songs_dim.select("song_id", "track_name", "artist_names"), "song_id", "inner")
         .select(
             "country_code",
