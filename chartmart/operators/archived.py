@@ -10,7 +10,8 @@ label is the member '(unknown)', growth is a ratio and weeks carry an integer
 Weekly facts are built in two steps: positions collapse to one row per day
 (summing both positions' streams, keeping the best rank), then days roll up to
 weeks.  That replaces several distinct counts per week with plain counts, and
-both steps run inside the (country_code, week_start) partitioning.
+both steps run inside one (country_code, week_start, song or artist)
+partitioning, whose groups stay small however large a market is.
 """
 
 from __future__ import annotations
@@ -187,7 +188,7 @@ def fact_song_weekly(positions: DataFrame, song_dim: DataFrame) -> DataFrame:
     labelled = F.when(F.col("label_name_norm") != UNKNOWN, sort_key("rank", "label_name_norm"))
     days = (
         positions.withColumn("week_start", iso_monday("chart_date"))
-        .repartition("country_code", "week_start")
+        .repartition("country_code", "week_start", "track_uri")
         .groupBy("week_start", "country_code", "track_uri", "chart_date")
         .agg(
             F.sum("streams").alias("day_streams"),
@@ -266,7 +267,7 @@ def fact_artist_weekly(positions: DataFrame) -> DataFrame:
     """
     days = (
         positions.withColumn("week_start", iso_monday("chart_date"))
-        .repartition("country_code", "week_start")
+        .repartition("country_code", "week_start", "artist_uri")
         .groupBy("week_start", "country_code", "artist_uri", "chart_date")
         .agg(F.min("rank").alias("day_rank"))
     )

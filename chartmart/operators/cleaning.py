@@ -9,11 +9,11 @@ Artist side: an artist can be listed twice on a day as a second chart history
 with its own counters.  For every artist and market that ever collided, all
 histories but the oldest are removed, then the best-ranked row per day is kept.
 
-Both daily layers are hash-partitioned by (country_code, week_start).  A
-chart day holds at most a few hundred positions, so every such group is small
-and bounded no matter how large one market or label is, and the weekly
-aggregates, completeness flags and in-week rankings downstream reuse the
-partitioning without another shuffle.
+Both daily layers are hash-partitioned by (country_code, week_start, song or
+artist).  One such group is one song's or artist's week in one market (at most
+seven days times its URIs), so no group grows with the size of a market, a
+label or the history, however hot; the weekly roll-ups downstream group by
+exactly these keys and reuse the partitioning without another shuffle.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def daily_song_chart(staged_chart: DataFrame, uri_map: DataFrame) -> DataFrame:
         .join(uri_map.withColumnRenamed("song_id", "_mapped"), "track_uri", "left")
         .withColumn("song_id", F.coalesce(F.col("_mapped"), F.col("track_uri")))
         .drop("_mapped")
-        .repartition("country_code", "week_start")
+        .repartition("country_code", "week_start", "song_id")
     )
     best = _best_position(
         resolved,
@@ -143,7 +143,7 @@ def daily_artist_chart(staged_chart: DataFrame) -> DataFrame:
         flagged.filter(keep)
         .drop("_doubled", "_collided", "_oldest")
         .withColumn("week_start", iso_monday("chart_date"))
-        .repartition("country_code", "week_start")
+        .repartition("country_code", "week_start", "artist_uri")
     )
     best = _best_position(
         kept,

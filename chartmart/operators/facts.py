@@ -4,10 +4,10 @@ Weeks are ISO weeks identified by their Monday.  Streams, days, rank sums and
 presence points are additive, so any longer period is a sum of weeks; best
 rank, averages and growth are not and are rebuilt from the additive parts.
 
-The daily inputs arrive hash-partitioned by (country_code, week_start), so the
-weekly roll-ups, the country completeness and the in-week stream rank run
-without a further shuffle.  Only the previous-week lookup, a ``lag`` over each
-song's weeks in a market, regroups the (seven times smaller) weekly rows.
+The daily inputs arrive hash-partitioned by (country_code, week_start, song or
+artist), so the weekly roll-ups run without a further shuffle.  The
+previous-week lookup (a ``lag`` over each song's weeks in a market) and the
+in-week ranks regroup the seven times smaller weekly rows.
 """
 
 from __future__ import annotations
@@ -161,7 +161,7 @@ def mart_artist_country_weekly_presence(daily_artists: DataFrame, artists: DataF
         F.sum(F.lit(CHART_SIZE + 1) - F.col("chart_rank")).cast("long").alias("presence_points"),
         F.bit_or(day_bit()).alias("day_mask"),
     )
-    # Same (country_code, week_start) partitioning as the roll-up: no shuffle.
+    # A window over the market-week's artists (weekly rows, at most the chart size).
     market_week = Window.partitionBy("week_start", "country_code")
     complete = F.bit_count(F.bit_or("day_mask").over(market_week)) == 7
     catalogue = artists.select("artist_uri", F.col("artist_name").alias("catalogue_name"))
@@ -222,7 +222,7 @@ def mart_song_chart_lifespan(
     A run is still going when its last day is that market's latest chart day.
 
     One pass over the daily layer: rows are first reduced inside the
-    (country_code, week_start) partitioning to one row per song-market-week
+    (country_code, week_start, song_id) partitioning to one row per song-market-week
     (day masks count distinct days, sort keys carry the best-ranked names),
     then regrouped per song and market.  The song's corrected release date is
     a window over its markets (at most one row per market), and each market's
