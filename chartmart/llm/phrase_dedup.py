@@ -19,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartmart.llm import keyblocks, planes
 from chartmart.llm.batches import column_bytes, made, schemas
@@ -28,9 +27,9 @@ from chartmart.sources.store import ensure_checkpoint_dir
 
 TRIGGER_BYTES = 32
 _FIELDS = (("triggers", np.uint64), ("phrases", np.uint64), ("docs", np.int64), ("firsts", np.uint32), ("lasts", np.uint32))
-_PARSED = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name, _ in _FIELDS)])
-_RANGES = pa.schema([("doc_id", pa.int64()), ("whole", pa.binary()), ("open", pa.binary())])
-_WINDOWS = pa.schema([("doc_id", pa.int64()), ("windows", pa.binary())])
+_PARSED = pa.schema([("part", pa.int32()), ("sender", pa.int64()), *((name, pa.binary()) for name, _ in _FIELDS)])
+#: Phrases whose windows all occur again, and phrases to compare window by window.
+WHOLE, OPEN = 2, 1
 GATHER = 500_000
 
 
@@ -62,11 +61,12 @@ def parse(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Of one range of triggers: for each document, the phrases whose windows all occur
-    again (``whole``), and those to compare window by window (``open``)."""
+    """Of one range of triggers: the phrases whose windows all occur again, and one of
+    each kind of phrase that must be compared window by window."""
     trigger, phrase, doc, first, last = (
         np.concatenate([planes.expand(blob, kind) for blob in table[name].to_pylist()]) for name, kind in _FIELDS
     )
+    source = np.repeat(table["sender"].to_numpy(), [len(planes.expand(b, np.uint32)) for b in table["firsts"].to_pylist()])
     order = np.lexsort((phrase, trigger))
     trigger, phrase = trigger[order], phrase[order]
     new_trigger = np.r_[True, trigger[1:] != trigger[:-1]]
@@ -77,22 +77,19 @@ def _compare(table: pa.Table) -> pa.Table:
     kinds = np.add.reduceat(new_phrase.astype(np.int64), groups)
     is_open = new_phrase & np.repeat(kinds > 1, np.diff(np.r_[groups, len(trigger)]))
     used = np.flatnonzero(whole | is_open)
-    used = used[np.argsort(doc[order[used]], kind="stable")]
-    doc, spans = doc[order[used]], np.stack([first[order[used]], last[order[used]]], 1)
-    edges = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1], True]) if len(doc) else [0]
-    rows: tuple[list, list, list] = ([], [], [])
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        rows[0].append(int(doc[a]))
-        rows[1].append(spans[a:b][whole[used[a:b]]].tobytes())
-        rows[2].append(spans[a:b][is_open[used[a:b]]].tobytes())
-    return pa.Table.from_batches([made(_RANGES, *rows)])
+    at = order[used]
+    spans = first[at].astype(np.uint64) << np.uint64(32) | (last[at] - first[at]).astype(np.uint64) << np.uint64(2)
+    kind = whole[used].astype(np.uint64) << np.uint64(1) | is_open[used].astype(np.uint64)
+    return keyblocks.answers(source[at], doc[at], spans | kind)
 
 
-def _starts(blobs: list[bytes] | None) -> np.ndarray:
-    """All window starts in packed (first, last) pairs."""
-    spans = np.frombuffer(b"".join(blobs or ()), np.uint32).reshape(-1, 2).astype(np.int64)
-    sizes = spans[:, 1] - spans[:, 0] + 1
-    return np.repeat(spans[:, 0] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+def _starts(blobs: list[bytes] | None, kind: int) -> np.ndarray:
+    """All window starts in those phrases that are ``WHOLE`` or ``OPEN``."""
+    spans = np.frombuffer(b"".join(blobs or ()), np.uint64)
+    spans = spans[(spans & np.uint64(kind)) > 0]
+    firsts = (spans >> np.uint64(32)).astype(np.int64)
+    sizes = ((spans & np.uint64(0xFFFFFFFF)) >> np.uint64(2)).astype(np.int64) + 1
+    return np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def _hashes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
@@ -100,13 +97,9 @@ def _hashes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _again(table: pa.Table) -> pa.Table:
-    """Of one range of window hashes: those that occur again, by document."""
-    keys, owners, _ = keyblocks.occurrences(table)
-    order = np.argsort(owners, kind="stable")
-    keys, owners = keys[order], owners[order]
-    edges = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1], True]) if len(keys) else [0]
-    spans = list(zip(edges[:-1], edges[1:], strict=True))
-    return pa.Table.from_batches([made(_WINDOWS, [int(owners[a]) for a, _ in spans], [keys[a:b].tobytes() for a, b in spans])])
+    """Of one range of window hashes: those that occur again."""
+    keys, owners, source, _ = keyblocks.occurrences(table)
+    return keyblocks.answers(source, owners, keys)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -124,16 +117,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     parts = keyblocks.parts_for(known, "text", 40_000_000)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def dealt(found: list) -> pa.RecordBatch:
+        def dealt(found: list, turn: int) -> pa.RecordBatch:
             columns = [np.concatenate(c) for c in zip(*found, strict=True)]
             order = np.argsort(columns[0])
             columns = [c[order].astype(kind) for c, (_, kind) in zip(columns, _FIELDS, strict=True)]
             part = keyblocks.part_of(columns[0], parts)
             edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
             spans = list(zip(edges[:-1], edges[1:], strict=True))
-            return made(_PARSED, part[edges[:-1]], *([planes.squeeze(c[a:b]) for a, b in spans] for c in columns))
+            return made(_PARSED, part[edges[:-1]], [keyblocks.sender(turn)] * len(spans), *([planes.squeeze(c[a:b]) for a, b in spans] for c in columns))
 
-        found, n = [], 0
+        found, n, turn = [], 0, 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), column_bytes(batch, "text"), strict=True):
                 triggers, phrases, first, last = parse(text, length)
@@ -141,30 +134,29 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                     found.append((triggers, phrases, np.full(len(first), doc), first, last))
                     n += len(first)
                 if n >= GATHER:
-                    yield dealt(found)
-                    found, n = [], 0
+                    yield dealt(found, turn)
+                    found, n, turn = [], 0, turn + 1
         if found:
-            yield dealt(found)
+            yield dealt(found, turn)
 
-    ranges = known.mapInArrow(parsed, "part int, triggers binary, phrases binary, docs binary, firsts binary, lasts binary").groupBy("part").applyInArrow(_compare, "doc_id long, whole binary, open binary")
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list("whole").alias("whole"), F.collect_list("open").alias("open"))
-    ranges = ranges.checkpoint()
+    dealt_out = "part int, sender long, triggers binary, phrases binary, docs binary, firsts binary, lasts binary"
+    phrases = known.mapInArrow(parsed, dealt_out).groupBy("part").applyInArrow(_compare, keyblocks.ANSWERS)
+    phrases = keyblocks.by_document(phrases, "phrases").checkpoint()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return keyblocks.gathered(
             (
-                (_hashes(text, _starts(spans), length), doc)
+                (_hashes(text, _starts(spans, OPEN), length), doc)
                 for batch in batches
                 for doc, text, spans in zip(
-                    batch["doc_id"].to_pylist(), column_bytes(batch, "text"), batch["open"].to_pylist(), strict=True
+                    batch["doc_id"].to_pylist(), column_bytes(batch, "text"), batch["phrases"].to_pylist(), strict=True
                 )
             ),
             parts,
         )
 
-    to_compare = texts.join(ranges.where(F.exists("open", lambda b: F.length(b) > 0)).select("doc_id", "open"), "doc_id")
-    again = to_compare.mapInArrow(windows, keyblocks.SCHEMA).groupBy("part").applyInArrow(_again, "doc_id long, windows binary")
-    again = again.groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
+    again = texts.join(phrases, "doc_id").mapInArrow(windows, keyblocks.SCHEMA)
+    again = keyblocks.by_document(again.groupBy("part").applyInArrow(_again, keyblocks.ANSWERS), "windows")
 
     schema, arrow = schemas(
         "doc_id long, kept binary, n_bytes long, n_removed long, removed array<struct<first:long,after:long>>"
@@ -173,15 +165,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: tuple[list, ...] = ([], [], [], [])
-            for text, whole, some, found in zip(
-                column_bytes(batch, "text"), *(batch[c].to_pylist() for c in ("whole", "open", "windows")), strict=True
+            for text, spans, found in zip(
+                column_bytes(batch, "text"), *(batch[c].to_pylist() for c in ("phrases", "windows")), strict=True
             ):
                 text = text or b""
                 runs: list = []
-                if whole:
-                    starts = _starts(whole)
+                if spans:
+                    starts = _starts(spans, WHOLE)
                     if found:
-                        tried = _starts(some)
+                        tried = _starts(spans, OPEN)
                         same = np.isin(_hashes(text, tried, length), np.frombuffer(b"".join(found), np.uint64))
                         starts = np.concatenate([starts, tried[same]])
                     depth = np.zeros(len(text) + 1, np.int32)
@@ -196,4 +188,4 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                 rows[3].append([{"first": a, "after": b} for a, b in runs])
             yield made(arrow, batch["doc_id"], *rows)
 
-    return texts.join(ranges, "doc_id", "left").join(again, "doc_id", "left").mapInArrow(cut, schema)
+    return texts.join(phrases, "doc_id", "left").join(again, "doc_id", "left").mapInArrow(cut, schema)

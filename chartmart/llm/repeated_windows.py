@@ -13,30 +13,20 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartmart.llm import keyblocks
 from chartmart.llm.batches import column_bytes, made, schemas
 from chartmart.llm.rolling import word_spans, word_windows
 
-_FOUND = pa.schema([("doc_id", pa.int64()), ("windows", pa.binary())])
-
 
 def _later_occurrences(table: pa.Table) -> pa.Table:
-    """Of one key range: for each document, its windows that a document with a
-    smaller id has too."""
-    keys, owners, begins = keyblocks.occurrences(table)
-    docs, windows = [], []
+    """Of one key range: the windows that a document with a smaller id has too."""
+    keys, owners, source, begins = keyblocks.occurrences(table)
     if len(keys):
         first = np.repeat(np.minimum.reduceat(owners, begins), np.diff(np.r_[begins, len(keys)]))
-        keys, owners = keys[owners > first], owners[owners > first]
-        order = np.argsort(owners, kind="stable")
-        keys, owners = keys[order], owners[order]
-        edges = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1], True]) if len(keys) else [0]
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            docs.append(int(owners[a]))
-            windows.append(keys[a:b].tobytes())
-    return pa.Table.from_batches([made(_FOUND, docs, windows)])
+        later = owners > first
+        keys, owners, source = keys[later], owners[later], source[later]
+    return keyblocks.answers(source, owners, keys)
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -54,10 +44,8 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             parts,
         )
 
-    found = texts.mapInArrow(windows, keyblocks.SCHEMA).groupBy("part").applyInArrow(
-        _later_occurrences, "doc_id long, windows binary"
-    )
-    return found.groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
+    found = texts.mapInArrow(windows, keyblocks.SCHEMA).groupBy("part").applyInArrow(_later_occurrences, keyblocks.ANSWERS)
+    return keyblocks.by_document(found, "windows")
 
 
 def _cut(text: bytes, width: int, repeated: list[bytes], joined: bool) -> tuple[bytes, int, int, list]:

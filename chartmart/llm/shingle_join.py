@@ -102,7 +102,7 @@ class PrefixFilter:
 def _candidates(table: pa.Table) -> pa.Table:
     """Of one range of shingles: pairs of sets that share some, with how many; for
     crowds, pairs with one member, and the crowd itself."""
-    _, owners, begins = keyblocks.occurrences(table)
+    _, owners, _, begins = keyblocks.occurrences(table)
     left, right, enough, crowds = [], [], [], []
     group = np.repeat(np.arange(len(begins)), np.diff(np.r_[begins, len(owners)]))
     order = np.lexsort((owners, group))
