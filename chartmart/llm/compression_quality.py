@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmart.llm.batches import column_bytes, made, schemas
+from chartmart.llm.batches import column_bytes, made, schemas, small
 from chartmart.llm.logistic import fit_logistic, probability
 
 #: Bytes added to a text's length, so that a very short text says little.
@@ -101,7 +101,7 @@ def score_quality(docs: DataFrame, model: CompressionModel, carry: tuple[str, ..
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _features(model.good, model.bad, model.level)
-        for batch in batches:
+        for batch in small(batches):
             scores = probability(features(column_bytes(batch, "text")), np.array(model.weights))
             yield made(arrow, batch["doc_id"], scores, *(batch[c] for c in carry))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmart.llm.batches import column_bytes, made, schemas
+from chartmart.llm.batches import column_bytes, made, schemas, small
 from chartmart.llm.rolling import byte_sums, prefix_sums, run_hashes, window_hashes, word_spans
 
 K1, B = 1.2, 0.75
@@ -180,7 +180,7 @@ def find_leaks(
 
     def search(index: BenchmarkIndex) -> DataFrame:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small(batches):
                 rows = [
                     (doc, *leak)
                     for doc, text in zip(batch["doc_id"].to_pylist(), column_bytes(batch, "text"), strict=True)

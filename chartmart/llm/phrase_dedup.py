@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartmart.llm import keyblocks, planes
-from chartmart.llm.batches import column_bytes, made, schemas
+from chartmart.llm.batches import column_bytes, made, schemas, small
 from chartmart.llm.rolling import byte_sums, run_hashes, window_hashes
 from chartmart.sources.store import ensure_checkpoint_dir
 
-TRIGGER_BYTES = 32
+TRIGGER_BYTES = 96
 _FIELDS = (("triggers", np.uint64), ("phrases", np.uint64), ("docs", np.int64), ("firsts", np.uint32), ("lasts", np.uint32))
 _PARSED = pa.schema([("part", pa.int32()), ("sender", pa.int64()), *((name, pa.binary()) for name, _ in _FIELDS)])
 #: Phrases whose windows all occur again, and phrases to compare window by window.
@@ -114,7 +114,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     known = texts.where("doc_id is not null and text is not null")
-    parts = keyblocks.parts_for(known, "text", 40_000_000)
+    parts = keyblocks.parts_for(known, "text", 10_000_000)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def dealt(found: list, turn: int) -> pa.RecordBatch:
@@ -127,7 +127,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
             return made(_PARSED, part[edges[:-1]], [keyblocks.sender(turn)] * len(spans), *([planes.squeeze(c[a:b]) for a, b in spans] for c in columns))
 
         found, n, turn = [], 0, 0
-        for batch in batches:
+        for batch in small(batches):
             for doc, text in zip(batch["doc_id"].to_pylist(), column_bytes(batch, "text"), strict=True):
                 triggers, phrases, first, last = parse(text, length)
                 if len(triggers):
@@ -147,15 +147,17 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         return keyblocks.gathered(
             (
                 (_hashes(text, _starts(spans, OPEN), length), doc)
-                for batch in batches
+                for batch in small(batches)
                 for doc, text, spans in zip(
                     batch["doc_id"].to_pylist(), column_bytes(batch, "text"), batch["phrases"].to_pylist(), strict=True
                 )
+                if spans
             ),
             parts,
         )
 
-    again = texts.join(phrases, "doc_id").mapInArrow(windows, keyblocks.SCHEMA)
+    # Joined like the final result below, so that texts are shuffled once for both.
+    again = texts.join(phrases, "doc_id", "left").mapInArrow(windows, keyblocks.SCHEMA)
     again = keyblocks.by_document(again.groupBy("part").applyInArrow(_again, keyblocks.ANSWERS), "windows")
 
     schema, arrow = schemas(
@@ -163,7 +165,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows: tuple[list, ...] = ([], [], [], [])
             for text, spans, found in zip(
                 column_bytes(batch, "text"), *(batch[c].to_pylist() for c in ("phrases", "windows")), strict=True

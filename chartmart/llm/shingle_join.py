@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmart.llm import keyblocks, planes
-from chartmart.llm.batches import column_bytes, made, schemas
+from chartmart.llm.batches import column_bytes, made, schemas, small
 from chartmart.llm.rolling import byte_sums, mix, prefix_sums, run_hashes, window_hashes, word_spans
 from chartmart.operators.components import connected_components
 from chartmart.sources.store import ensure_checkpoint_dir
@@ -57,7 +57,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
+        for batch in small(batches):
             sets = [shingle_set(text, width) for text in column_bytes(batch, "text")]
             if sets:
                 counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
@@ -149,7 +149,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)
-        for batch in batches:
+        for batch in small(batches):
             keep = []
             for a, b in zip(column_bytes(batch, "text_a"), column_bytes(batch, "text_b"), strict=True):
                 if b != last:
@@ -182,13 +182,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     _, arrow = schemas(_SETS)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = [shingle_set(text, width) for text in column_bytes(batch, "text")]
             yield made(arrow, batch["doc_id"], list(map(len, sets)), [chosen.prefix(s)[0] if len(s) else None for s in sets])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple[np.ndarray, int]]:
-            for batch in batches:
+            for batch in small(batches):
                 for text in column_bytes(batch, "text"):
                     shingles = shingle_set(text, width)
                     if len(shingles):

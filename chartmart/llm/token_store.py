@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmart.llm import planes
-from chartmart.llm.batches import column_bytes, made, schemas
+from chartmart.llm.batches import column_bytes, made, schemas, small
 from chartmart.llm.rolling import SPACE, byte_sums, run_hashes
 
 BLOCK_IDS = 16_384
@@ -123,7 +123,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
 
     def slices(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple[list, list]]:
         ids, texts, n = [], [], 0
-        for batch in batches:
+        for batch in small(batches):
             for doc, text in zip(batch["doc_id"].to_pylist(), column_bytes(batch, "text"), strict=True):
                 ids.append(_NO_ID if doc is None else doc)
                 texts.append(text or b"")
@@ -172,7 +172,7 @@ def read_tokens(spark: SparkSession, folder: str, bits: bool = False) -> DataFra
     _, arrow = schemas(_TOKENS)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             for row in batch.to_pylist():
                 sizes = [min(BLOCK_IDS, row["n_ids"] - i) for i in range(0, row["n_ids"], BLOCK_IDS)]
                 ids = np.concatenate(

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chartmart.llm.batches import column_bytes, made, schemas
+from chartmart.llm.batches import column_bytes, made, schemas, small
 
 #: How a text is split before byte pairs merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -134,7 +134,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(ranks).encode
-        for batch in batches:
+        for batch in small(batches):
             ids = [np.array(encode(text or b""), "<u4") for text in column_bytes(batch, "text")]
             yield made(arrow, batch["doc_id"], list(map(len, ids)), [i.tobytes() for i in ids])
 
@@ -149,7 +149,7 @@ def decode_tokens(tokens: DataFrame, ranks: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _encoder(ranks).decode
-        for batch in batches:
+        for batch in small(batches):
             texts = [None if ids is None else decode(np.frombuffer(ids, "<u4")) for ids in batch["ids"].to_pylist()]
             yield made(arrow, batch["doc_id"], batch["n_tokens"], batch["ids"], texts)
 
