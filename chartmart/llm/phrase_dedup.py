@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from chartmart.llm import keyblocks, planes
 from chartmart.llm.batches import column_bytes, made, schemas, small
-from chartmart.llm.rolling import byte_sums, run_hashes, window_hashes
+from chartmart.llm.rolling import byte_sums, mix, run_hashes, window_hashes
 from chartmart.sources.store import ensure_checkpoint_dir
 
 TRIGGER_BYTES = 96
@@ -57,7 +57,8 @@ def parse(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     at = (low - (_lowest(places, length - width + 1) & low)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     last = np.r_[first[1:], len(at)] - 1
-    return hashes[at[first]], run_hashes(sums, first, last + length), first, last
+    # The lowest hashes are all small; mixed, they spread evenly over the key ranges.
+    return mix(hashes[at[first]]), run_hashes(sums, first, last + length), first, last
 
 
 def _compare(table: pa.Table) -> pa.Table:
