@@ -8,8 +8,8 @@ lets fewer strangers through, but costs more to compare; each text takes the m t
 promises the least work by the estimated frequency of its shingles.
 
 Texts with equal sets count as one from the start.  Where a shingle is common to many
-texts, these are first compared with one of them only; what has linked up by then
-needs no further comparison, and all pairs are tried only between different groups."""
+texts, these are first compared with one of them only.  If that leaves them in several
+groups, the texts are compared in blocks, as matrices of sets and shingles."""
 
 from __future__ import annotations
 
@@ -32,11 +32,16 @@ COUNTERS, SLICES = 1 << 20, 16
 MOST_SHARED = 4
 #: A shingle of more texts than this is first compared with one of them.
 CROWD = 16
+#: Sets in a block of a crowd, and shingles that a matrix of them has at once.
+BLOCK_SETS, COLUMNS = 200, 8192
 _SETS = "doc_id long, n_shingles long, kind long"
-_PAIRS = "a long, b long, shared long, enough boolean, crowd array<long>"
-_PAIRS_ARROW = pa.schema(
-    [("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("enough", pa.bool_()), ("crowd", pa.list_(pa.int64()))]
+_FOUND = "slot int, pairs binary, crowd array<long>"
+_FOUND_ARROW = pa.schema([("slot", pa.int32()), ("pairs", pa.binary()), ("crowd", pa.list_(pa.int64()))])
+_BLOCK = "block long, nodes array<long>, sizes array<long>, shingles binary"
+_BLOCK_ARROW = pa.schema(
+    [("block", pa.int64()), ("nodes", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("shingles", pa.binary())]
 )
+_TRIED_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
@@ -99,7 +104,17 @@ class PrefixFilter:
         return name - (1 << 64) if name >> 63 else name, shingles[order[: n - least + shared]]
 
 
-def _candidates(table: pa.Table) -> pa.Table:
+def _summed(left: np.ndarray, right: np.ndarray, shared: np.ndarray, enough: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair once, with all that its sets share."""
+    if not len(left):
+        return left, right, shared, enough
+    order = np.lexsort((right, left))
+    left, right = left[order], right[order]
+    first = np.flatnonzero(np.r_[True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])])
+    return left[first], right[first], np.add.reduceat(shared[order], first), np.logical_or.reduceat(enough[order], first)
+
+
+def _candidates(table: pa.Table, slots: int) -> pa.Table:
     """Of one range of shingles: pairs of sets that share some, with how many; for
     crowds, pairs with one member, and the crowd itself."""
     _, owners, _, begins = keyblocks.occurrences(table)
@@ -123,21 +138,32 @@ def _candidates(table: pa.Table) -> pa.Table:
         enough.append(np.ones(b - a - 1, bool))
         crowds.append(tuple(owners[a:b].tolist()))
     left, right, enough = np.concatenate(left), np.concatenate(right), np.concatenate(enough)
-    order = np.lexsort((right, left))
-    left, right, enough = left[order], right[order], enough[order]
-    first = np.flatnonzero(np.r_[True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])]) if len(left) else np.zeros(0, int)
-    shared = np.diff(np.r_[first, len(left)])
-    known = np.logical_or.reduceat(enough, first) if len(first) else enough
+    left, right, shared, enough = _summed(left, right, np.ones(len(left), np.int64), enough)
+    slot = keyblocks.part_of(mix(left.view(np.uint64) ^ mix(right.view(np.uint64))), slots)
+    order = np.argsort(slot, kind="stable")
+    columns = [c[order] for c in (left, right, 2 * shared + enough)]
+    slot = slot[order]
+    edges = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1], True]) if len(slot) else [0]
+    pairs = [planes.squeeze(np.concatenate([c[a:b] for c in columns])) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     crowds = list(dict.fromkeys(crowds))
     none = [None] * len(crowds)
     return pa.Table.from_batches(
         [
-            made(_PAIRS_ARROW, left[first], right[first], shared, known, [None] * len(first)),
-            made(_PAIRS_ARROW, none, none, none, none, crowds),
+            made(_FOUND_ARROW, slot[edges[:-1]] if len(slot) else [], pairs, [None] * len(pairs)),
+            made(_FOUND_ARROW, none, none, crowds),
         ]
     )
 
 
+def _to_try(table: pa.Table) -> pa.Table:
+    """Pairs that share as many shingles as their prefixes ask for."""
+    found = [planes.expand(p, np.int64).reshape(3, -1) for p in table["pairs"].to_pylist()]
+    left, right, shared = np.concatenate(found, axis=1)
+    left, right, shared, enough = _summed(left, right, shared >> 1, (shared & 1) > 0)
+    keep = enough | (shared > np.minimum(left & 3, right & 3))
+    return pa.Table.from_batches([made(_TRIED_ARROW, left[keep], right[keep])])
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are truly similar, by their texts."""
     one = sets.groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
@@ -145,8 +171,6 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
     pairs = pairs.join(one.select(F.col("kind").alias("b"), F.col("doc_id").alias("doc_b")), "b")
     pairs = pairs.join(docs.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a")), "doc_a")
     pairs = pairs.join(docs.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b")), "doc_b")
-    arrow = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)
         for batch in small(batches):
@@ -159,11 +183,73 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
             keep = pa.array(keep, pa.bool_())
-            yield made(arrow, batch["a"].filter(keep), batch["b"].filter(keep))
+            yield made(_TRIED_ARROW, batch["a"].filter(keep), batch["b"].filter(keep))
 
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
+def _packed(table: pa.Table, width: int) -> pa.Table:
+    """The shingle sets of one block of texts in a row."""
+    sets = [shingle_set(text, width) for text in column_bytes(table, "text")]
+    row = [table["block"][0].as_py()], [table["node"].to_pylist()], [list(map(len, sets))], [np.concatenate(sets).tobytes()]
+    return pa.Table.from_batches([made(_BLOCK_ARROW, *row)])
+
+
+def _block_links(block: dict, other: dict, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join up all similar sets of two blocks, at most one for each set."""
+    nodes = np.r_[block["nodes"], other["nodes"]].astype(np.int64)
+    sizes = np.r_[block["sizes"], other["sizes"]].astype(np.int64)
+    shingles = np.frombuffer(block["shingles"] + other["shingles"], np.uint64)
+    order = np.argsort(shingles, kind="stable")
+    row, sorted_ = np.repeat(np.arange(len(nodes)), sizes)[order], shingles[order]
+    new = np.r_[True, sorted_[1:] != sorted_[:-1]]
+    column = np.cumsum(new) - 1
+    often = np.bincount(column)[column] > 1
+    row, column = row[often], np.cumsum(new[often]) - 1
+    shared = np.zeros((len(nodes), len(nodes)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        has = np.zeros((len(nodes), COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        shared += has @ has.T
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(nodes))
+    while True:
+        lower = np.where(linked, label, len(nodes)).min(1)
+        if (lower == label).all():
+            break
+        label = lower
+    apart = np.flatnonzero(nodes != nodes[label])
+    return nodes[apart], nodes[label[apart]]
+
+
+def _links_in_crowds(crowds: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between all similar members of each crowd (``crowd``, ``node``).
+
+    Members are dealt to blocks of about BLOCK_SETS sets; two blocks that have a crowd in
+    common are compared as matrices, so that no row is made for a pair of texts."""
+    home = crowds.groupBy("node").agg(F.min("crowd").alias("home")).checkpoint()
+    blocks = home.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    home = home.join(blocks, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"))
+    ids = sets.groupBy(F.col("kind").alias("node")).agg(F.min("doc_id").alias("doc_id")).join(home, "node")
+    packed = texts.join(ids, "doc_id").select("block", "node", "text").groupBy("block")
+    packed = packed.applyInArrow(lambda table: _packed(table, width), _BLOCK).checkpoint()
+    meeting = crowds.join(home, "node").select("crowd", "block").distinct()
+    pairs = meeting.join(meeting.select("crowd", F.col("block").alias("other")), "crowd").where("block <= other")
+    sides = [packed.select(F.col("block").alias(key), F.struct("nodes", "sizes", "shingles").alias(f"{key}_sets")) for key in ("block", "other")]
+    pairs = pairs.select("block", "other").distinct().join(sides[0], "block").join(sides[1], "other")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches, 1):
+            row = batch.to_pylist()[0]
+            none = {"nodes": [], "sizes": [], "shingles": b""}
+            other = none if row["block"] == row["other"] else row["other_sets"]
+            yield made(_TRIED_ARROW, *_block_links(row["block_sets"], other, percent))
+
+    return pairs.mapInArrow(compared, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Groups of texts linked by similar shingle sets.
 
@@ -197,24 +283,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         return keyblocks.gathered(each(), parts)
 
     sets = docs.mapInArrow(named, _SETS).checkpoint()
-    found = texts.mapInArrow(prefixes, keyblocks.SCHEMA).groupBy("part").applyInArrow(_candidates, _PAIRS).checkpoint()
-    pairs = found.where("crowd is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("enough").alias("enough"))
-    needed = 1 + F.least(F.col("a").bitwiseAND(F.lit(3)), F.col("b").bitwiseAND(F.lit(3)))
-    tried = pairs.where(F.col("enough") | (F.col("shared") >= needed)).select("a", "b").checkpoint()
+    found = texts.mapInArrow(prefixes, keyblocks.SCHEMA).groupBy("part")
+    found = found.applyInArrow(lambda table: _candidates(table, parts), _FOUND).checkpoint()
+    tried = found.where("crowd is null").groupBy("slot").applyInArrow(_to_try, "a long, b long").checkpoint()
     links = _linked(tried, texts, sets, width, percent).checkpoint()
     groups = connected_components(links)
-
-    # What crowds have left: members of different groups that were not compared yet.
     crowds = found.where("crowd is not null").select("crowd").distinct()
-    members = crowds.select(F.xxhash64("crowd").alias("crowd"), F.explode("crowd").alias("node"))
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    crowds = crowds.select(F.xxhash64("crowd").alias("crowd"), F.explode("crowd").alias("node")).checkpoint()
+    placed = crowds.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(mixed.select("crowd"), "crowd")
-    other = open_members.select("crowd", F.col("node").alias("b"), F.col("component").alias("other"))
-    across = open_members.withColumnRenamed("node", "a").join(other, "crowd").where("a < b and component != other")
-    rest = across.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        groups = connected_components(links.unionByName(_linked(rest, texts, sets, width, percent)))
+    mixed = crowds.join(mixed.select("crowd"), "crowd", "left_semi").checkpoint()
+    if not mixed.isEmpty():
+        groups = connected_components(links.unionByName(_links_in_crowds(mixed, texts, sets, width, percent)))
 
     placed = sets.join(groups.withColumnRenamed("node", "kind"), "kind", "left")
     placed = placed.withColumn("component", F.coalesce("component", "kind"))
