@@ -25,7 +25,7 @@ ANSWERS = "sender long, docs binary, found binary"
 _ANSWERS = pa.schema([("sender", pa.int64()), ("docs", pa.binary()), ("found", pa.binary())])
 _BY_DOCUMENT = pa.schema([("doc_id", pa.int64()), ("found", pa.binary())])
 #: Keys that a task gathers before it sorts and sends them.
-GATHER = 1_000_000
+GATHER = 500_000
 
 
 def parts_for(texts: DataFrame, column: str, bytes_each: int = 4_000_000) -> int:
