@@ -4,14 +4,6 @@ Catalogue rows list every URI of a song, but a URI can be listed under two
 songs and a song's list can miss an alias.  Following the lists transitively
 groups URIs into connected components; a component with more than one main
 URI exposes URIs listed under several songs.
-
-The components are found by iterated minimum-label propagation over the edge
-list: every URI starts labelled with itself and repeatedly takes the smallest
-label among its neighbours until no label changes.  Each round is one join
-and one aggregation over the edges; the loop on the driver only checks
-convergence.  Rounds grow with a component's diameter, which for alias lists
-(stars around a main URI, occasionally linked) stays small.  Labels are cut
-from their lineage every round with a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -19,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmart.operators.components import connected_components
+
 
 def alias_graph(songs: DataFrame, chart: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes and undirected edges of the alias graph.
@@ -44,37 +38,14 @@ def alias_graph(songs: DataFrame, chart: DataFrame) -> tuple[DataFrame, DataFram
     return nodes, both_ways
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(uri, component)`` with the smallest URI of each connected component
-    (by code points) as its label."""
-    labels = nodes.select("uri", F.col("uri").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("uri", "src"), "src", "inner").select(
-            F.col("dst").alias("uri"), "component"
-        )
-        updated = (
-            labels.unionByName(offers)
-            .groupBy("uri")
-            .agg(F.min("component").alias("component"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), "uri", "inner")
-            .filter(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"alias components did not converge in {max_rounds} rounds")
-
-
 def song_alias_components(songs: DataFrame, chart: DataFrame) -> DataFrame:
     """One row per URI: its component, the component's size and how many
     catalogue main URIs it holds."""
     nodes, edges = alias_graph(songs, chart)
-    labels = connected_components(nodes, edges)
+    linked = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = nodes.join(linked.withColumnRenamed("node", "uri"), "uri", "left").select(
+        "uri", F.coalesce("component", "uri").alias("component")
+    )
     mains = songs.select(F.col("track_uri").alias("uri")).distinct().withColumn("_main", F.lit(1))
     sized = labels.join(mains, "uri", "left").groupBy("component").agg(
         F.count(F.lit(1)).alias("component_size"),

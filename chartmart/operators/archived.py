@@ -35,9 +35,12 @@ CHART_SIZE = 200
 
 
 def canonical_song_rows(staged_chart: DataFrame, uri_map: DataFrame) -> DataFrame:
-    """Staged song-chart rows under the canonical URI, all positions kept."""
+    """Staged song-chart rows under the canonical URI, all positions kept.
+
+    A URI listed more than once belongs to the smallest song id, so no row multiplies."""
+    one_song = uri_map.groupBy("track_uri").agg(F.min("song_id").alias("_canonical"))
     return (
-        staged_chart.join(uri_map.withColumnRenamed("song_id", "_canonical"), "track_uri", "left")
+        staged_chart.join(one_song, "track_uri", "left")
         .withColumn("track_uri", F.coalesce("_canonical", "track_uri"))
         .drop("_canonical")
         .withColumn("label_name_norm", F.coalesce(lower_text("label"), F.lit(UNKNOWN)))

@@ -3,8 +3,7 @@
 Casts of counters and chart dates are strict, so unparsable text stops the
 job instead of silently turning into NULL; only ``release_date`` is lenient,
 since the catalogue publishes it at year or month precision.  The analysis
-window is applied twice: once on the raw text, which Parquet can push down to
-row-group statistics, and once on the parsed date, which is the rule itself.
+window is tested on the parsed date, so that no odd date text is skipped.
 """
 
 from __future__ import annotations
@@ -20,10 +19,7 @@ DEFAULT_START_DATE = "2025-01-01"
 def _window(raw: DataFrame, start_date: str | None) -> DataFrame:
     if start_date is None:
         return raw
-    # ISO date text orders like the date, so the text test is pushed to the scan.
-    return raw.filter(F.col("date") >= F.lit(start_date)).filter(
-        F.col("date").cast("date") >= F.lit(start_date).cast("date")
-    )
+    return raw.filter(F.col("date").cast("date") >= F.lit(start_date).cast("date"))
 
 
 def clean_label(c: str = "label"):

@@ -88,7 +88,7 @@ def current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The latest published version of every table in the store."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}")
     latest = manifest.groupBy("table_name").agg(
-        F.max(F.struct("build_id", "published_at", "path", "row_count")).alias("v")
+        F.max(F.struct("published_at", "build_id", "path", "row_count")).alias("v")
     )
     return latest.select("table_name", "v.build_id", "v.path", "v.row_count")
 

@@ -6,9 +6,10 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from chartmart.operators import aliases, cleaning, facts, staging
+from chartmart.operators import aliases, archived, cleaning, facts, staging
 from chartmart.sources import loads, store
 from chartmart.sources.raw import RAW_COLUMNS, read_table
 from chartmart.streaming import charts
@@ -175,3 +176,28 @@ def test_refresh_warehouse_publishes_and_reports(spark, data_root):
     root2 = scratch()
     gate_only = pipeline.refresh_warehouse(spark, broken, raw_tables.countries, root2).collect()
     assert len(gate_only) == 10 and pipeline.run_failed(spark.createDataFrame(gate_only))
+
+
+def test_a_long_alias_chain_is_one_component(spark):
+    songs = spark.createDataFrame([(f"t:{i:03}", f"t:{i:03}|t:{i + 1:03}") for i in range(300)], "track_uri string, all_uris string")
+    chart = spark.createDataFrame([("t:999",)], "uri string")
+    found = aliases.song_alias_components(songs, chart).groupBy("component").count().collect()
+    assert {(r["component"], r["count"]) for r in found} == {("t:000", 301), ("t:999", 1)}
+
+
+def test_an_unparsable_chart_date_fails_the_job(spark):
+    raw = spark.createDataFrame([("12/31/2025",)], "date string")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        staging._window(raw, "2025-01-01").collect()
+
+
+def test_a_uri_listed_under_two_songs_gives_one_row(spark):
+    chart = spark.createDataFrame([("t:1", "x")], "track_uri string, label string")
+    listed = spark.createDataFrame([("t:1", "t:9"), ("t:1", "t:5"), ("t:1", "t:5")], "track_uri string, song_id string")
+    assert [r["track_uri"] for r in archived.canonical_song_rows(chart, listed).collect()] == ["t:5"]
+
+
+def test_readers_get_the_latest_publication(spark, tmp_path):
+    for build, value in (("nightly-b", 1), ("nightly-a", 2)):
+        store.publish(spark, str(tmp_path), {"t": spark.range(value, value + 1)}, build)
+    assert store.read_published(spark, str(tmp_path), "t").first()[0] == 2
