@@ -10,6 +10,7 @@ from chartmart.functions.exprs import (
     most_common,
     null_if_empty,
     round_half_away,
+    round_ratio,
     trim_text,
     yyyymmdd,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "most_common",
     "null_if_empty",
     "round_half_away",
+    "round_ratio",
     "trim_text",
     "yyyymmdd",
 ]

@@ -61,14 +61,21 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     """Round a double half away from zero at ``digits`` decimals.
 
     The value is shifted by ``10**digits``, rounded to a whole number and
-    shifted back, so that 201/200 at two places gives 1.01 consistently and
-    a negative zero never appears.
+    shifted back, so that a negative zero never appears.  A ratio such as 201/200
+    is no longer exact as a double; ``round_ratio`` rounds it from its two parts.
     """
     scale = float(10**digits)
     shifted = F.round(_col(c).cast("double") * F.lit(scale), 0)
     return shifted / F.lit(scale) + F.lit(0.0)
 
 
+def round_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+    """Round a ratio of whole numbers half away from zero, so that 201/200 at two
+    places gives 1.01; NULL if the denominator is 0."""
+    scale = float(10**digits)
+    return F.round(F.try_divide(numerator * F.lit(scale), denominator), 0) / F.lit(scale) + F.lit(0.0)
+
+
 def sort_key(*cols: Column | str) -> Column:
     """A struct that orders like ``cols`` ascending with NULLs last in every
     field (Spark's own struct order puts a NULL field first)."""

@@ -133,6 +133,14 @@ def unmapped_chart_uris(staged_chart: DataFrame, uri_map: DataFrame, limit: int
     )
 
 
+def side_by_side(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Two tables with one row per key as one; a missing side is NULL.  Unlike in a
+    full join, rows with a NULL key meet too."""
+    values = [c for c in left.columns + right.columns if c not in keys]
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
+
+
 def reconcile_song_streams(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     """Market-weeks whose stream totals differ between the daily song layer
     and the weekly mart; a missing side shows as NULL and counts as 0."""
@@ -140,9 +148,9 @@ def reconcile_song_streams(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     f = weekly.groupBy("week_start", "country_code").agg(
         F.sum("weekly_streams").cast("long").alias("fact_streams")
     )
-    return d.join(f, ["week_start", "country_code"], "full").filter(
+    return side_by_side(d, f, ["week_start", "country_code"]).filter(
         F.coalesce("daily_streams", F.lit(0)) != F.coalesce("fact_streams", F.lit(0))
-    ).select("week_start", "country_code", "daily_streams", "fact_streams")
+    )
 
 
 def reconcile_artist_presence(daily_artists: DataFrame, presence: DataFrame) -> DataFrame:
@@ -162,7 +170,7 @@ def reconcile_artist_presence(daily_artists: DataFrame, presence: DataFrame) ->
         F.sum("presence_points").cast("long").alias("fact_points"),
     )
     zero = F.lit(0)
-    return d.join(f, ["week_start", "country_code"], "full").filter(
+    return side_by_side(d, f, ["week_start", "country_code"]).filter(
         (F.coalesce("daily_artists", zero) != F.coalesce("fact_artists", zero))
         | (F.coalesce("daily_points", zero) != F.coalesce("fact_points", zero))
     ).select("week_start", "country_code", "daily_artists", "fact_artists", "daily_points", "fact_points")
@@ -252,7 +260,7 @@ WITH d AS (SELECT week_start, country_code, CAST(sum(streams) AS BIGINT) AS dail
            FROM mart_songs_weekly GROUP BY ALL)
 SELECT coalesce(d.week_start, f.week_start) AS week_start,
        coalesce(d.country_code, f.country_code) AS country_code, daily_streams, fact_streams
-FROM d FULL JOIN f ON d.week_start = f.week_start AND d.country_code = f.country_code
+FROM d FULL JOIN f ON d.week_start = f.week_start AND d.country_code IS NOT DISTINCT FROM f.country_code
 WHERE coalesce(daily_streams, 0) <> coalesce(fact_streams, 0)
 """
 
@@ -278,7 +286,7 @@ WITH d AS (SELECT CAST(date_trunc('week', chart_date) AS DATE) AS week_start, co
 SELECT coalesce(d.week_start, f.week_start) AS week_start,
        coalesce(d.country_code, f.country_code) AS country_code,
        daily_artists, fact_artists, daily_points, fact_points
-FROM d FULL JOIN f ON d.week_start = f.week_start AND d.country_code = f.country_code
+FROM d FULL JOIN f ON d.week_start = f.week_start AND d.country_code IS NOT DISTINCT FROM f.country_code
 WHERE coalesce(daily_artists, 0) <> coalesce(fact_artists, 0)
    OR coalesce(daily_points, 0) <> coalesce(fact_points, 0)
 """

@@ -14,10 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmart.functions import iso_monday, round_half_away
+from chartmart.functions import iso_monday, round_half_away, round_ratio
 from chartmart.functions.exprs import sort_key, sort_key_value
 from chartmart.operators import archived, cleaning, staging
 from chartmart.operators.archived import UNKNOWN, week_monday_of_key
+from chartmart.operators.quality import side_by_side
 from chartmart.plans.questions import select_by_name
 from chartmart.sources.raw import RawTables
 
@@ -131,7 +132,7 @@ def artist_presence_trailing_year(
         F.sum("days_on_chart").cast("long").alias("days_on_chart"),
         F.sum("days_top20").cast("long").alias("days_top20"),
         F.min("best_rank").alias("best_rank"),
-        round_half_away(F.sum("rank_sum") / F.sum("days_on_chart"), 2).alias("avg_rank"),
+        round_ratio(F.sum("rank_sum"), F.sum("days_on_chart"), 2).alias("avg_rank"),
         F.sum("rank_points").cast("long").alias("rank_points"),
         round_half_away(F.sum("presence_score"), 4).alias("presence_score"),
     )
@@ -254,10 +255,10 @@ def release_cohort_longevity(
         per_song.groupBy("country_code")
         .agg(
             F.count(F.lit(1)).alias("songs"),
-            round_half_away(F.avg("weeks_on_chart_13"), 2).alias("avg_weeks_on_chart"),
+            round_ratio(F.sum("weeks_on_chart_13"), F.count("weeks_on_chart_13"), 2).alias("avg_weeks_on_chart"),
             F.median("weeks_on_chart_13").cast("double").alias("median_weeks_on_chart"),
-            round_half_away(F.avg("weeks_to_first_chart"), 2).alias("avg_weeks_release_to_first_chart"),
-            round_half_away(F.avg("weeks_to_peak"), 2).alias("avg_weeks_release_to_peak"),
+            round_ratio(F.sum("weeks_to_first_chart"), F.count("weeks_to_first_chart"), 2).alias("avg_weeks_release_to_first_chart"),
+            round_ratio(F.sum("weeks_to_peak"), F.count("weeks_to_peak"), 2).alias("avg_weeks_release_to_peak"),
             round_half_away(F.avg("best_rank"), 1).alias("avg_best_rank"),
         )
         .filter(F.col("songs") >= min_songs)
@@ -286,7 +287,7 @@ def archived_reconciliation_report(wh: ArchivedWarehouse) -> DataFrame:
         F.coalesce(F.sum("weekly_streams"), F.lit(0)).alias("f")
     )
     stream_gap = (
-        daily_streams.join(fact_streams, ["week_date_key", "country_code"], "full")
+        side_by_side(daily_streams, fact_streams, ["week_date_key", "country_code"])
         .filter(F.coalesce("d", F.lit(0)) != F.coalesce("f", F.lit(0)))
         .agg(F.count(F.lit(1)).alias("failures"))
         .select(F.lit("song_streams").alias("check_name"), "failures")
@@ -375,10 +376,10 @@ WITH f AS (
     AND track_uri IN (SELECT track_uri FROM cohort)
   GROUP BY country_code, track_uri
 )
-SELECT country_code, count(*) AS songs, round(avg(w13) * 100) / 100 AS avg_weeks_on_chart,
+SELECT country_code, count(*) AS songs, round(sum(w13) * 100 / count(w13)) / 100 AS avg_weeks_on_chart,
        CAST(median(w13) AS DOUBLE) AS median_weeks_on_chart,
-       round(avg(wf) * 100) / 100 AS avg_weeks_release_to_first_chart,
-       round(avg(wp) * 100) / 100 AS avg_weeks_release_to_peak,
+       round(sum(wf) * 100 / count(wf)) / 100 AS avg_weeks_release_to_first_chart,
+       round(sum(wp) * 100 / count(wp)) / 100 AS avg_weeks_release_to_peak,
        round(avg(br) * 10) / 10 AS avg_best_rank
 FROM s GROUP BY country_code HAVING count(*) >= 50
 ORDER BY avg_weeks_on_chart DESC, country_code
@@ -400,7 +401,7 @@ WITH nm AS (
   SELECT artist_uri, artist_name, country_code,
          CAST(sum(days_on_chart) AS BIGINT) AS days_on_chart, CAST(sum(days_top20) AS BIGINT) AS days_top20,
          min(best_rank) AS best_rank,
-         round(sum(rank_sum)::DOUBLE / sum(days_on_chart) * 100) / 100 AS avg_rank,
+         round(sum(rank_sum)::DOUBLE * 100 / sum(days_on_chart)) / 100 AS avg_rank,
          CAST(sum(rank_points) AS BIGINT) AS rank_points,
          round(sum(presence_score) * 10000) / 10000 AS presence_score
   FROM r GROUP BY artist_uri, artist_name, country_code
@@ -435,7 +436,7 @@ SELECT 'artist_rows', 'error',
                 - (SELECT count(*) FROM fact_artist_weekly)) AS BIGINT)
 UNION ALL
 SELECT 'song_streams', 'error', count(*)
-FROM d FULL JOIN f ON d.k = f.k AND d.country_code = f.country_code
+FROM d FULL JOIN f ON d.k = f.k AND d.country_code IS NOT DISTINCT FROM f.country_code
 WHERE coalesce(d.s, 0) <> coalesce(f.s, 0)
 UNION ALL
 SELECT 'calendar_monday', 'error', CAST(CASE WHEN isodow(DATE '2026-01-05') <> 1 THEN 1 ELSE 0 END AS BIGINT)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmart.functions import lower_text, most_common, round_half_away
+from chartmart.functions import lower_text, most_common, round_half_away, round_ratio
 from chartmart.operators import facts
 from chartmart.functions.exprs import sort_key, sort_key_value
 
@@ -488,7 +488,7 @@ def weekly_label_share(weekly: DataFrame) -> DataFrame:
         F.max("_market_streams").cast("long").alias("market_streams"),
     ).withColumn(
         "share_pct",
-        round_half_away(F.lit(100.0) * F.col("label_streams") / F.col("market_streams"), 2),
+        round_ratio(F.col("label_streams") * 100, F.col("market_streams"), 2),
     )
 
 
@@ -507,7 +507,7 @@ WITH w AS (
 )
 SELECT l.week_start, l.country_code, l.label_key, s.label_name, count(*) AS songs,
        CAST(sum(l.weekly_streams) AS BIGINT) AS label_streams, CAST(max(l.market_streams) AS BIGINT) AS market_streams,
-       round(100.0 * sum(l.weekly_streams) / max(l.market_streams) * 100) / 100 AS share_pct
+       round(sum(l.weekly_streams) * 100 * 100.0::DOUBLE / max(l.market_streams)) / 100 AS share_pct
 FROM l JOIN spelling s USING (week_start, country_code, label_key)
 GROUP BY l.week_start, l.country_code, l.label_key, s.label_name
 """
@@ -520,7 +520,8 @@ def artist_breakouts(presence: DataFrame, artists_dim: DataFrame, top: int = 10)
     The previous week counts only when it is exactly seven days earlier (else
     0 points).  The lag runs over each artist's weeks in a market (one row per
     week), and the ranking over one market-week's artists (at most the chart
-    size), so no group grows with the history.
+    size).  Only the best ``top`` rows of each week reach the search for the
+    market's latest week.
     """
     artist_weeks = Window.partitionBy("artist_uri", "country_code").orderBy("week_start")
     adjacent = F.lag("week_start").over(artist_weeks) == F.date_sub("week_start", 7)
@@ -532,19 +533,17 @@ def artist_breakouts(presence: DataFrame, artists_dim: DataFrame, top: int = 10)
         F.when(adjacent, F.lag("presence_points").over(artist_weeks)).alias("prev_week_points"),
         "is_complete_week",
     )
-    # The market's latest complete week as a window over its artist-weeks (a
-    # few hundred rows per week), so the presence rows are read only once.
-    market = Window.partitionBy("country_code")
-    latest = F.max(F.when(F.col("is_complete_week"), F.col("week_start"))).over(market)
-    ranking = Window.partitionBy("country_code").orderBy(
+    latest = F.max("week_start").over(Window.partitionBy("country_code"))
+    ranking = Window.partitionBy("country_code", "week_start").orderBy(
         F.col("points_gain").desc_nulls_last(), F.col("artist_uri").asc_nulls_last()
     )
     return (
-        gains.withColumn("_latest", latest)
-        .filter(F.col("week_start") == F.col("_latest"))
+        gains.filter("is_complete_week")
         .withColumn("points_gain", F.col("presence_points") - F.coalesce("prev_week_points", F.lit(0)))
         .withColumn("breakout_rank", F.row_number().over(ranking))
         .filter(F.col("breakout_rank") <= top)
+        .withColumn("_latest", latest)
+        .filter(F.col("week_start") == F.col("_latest"))
         .join(artists_dim.select("artist_uri", "artist_name"), "artist_uri", "left")
         .select(
             "country_code",

@@ -1,20 +1,16 @@
-"""Loading raw tables into the store, and incremental refresh of day partitions.
+"""Loading raw tables into the store, and incremental refresh of recent days.
 
 Loads validate before they write: the gate checks run on the incoming rows,
-and a failed gate leaves every stored table as it was.  Chart tables are
-stored partitioned by their chart day, so replacing the analysis window
-rewrites only the window's day partitions (dynamic partition overwrite) and
-never touches older days; catalogue snapshots are replaced whole.  Every
-written row is stamped with ``_loaded_at``.  A rerun with the same input
-rewrites the same partitions with the same rows.
-
-Known limit of plain Parquet: a day that vanishes from a reload keeps its old
-partition, because an overwrite can only replace partitions it writes.
-``stale_days`` lists such days so that they can be removed deliberately.
+and a failed gate leaves every stored table as it was.  A chart load takes the
+place of all stored days from its start on and never touches older days;
+catalogue snapshots are replaced whole.  Readers see a table's old content until
+the new one is complete.  Every written row is stamped with ``_loaded_at``.  A
+rerun with the same input gives the same rows.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +22,8 @@ from chartmart.sources.raw import (
     LOADED_AT,
     RAW_COLUMNS,
     SNAPSHOT_TABLES,
-    raw_schema,
 )
+from chartmart.sources.store import read_current, replace_from
 
 
 class GateFailed(RuntimeError):
@@ -51,26 +47,12 @@ def load_gate(incoming: dict[str, DataFrame], start_date: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_stored_chart(spark: SparkSession, store_root: str, table: str) -> DataFrame:
-    """A stored chart table with its day partitions read back as text."""
-    return spark.read.schema(raw_schema(table)).parquet(f"{store_root}/{table}").select(
-        *RAW_COLUMNS[table], LOADED_AT
-    )
-
-
-def read_stored_snapshot(spark: SparkSession, store_root: str, table: str) -> DataFrame:
-    return spark.read.schema(raw_schema(table)).parquet(f"{store_root}/{table}")
-
-
-def write_day_partitions(df: DataFrame, path: str, day_column: str) -> None:
-    """Replace exactly the day partitions present in ``df``; others stay."""
-    (
-        df.repartition(day_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_column)
-        .parquet(path)
-    )
+def read_stored(spark: SparkSession, store_root: str, table: str) -> DataFrame:
+    """The current content of a stored raw table, as text with ``_loaded_at``."""
+    stored = read_current(spark, f"{store_root}/{table}", "date" if table in CHART_TABLES else None)
+    if stored is None:
+        raise FileNotFoundError(f"table {table!r} has not been loaded under {store_root}")
+    return stored
 
 
 def load_raw_tables(
@@ -85,9 +67,13 @@ def load_raw_tables(
     ``incoming`` maps table names to DataFrames holding at least the table's
     columns (extra columns are ignored; values are read as text).  Returns the
     gate rows ``(table_name, check_name, severity, failures)``.  When any gate
-    row fails nothing is written (and ``GateFailed`` is raised if asked).
+    row fails nothing is written (and ``GateFailed`` is raised if asked).  An
+    empty catalogue always raises ``GateFailed``: it would replace the stored one.
     """
     text = {t: as_raw_text(incoming[t], t) for t in RAW_COLUMNS}
+    for table in SNAPSHOT_TABLES:
+        if text[table].isEmpty():
+            raise GateFailed(f"{table} arrived empty; stored tables are unchanged")
     gate = load_gate(text, start_date).cache()
     failed = gate.filter(F.col("failures") > 0).count() > 0
     if failed:
@@ -103,46 +89,34 @@ def load_raw_tables(
 
 def load_snapshot(df: DataFrame, target: str) -> None:
     """Replace a catalogue snapshot whole, stamping ``_loaded_at``."""
-    df.select("*", F.current_timestamp().alias(LOADED_AT)).write.mode("overwrite").parquet(target)
+    replace_from(df.select("*", F.current_timestamp().alias(LOADED_AT)), target)
 
 
 def load_window(df: DataFrame, target: str, start_date: str) -> None:
-    """Replace a chart's rows whose date text is on or after ``start_date``
-    (its day partitions), stamping ``_loaded_at``; older days stay as stored."""
+    """Replace a chart's rows whose date text is on or after ``start_date``,
+    stamping ``_loaded_at``; older days stay as stored."""
     window = quality.raw_window(df, start_date).select("*", F.current_timestamp().alias(LOADED_AT))
-    write_day_partitions(window, target, "date")
-
-
-def stale_days(stored: DataFrame, fresh: DataFrame, day_column: str, since) -> DataFrame:
-    """Stored days on or after ``since`` that the fresh data no longer has."""
-    kept = stored.filter(F.col(day_column) >= since).select(day_column).distinct()
-    return kept.join(fresh.select(day_column).distinct(), day_column, "left_anti")
+    replace_from(window, target, "date", start_date)
 
 
 def refresh_recent_days(
     spark: SparkSession, fresh: DataFrame, target: str, days: int = 7, day_column: str = "chart_date"
 ) -> DataFrame:
-    """Rebuild the last ``days`` stored chart days of a day-partitioned table.
+    """Rebuild the last ``days`` stored chart days of a table stored by day.
 
-    ``fresh`` is the table's content recomputed from the raw data now.  The
-    cutoff is the latest stored day minus ``days - 1``; day partitions from the
-    cutoff on are replaced with ``fresh``'s rows (late rows included), earlier
-    partitions are left untouched.  Without a stored table, ``fresh`` is
-    written whole.  Returns the stored table as read back.
+    ``fresh`` is the table's content recomputed from the raw data now.  From the
+    latest stored day minus ``days - 1`` on, its rows (late rows included) take the
+    place of the stored ones, and days that it lacks disappear; earlier days stay.
+    Without a stored table, ``fresh`` is written whole.  Returns the stored table.
     """
-    try:
-        stored = spark.read.parquet(target)
-        latest = stored.agg(F.max(day_column)).first()[0]
-    except Exception as err:  # the target does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        latest = None
+    stored = read_current(spark, target, day_column)
+    latest = None if stored is None else stored.agg(F.max(F.col(day_column).cast("date"))).first()[0]
     if latest is None:
-        write_day_partitions(fresh, target, day_column)
+        replace_from(fresh, target, day_column)
     else:
-        cutoff = F.date_sub(F.lit(latest).cast("date"), days - 1)
-        write_day_partitions(fresh.filter(F.col(day_column) >= cutoff), target, day_column)
-    return spark.read.parquet(target)
+        cutoff = (latest - timedelta(days=days - 1)).isoformat()
+        replace_from(fresh.filter(F.col(day_column) >= F.lit(cutoff)), target, day_column, cutoff)
+    return read_current(spark, target, day_column)
 
 
 # Reference SQL (DuckDB) of the load gate over the raw tables, window from 2025-01-01.

@@ -8,16 +8,22 @@ warehouse folder.  Each run writes below its own fresh sub-folder.
 A gold table is replaced as a whole by writing a new version to its own folder
 and then appending one row to the store's manifest.  Readers resolve a table
 through the manifest, so they see either the previous complete version or the
-new complete version, never a half-written one.  Re-running a build with the
-same build id rewrites only that build's own folder, so a restart after a stop
-gives the same tables.
+new complete version, never a half-written one.  Every publication writes new
+folders, also under a build id used before, so nobody loses files while reading.
+
+A table that grows by day is stored as pieces.  Each write is a piece that holds
+the table's content from one day on and takes the place of everything stored for
+those days before, so a day that the new content lacks is gone.  A list of the
+pieces, written last, makes a write visible at once.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +40,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+PIECES = "_pieces"
+PIECES_SCHEMA = "piece string, since string, columns string"
+
+
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder jobs may write to: ``spark.checkpoint.dir`` when the
     session names one, else the session's warehouse folder."""
@@ -75,8 +85,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], build_
     build_id = build_id or new_build_id()
     rows = []
     for name, df in tables.items():
-        path = f"{root}/{name}/build={build_id}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{root}/{name}/{new_build_id()}"
+        df.write.parquet(path)
         count = spark.read.parquet(path).count()
         rows.append((build_id, name, path, count, datetime.now(timezone.utc)))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
@@ -99,3 +109,42 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     if row is None:
         raise FileNotFoundError(f"table {table!r} has not been published under {root}")
     return spark.read.parquet(row["path"])
+
+
+def replace_from(df: DataFrame, target: str, day_column: str | None = None, since: str | None = None) -> None:
+    """Make ``df`` the content of the table ``target`` from the day ``since`` on,
+    or its whole content without ``since``; earlier days stay as stored.
+
+    With a ``day_column`` the files are laid out by day.  Small days share a task
+    and large ones are split over several."""
+    piece = new_build_id()
+    if day_column is None:
+        df.write.parquet(f"{target}/{piece}")
+    else:
+        df.hint("rebalance", day_column).write.partitionBy(day_column).parquet(f"{target}/{piece}")
+    row = df.sparkSession.createDataFrame([(piece, since, df.schema.json())], PIECES_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{target}/{PIECES}")
+
+
+def read_current(spark: SparkSession, target: str, day_column: str | None = None) -> DataFrame | None:
+    """The current content of a table written with ``replace_from``, or None if
+    nothing was ever stored.  Only pieces that still hold current days are read."""
+    try:
+        pieces = spark.read.schema(PIECES_SCHEMA).parquet(f"{target}/{PIECES}").orderBy(F.desc("piece")).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    current, until = None, None
+    for piece in pieces:
+        if until is not None and piece["since"] is not None and piece["since"] >= until:
+            continue
+        columns = T.StructType.fromJson(json.loads(piece["columns"]))
+        rows = spark.read.schema(columns).parquet(f"{target}/{piece['piece']}").select(*columns.names)
+        if until is not None:
+            rows = rows.filter(F.col(day_column) < F.lit(until))
+        current = rows if current is None else current.unionByName(rows)
+        until = piece["since"]
+        if until is None:
+            break
+    return current

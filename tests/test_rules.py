@@ -9,7 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from chartmart.functions import lenient_date, lower_text, round_half_away, trim_text
+from chartmart.functions import lenient_date, lower_text, round_half_away, round_ratio, trim_text
 from chartmart.operators import archived, cleaning, dimensions, facts, quality, staging
 from chartmart.plans import questions
 from chartmart.sources.raw import RAW_COLUMNS, raw_schema
@@ -61,11 +61,26 @@ def test_text_and_date_rules(spark):
 def test_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(201 / 200, 2), (-0.04, 1), (0.25, 1), (-0.25, 1)], "x double, d int")
     got = [df.select(round_half_away("x", d)).collect()[i][0] for i, d in enumerate([2, 1, 1, 1])]
-    # 201/200 is stored just below 1.005, so the shifted value 100.4999... rounds down.
+    # As a double, 201/200 lies just below 1.005.
     assert got == [1.0, 0.0, 0.3, -0.3]
     assert str(got[1]) == "0.0"
 
 
+def test_ratios_round_from_their_parts(spark):
+    df = spark.createDataFrame([(201, 200), (-201, 200), (1, 3), (1, 0), (None, 2)], "a long, b long")
+    got = [r[0] for r in df.select(round_ratio(F.col("a"), F.col("b"), 2)).collect()]
+    assert got == [1.01, -1.01, 0.33, None, None]
+
+
+def test_streams_reconcile_where_the_country_is_unknown(spark):
+    schema = "week_start date, country_code string, {} long"
+    monday = dt.date(2025, 1, 6)
+    daily = spark.createDataFrame([(monday, None, 5), (monday, None, 2), (monday, "ee", 3)], schema.format("streams"))
+    weekly = spark.createDataFrame([(monday, None, 7), (monday, "ee", 4), (monday, "lv", 1)], schema.format("weekly_streams"))
+    got = quality.reconcile_song_streams(daily, weekly).orderBy("country_code").collect()
+    assert [tuple(r) for r in got] == [(monday, "ee", 3, 4), (monday, "lv", None, 1)]
+
+
 def test_staging_previous_rank_and_window(spark):
     rows = raw(spark, "charts_songs_daily", [
         {"date": "2025-01-02", "country": "EE", "rank": "1", "uri": "t:1", "previous_rank": "-1", "label": "  "},

@@ -37,10 +37,7 @@ def incoming(spark, extra_song=None):
 
 
 def stored_rows(spark, root, table):
-    if table in ("charts_songs_daily", "charts_artists_daily"):
-        df = loads.read_stored_chart(spark, root, table)
-    else:
-        df = loads.read_stored_snapshot(spark, root, table)
+    df = loads.read_stored(spark, root, table)
     return sorted(tuple(r) for r in df.select(*RAW_COLUMNS[table]).collect())
 
 
@@ -78,7 +75,7 @@ def test_refresh_replaces_only_recent_days(spark):
     old = spark.createDataFrame(
         [("2025-01-01", "x", 1), ("2025-01-09", "x", 2), ("2025-01-10", "x", 3)], "d string, uri string, v int"
     ).withColumn("chart_date", F.col("d").cast("date")).drop("d")
-    loads.write_day_partitions(old, target, "chart_date")
+    store.replace_from(old, target, "chart_date")
     fresh = spark.createDataFrame(
         [("2025-01-01", "x", 99), ("2025-01-09", "x", 20), ("2025-01-09", "late", 21), ("2025-01-10", "x", 30)],
         "d string, uri string, v int",
@@ -88,6 +85,35 @@ def test_refresh_replaces_only_recent_days(spark):
     assert rows == [("2025-01-01", "x", 1), ("2025-01-09", "late", 21), ("2025-01-09", "x", 20), ("2025-01-10", "x", 30)]
     again = loads.refresh_recent_days(spark, fresh, target)
     assert sorted((str(r.chart_date), r.uri, r.v) for r in again.collect()) == rows
+    without = loads.refresh_recent_days(spark, fresh.filter("uri != 'x'"), target)
+    assert sorted((str(r.chart_date), r.uri, r.v) for r in without.collect()) == [rows[0], rows[1]]
+
+
+def test_a_load_drops_days_that_vanished_and_keeps_older_ones(spark):
+    root = scratch()
+    loads.load_raw_tables(spark, incoming(spark), root, "2024-01-01")
+    later = incoming(spark)
+    later["charts_songs_daily"] = later["charts_songs_daily"].filter("date = '2025-01-03'")
+    loads.load_raw_tables(spark, later, root, "2025-01-01")
+    assert [r[0] for r in stored_rows(spark, root, "charts_songs_daily")] == ["2024-12-30", "2025-01-03"]
+
+
+def test_an_empty_catalogue_stops_the_load(spark):
+    root = scratch()
+    loads.load_raw_tables(spark, incoming(spark), root, "2025-01-01")
+    empty = incoming(spark)
+    empty["songs"] = empty["songs"].limit(0)
+    with pytest.raises(loads.GateFailed):
+        loads.load_raw_tables(spark, empty, root, "2025-01-01")
+    assert [r[0] for r in stored_rows(spark, root, "songs")] == ["t:1", "t:2"]
+
+
+def test_a_build_id_used_again_leaves_readers_their_files(spark):
+    root = scratch()
+    store.publish(spark, root, {"t": spark.range(3)}, "nightly")
+    reading = store.read_published(spark, root, "t")
+    store.publish(spark, root, {"t": spark.range(5)}, "nightly")
+    assert (reading.count(), store.read_published(spark, root, "t").count()) == (3, 5)
 
 
 def brute_force_components(edges, nodes):
