@@ -197,13 +197,7 @@ def find_leaks(
 
 
 def question_and_answer(items: DataFrame, text: str = "text") -> DataFrame:
-    """``items`` with ``question`` and ``answer``: an item's last sentence is its answer,
-    an item of one sentence has a question alone."""
-    parts = r"(?s)^(.*[.?!])\s+(\S.*)$"
-    split = F.col(text).rlike(parts)
-    return items.withColumns(
-        {
-            "question": F.when(split, F.regexp_extract(text, parts, 1)).otherwise(F.col(text)),
-            "answer": F.when(split, F.regexp_extract(text, parts, 2)),
-        }
-    )
+    """``items`` with ``question`` and ``answer``: the whole of an item's text is its
+    question, and only a table that has answers of its own asks for them."""
+    answer = F.col("answer") if "answer" in items.columns else F.lit(None).cast("string")
+    return items.withColumns({"question": F.col(text), "answer": answer})
