@@ -33,8 +33,8 @@ def _template(name: str, wording: str, threshold: float) -> tuple[str, list[str]
     size = len(words) - 1
     least = math.ceil(size * threshold / (2 - threshold) - 1e-9)
     missing = size - math.ceil(threshold * (size + least) / 2 - 1e-9)
-    # Without 2 * missing + 1 different words, more than ``missing`` bigrams are lost.
-    telling = sorted(set(words), key=lambda w: (-len(w), w))[: 2 * missing + 1]
+    # Each word that a text lacks costs a bigram of its own: one of any ``missing`` + 1 is there.
+    telling = sorted(set(words), key=lambda w: (-len(w), w))[: missing + 1]
     repeated = size - len(set(zip(words, words[1:], strict=False)))
     return name, words, telling, least - repeated, math.floor(size * (2 - threshold) / threshold + 1e-9)
 
@@ -97,8 +97,9 @@ def scan_licenses(
     texts = docs.where("text is not null").select("doc_id", "text").select(*_kept(plain, "words"))
     texts = texts.select(*_kept(F.array_intersect("words", telling), "told")).where(F.size("told") > 0)
     texts = texts.select("doc_id", "text", "told", F.explode(F.array(_bigrams(F.col("words")))).alias("bigrams"))
-    near = texts.join(F.broadcast(wordings), F.arrays_overlap("told", "telling")).drop("told", "telling")
-    near = near.where(F.size(F.array_intersect("bigrams", "known")) >= F.col("fewest"))
+    # One condition, so that bigrams are compared only where a telling word is shared.
+    enough = F.size(F.array_intersect("bigrams", "known")) >= F.col("fewest")
+    near = texts.join(F.broadcast(wordings), F.when(F.arrays_overlap("told", "telling"), enough)).drop("told", "telling")
 
     hits = F.filter(F.transform("bigrams", lambda b, i: F.when(F.array_contains("known", b), i)), lambda i: i.isNotNull())
     near = near.select(*_kept(hits, "hits")).select(*_kept(_stretches(), "stretches"))
