@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from chartmart.llm import (
     compression_quality,
     contamination,
+    conversation_repair,
+    language_id,
     license_scan,
+    periodic_runs,
     phrase_dedup,
     repeated_windows,
     shingle_join,
@@ -114,3 +117,47 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str, length: int = 2
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their word shingles."""
     return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repetition_report(docs: DataFrame, shortest: int = 12) -> DataFrame:
+    """Per document the number of its periodic runs, the longest of them (of equal ones the
+    first, then that of the shorter period; nulls without any), and digests of all runs and
+    of the text without their repetitions."""
+    found = periodic_runs.collapse_runs(docs, shortest)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.col2")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.col3")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and the digest of the repaired text for each ``conv_id`` of
+    ``conversations``; those without ``rows`` have nothing to repair."""
+    repairs = conversation_repair.find_repairs(rows)
+    digests = conversation_repair.text_digests(conversation_repair.repaired_rows(rows, repairs))
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (
+        conversations.select("conv_id").distinct().join(repairs, "conv_id", "left").join(digests, "conv_id", "left")
+        .select(
+            "conv_id",
+            *[F.coalesce(name, F.lit(0)).alias(name) for name in numbers],
+            F.array_join(F.coalesce(F.transform("parts", lambda p: p["audit"]), F.array()), "").alias("audit"),
+            F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"),
+        )
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit_languages(docs.where(~apart))
+    return language_id.predict_languages(docs, model).select("doc_id", apart.alias("held_out"), "lang_pred", "score")
