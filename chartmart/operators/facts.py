@@ -113,7 +113,13 @@ def mart_songs_weekly(
     source = daily if market_days is None else market_days
     # One row per market-week: bounded by markets x weeks (a few MB even for
     # 300 markets over decades), so it is broadcast to the roll-up.
-    completeness = F.broadcast(country_week_completeness(source).drop("chart_days_in_week"))
+    completeness = F.broadcast(
+        country_week_completeness(source).select(
+            F.col("country_code").alias("_market"), F.col("week_start").alias("_week"), "is_complete_week", "is_prev_week_complete"
+        )
+    )
+    # Rows without a country form a market of their own.
+    same_week = F.col("country_code").eqNullSafe(F.col("_market")) & F.col("week_start").eqNullSafe(F.col("_week"))
     song_weeks = Window.partitionBy("country_code", "song_id").orderBy("week_start")
     adjacent = F.lag("week_start").over(song_weeks) == F.date_sub("week_start", 7)
     with_prev = weekly.select(
@@ -123,7 +129,7 @@ def mart_songs_weekly(
     )
     in_week = stream_rank_window()
     return (
-        with_prev.join(completeness, ["country_code", "week_start"], "inner")
+        with_prev.join(completeness, same_week, "inner")
         .withColumn(
             "stream_gain_wow",
             F.col("weekly_streams") - F.coalesce(F.col("prev_week_streams"), F.lit(0)),
@@ -255,8 +261,8 @@ def mart_song_chart_lifespan(
     ).filter(F.col("release_date") >= F.lit(start_date).cast("date"))
     source = daily if market_days is None else market_days
     # One row per market: bounded by the number of markets, so broadcast.
-    latest = F.broadcast(source.groupBy("country_code").agg(F.max("chart_date").alias("_latest")))
-    return released.join(latest, "country_code", "inner").select(
+    latest = source.groupBy(F.col("country_code").alias("_market")).agg(F.max("chart_date").alias("_latest"))
+    return released.join(F.broadcast(latest), F.col("country_code").eqNullSafe(F.col("_market")), "inner").select(
         "song_id",
         "country_code",
         "track_name",
@@ -314,7 +320,7 @@ FROM (
   FROM songs_weekly_rollup
   WINDOW s AS (PARTITION BY country_code, song_id ORDER BY week_start)
 ) r
-JOIN country_week_completeness c USING (country_code, week_start)
+JOIN country_week_completeness c ON c.country_code IS NOT DISTINCT FROM r.country_code AND c.week_start = r.week_start
 """
 
 SONG_RELEASE_DATES_SQL = """
@@ -340,7 +346,7 @@ FROM (
 ) l
 JOIN song_release_dates r ON r.song_id = l.song_id AND r.release_date >= DATE '2025-01-01'
 JOIN (SELECT country_code, max(chart_date) AS latest FROM daily_song_chart GROUP BY country_code) m
-  ON m.country_code = l.country_code
+  ON m.country_code IS NOT DISTINCT FROM l.country_code
 """
 
 MART_ARTIST_PRESENCE_SQL = """

@@ -3,7 +3,8 @@
 Casts of counters and chart dates are strict, so unparsable text stops the
 job instead of silently turning into NULL; only ``release_date`` is lenient,
 since the catalogue publishes it at year or month precision.  The analysis
-window is tested on the parsed date, so that no odd date text is skipped.
+window is tested on the parsed date, so that odd date text stops the job too; a
+test of the text before it lets the scan skip files and row groups of older days.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ DEFAULT_START_DATE = "2025-01-01"
 def _window(raw: DataFrame, start_date: str | None) -> DataFrame:
     if start_date is None:
         return raw
-    return raw.filter(F.col("date").cast("date") >= F.lit(start_date).cast("date"))
+    # Text below '2000' is no day of this century as published ('12/31/2025', '1/5/2025'),
+    # so it is read and fails to parse instead of being passed over as old.
+    maybe_recent = (F.col("date") >= start_date) | (F.col("date") < "2000")
+    return raw.filter(maybe_recent).filter(F.col("date").cast("date") >= F.lit(start_date).cast("date"))
 
 
 def clean_label(c: str = "label"):

@@ -22,8 +22,17 @@ from chartmart.sources.raw import (
     LOADED_AT,
     RAW_COLUMNS,
     SNAPSHOT_TABLES,
+    read_raw_csv,
+)
+from chartmart.sources.store import (
+    compact,
+    current_files,
+    list_piece,
+    read_current,
+    read_piece,
+    replace_from,
+    write_piece,
 )
-from chartmart.sources.store import read_current, replace_from
 
 
 class GateFailed(RuntimeError):
@@ -99,6 +108,73 @@ def load_window(df: DataFrame, target: str, start_date: str) -> None:
     replace_from(window, target, "date", start_date)
 
 
+def load_csv_files(
+    spark: SparkSession, files: dict[str, str], store_root: str, start_date: str = "2025-01-01"
+) -> DataFrame:
+    """Load the four raw tables from their published CSV files (``read_raw_csv``).
+
+    Catalogues are replaced whole and charts from ``start_date`` on; repeated rows stay.
+    All four are written before any becomes visible: when one has no rows to load, the job
+    raises ``GateFailed`` and every stored table stays as it was.
+
+    Returns what arrived, one row per ``table_name`` and ``column_name``: ``row_count``,
+    ``filled_count`` (values that aren't NULL) and ``text_length`` (their characters)."""
+    written = {}
+    for table in RAW_COLUMNS:
+        rows = read_raw_csv(spark, files[table], table)
+        day = "date" if table in CHART_TABLES else None
+        rows = quality.raw_window(rows, start_date) if day else rows.hint("rebalance")
+        rows = rows.select("*", F.current_timestamp().alias(LOADED_AT))
+        target = f"{store_root}/{table}"
+        piece = write_piece(rows, target, day)
+        written[table] = target, piece, rows.schema, start_date if day else None
+    arrived = {t: read_piece(spark, target, piece, columns) for t, (target, piece, columns, _) in written.items()}
+    for table, rows in arrived.items():
+        if rows.isEmpty():
+            raise GateFailed(f"{table} arrived without rows to load; stored tables are unchanged")
+    for target, piece, columns, since in written.values():
+        list_piece(spark, target, piece, columns, since)
+    return reduce(DataFrame.unionByName, [column_report(rows, t) for t, rows in arrived.items()])
+
+
+def column_report(rows: DataFrame, table: str) -> DataFrame:
+    """How many rows a raw table has, and per column how many values and characters."""
+    counted = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count(c).alias("filled_count"),
+            F.coalesce(F.sum(F.length(c)), F.lit(0)).cast("long").alias("text_length"),
+        )
+        for c in RAW_COLUMNS[table]
+    ]
+    return rows.agg(F.array(*counted).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+
+
+def compact_charts(spark: SparkSession, store_root: str, file_bytes: int = 64 << 20) -> DataFrame:
+    """Merge the many small files that daily loads leave in the stored charts.
+
+    Returns per ``table_name`` the rows stored afterwards (``row_count``), how many of them
+    differ (``distinct_rows``), and the data files before and after."""
+    parts = []
+    for table in CHART_TABLES:
+        target = f"{store_root}/{table}"
+        before, _ = current_files(spark, target)
+        compact(spark, target, "date", file_bytes)
+        after, _ = current_files(spark, target)
+        stored = read_stored(spark, store_root, table)
+        copies = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("copies"))
+        parts.append(
+            copies.agg(
+                F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
+            ).select(
+                F.lit(table).alias("table_name"), "row_count", "distinct_rows",
+                F.lit(before).cast("long").alias("files_before"), F.lit(after).cast("long").alias("files_after"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def refresh_recent_days(
     spark: SparkSession, fresh: DataFrame, target: str, days: int = 7, day_column: str = "chart_date"
 ) -> DataFrame:

@@ -67,17 +67,31 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a raw CSV file with a header as text and keep the table's columns
-    by name.  Doubled quotes inside quoted fields are honoured."""
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    """The table's columns of a CSV file, or of a folder of them, as text.
+
+    Every file has a header, and columns are found by their names; more columns than
+    the table has are left out, and a missing one fails the read.  Values stay exactly as
+    written: white space, leading zeros and backslashes count, quoted fields may hold
+    commas, line breaks and doubled quotes, and 'NA' is text.  Only an empty field,
+    quoted or not, is NULL.  A line with too few or too many fields fails the job.  Lines
+    may end in CR LF; a last field then can't end in a carriage return of its own.
+
+    Since fields may hold line breaks, a file is read by one task; publish large tables
+    as several files."""
+    options = {
+        "header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    }
+    written = spark.read.options(**options).csv(path).columns
+    names = [*written[:-1], written[-1].removesuffix("\r")] if written else []
+    missing = [c for c in RAW_COLUMNS[table] if c not in names]
+    if missing:
+        raise ValueError(f"{path} lacks columns of {table}: {', '.join(missing)}")
+    # Files of a folder must agree on their header, or values would move to other columns.
+    rows = spark.read.options(**options, enforceSchema=False, columnPruning=False).schema(text_schema(written)).csv(path)
+    if names != written:
+        rows = rows.toDF(*names).withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in RAW_COLUMNS[table]])
 
 
 def read_country_seed(spark: SparkSession, path: str) -> DataFrame:

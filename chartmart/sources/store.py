@@ -14,7 +14,8 @@ folders, also under a build id used before, so nobody loses files while reading.
 A table that grows by day is stored as pieces.  Each write is a piece that holds
 the table's content from one day on and takes the place of everything stored for
 those days before, so a day that the new content lacks is gone.  A list of the
-pieces, written last, makes a write visible at once.
+pieces, written last, makes a write visible at once.  ``compact`` merges pieces
+when loads have left many.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,7 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+MONTH = "_month"
 PIECES = "_pieces"
 PIECES_SCHEMA = "piece string, since string, columns string"
 
@@ -111,40 +113,88 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(row["path"])
 
 
-def replace_from(df: DataFrame, target: str, day_column: str | None = None, since: str | None = None) -> None:
-    """Make ``df`` the content of the table ``target`` from the day ``since`` on,
-    or its whole content without ``since``; earlier days stay as stored.
+def write_piece(df: DataFrame, target: str, day_column: str | None = None) -> str:
+    """Write ``df`` as a piece of the table ``target`` that no reader sees yet.
 
-    With a ``day_column`` the files are laid out by day.  Small days share a task
-    and large ones are split over several."""
+    With a ``day_column`` every month has its own files, sorted by day, so that readers of
+    few days skip the rest.  Small months share a task and large ones are split over several."""
     piece = new_build_id()
     if day_column is None:
         df.write.parquet(f"{target}/{piece}")
     else:
-        df.hint("rebalance", day_column).write.partitionBy(day_column).parquet(f"{target}/{piece}")
-    row = df.sparkSession.createDataFrame([(piece, since, df.schema.json())], PIECES_SCHEMA)
+        months = df.withColumn(MONTH, F.substring(F.col(day_column).cast("string"), 1, 7)).hint("rebalance", MONTH)
+        months.sortWithinPartitions(MONTH, day_column).write.partitionBy(MONTH).parquet(f"{target}/{piece}")
+    return piece
+
+
+def read_piece(spark: SparkSession, target: str, piece: str, columns: T.StructType) -> DataFrame:
+    """The rows of a piece, listed or not."""
+    return spark.read.schema(columns).parquet(f"{target}/{piece}").select(*columns.names)
+
+
+def list_piece(spark: SparkSession, target: str, piece: str, columns: T.StructType, since: str | None = None) -> None:
+    """Make a written piece the content of ``target`` from the day ``since`` on, or its
+    whole content without ``since``."""
+    row = spark.createDataFrame([(piece, since, columns.json())], PIECES_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{target}/{PIECES}")
 
 
-def read_current(spark: SparkSession, target: str, day_column: str | None = None) -> DataFrame | None:
-    """The current content of a table written with ``replace_from``, or None if
-    nothing was ever stored.  Only pieces that still hold current days are read."""
+def replace_from(df: DataFrame, target: str, day_column: str | None = None, since: str | None = None) -> None:
+    """Make ``df`` the content of the table ``target`` from the day ``since`` on,
+    or its whole content without ``since``; earlier days stay as stored."""
+    list_piece(df.sparkSession, target, write_piece(df, target, day_column), df.schema, since)
+
+
+def _current_pieces(spark: SparkSession, target: str) -> list[Row]:
+    """The listed pieces that still hold current days, newest first."""
     try:
         pieces = spark.read.schema(PIECES_SCHEMA).parquet(f"{target}/{PIECES}").orderBy(F.desc("piece")).collect()
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    current, until = None, None
+        return []
+    current, until = [], None
     for piece in pieces:
-        if until is not None and piece["since"] is not None and piece["since"] >= until:
-            continue
-        columns = T.StructType.fromJson(json.loads(piece["columns"]))
-        rows = spark.read.schema(columns).parquet(f"{target}/{piece['piece']}").select(*columns.names)
+        if until is None or piece["since"] is None or piece["since"] < until:
+            current.append(piece)
+            until = piece["since"]
+            if until is None:
+                break
+    return current
+
+
+def read_current(spark: SparkSession, target: str, day_column: str | None = None) -> DataFrame | None:
+    """The current content of a table written with ``replace_from``, or None if
+    nothing was ever stored.  Only pieces that still hold current days are read."""
+    current, until = None, None
+    for piece in _current_pieces(spark, target):
+        rows = read_piece(spark, target, piece["piece"], T.StructType.fromJson(json.loads(piece["columns"])))
         if until is not None:
             rows = rows.filter(F.col(day_column) < F.lit(until))
         current = rows if current is None else current.unionByName(rows)
         until = piece["since"]
-        if until is None:
-            break
     return current
+
+
+def current_files(spark: SparkSession, target: str) -> tuple[int, int]:
+    """Number and total bytes of the data files behind the current content."""
+    folders = [f"{target}/{piece['piece']}" for piece in _current_pieces(spark, target)]
+    if not folders:
+        return 0, 0
+    # Only names and lengths are read, not the files.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folders)
+    return tuple(files.agg(F.count("length"), F.coalesce(F.sum("length"), F.lit(0))).first())
+
+
+def compact(spark: SparkSession, target: str, day_column: str, file_bytes: int = 64 << 20) -> None:
+    """Merge the files of a table stored by day into as few of about ``file_bytes`` as hold it.
+
+    Each file holds a range of days, so that a reader of few days still skips most of them.
+    Rows stay as they are.  The merged piece takes the place of all others at once when it is
+    listed; a stop before that leaves the table as it was.  Loads must not run meanwhile."""
+    files, size = current_files(spark, target)
+    wanted = max(1, size // file_bytes)
+    if files > wanted:
+        rows = read_current(spark, target, day_column)
+        merged = rows.repartitionByRange(wanted, day_column).sortWithinPartitions(day_column)
+        list_piece(spark, target, write_piece(merged, target), rows.schema)
