@@ -12,20 +12,25 @@ stopped job restarts where it left off without losing or repeating rows.
   song.  Each micro-batch merges its rows into a day-level state table
   (one best-ranked row per day, market and URI) for the weeks it touches and
   recomputes those weeks only, so a late row updates exactly its own week.
-  Replaying a micro-batch after a failure merges the same rows again and gives
-  the same state.
+  Nothing is overwritten: the touched weeks are written anew in a folder of their
+  own, and one line in a list of versions, written last, puts it in their place.  A
+  job stopped at any moment leaves the old weeks or the new ones.  Replaying a
+  micro-batch merges the same rows again and gives the same state.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmart.functions import iso_monday
 from chartmart.operators import staging
-from chartmart.sources.store import ensure_checkpoint_dir
 from chartmart.sources.raw import raw_schema
+from chartmart.sources.store import new_build_id
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -56,6 +61,14 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(raw_schema("charts_songs_daily")).parquet(table_dir)
 
 
+VERSIONS = "_versions"
+VERSIONS_SCHEMA = "version string, weeks array<date>"
+DAYS_SCHEMA = (
+    "week_start date, country_code string, chart_date date, track_uri string, song_id string, chart_rank int, streams long"
+)
+WEEKLY_SCHEMA = "week_start date, country_code string, song_id string, weekly_streams long, best_rank int"
+
+
 def _best_per_day(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("week_start", "country_code", "chart_date", "track_uri", "song_id").orderBy(
         F.col("chart_rank").asc_nulls_last(), F.col("streams").desc_nulls_last()
@@ -70,6 +83,33 @@ def _weekly(days: DataFrame) -> DataFrame:
     )
 
 
+def _read_weeks(
+    spark: SparkSession, state_dir: str, part: str, schema: str, weeks: list[date] | None = None
+) -> DataFrame:
+    """The current rows of ``part`` ('days' or 'weekly'), of all ``weeks`` or the given ones."""
+    rows = spark.createDataFrame([], schema)
+    try:
+        versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{state_dir}/{VERSIONS}")
+    except AnalysisException as missing:  # nothing was ever stored
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    latest = versions.select("version", F.explode("weeks").alias("week")).groupBy("week").agg(F.max("version").alias("version"))
+    if weeks is not None:
+        latest = latest.filter(F.col("week").isin(weeks))
+    # One short line for each week that has a version.
+    for version, its_weeks in latest.groupBy("version").agg(F.collect_list("week")).collect():
+        stored = spark.read.schema(schema).parquet(f"{state_dir}/{version}/{part}")
+        rows = rows.unionByName(stored.filter(F.col("week_start").isin(its_weeks)))
+    return rows
+
+
+def _list_version(spark: SparkSession, state_dir: str, version: str, weeks: list[date]) -> None:
+    """Make a written version the current state of its weeks."""
+    row = spark.createDataFrame([(version, weeks)], VERSIONS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{state_dir}/{VERSIONS}")
+
+
 def weekly_song_streams(
     stream: DataFrame,
     uri_map: DataFrame,
@@ -78,14 +118,11 @@ def weekly_song_streams(
     start_date: str = staging.DEFAULT_START_DATE,
 ) -> StreamingQuery:
     """Maintain weekly streams and best rank per (week_start, country_code,
-    song_id) from the landing stream; results in ``<state_dir>/weekly``.
+    song_id) from the landing stream; ``read_weekly_song_streams`` gives the results.
 
-    Rows are staged and resolved like the daily song layer.  Day-level state
-    lives in ``<state_dir>/days`` and weekly results in ``<state_dir>/weekly``,
-    both partitioned by week so that a micro-batch rewrites only the weeks it
-    touches.
+    Rows are staged and resolved like the daily song layer.  Each micro-batch stores the
+    days and totals of the weeks that it touches as a new version below ``state_dir``.
     """
-    days_dir, weekly_dir = f"{state_dir}/days", f"{state_dir}/weekly"
     resolved = (
         staging.staged_song_chart(stream, start_date)
         .join(uri_map.withColumnRenamed("song_id", "_mapped"), "track_uri", "left")
@@ -102,27 +139,16 @@ def weekly_song_streams(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
         batch = batch.persist()
-        # The weeks one micro-batch touches are few (its days plus late days),
-        # so they are listed and used to prune the state's week partitions.
+        # The weeks that one micro-batch touches are few: its days plus late days.
         weeks = [r[0] for r in batch.select("week_start").distinct().collect()]
-        try:
-            stored = spark.read.parquet(days_dir).filter(F.col("week_start").isin(weeks))
-            merged = batch.unionByName(stored.select(*batch.columns))
-        except Exception as err:  # no state yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            merged = batch
-        # Cut the lineage to the state files before they are overwritten.
-        days = _best_per_day(merged).checkpoint(eager=True)
-        for frame, path in ((days, days_dir), (_weekly(days), weekly_dir)):
-            (
-                frame.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("week_start")
-                .parquet(path)
-            )
+        if weeks:
+            version = new_build_id()
+            stored = _read_weeks(spark, state_dir, "days", DAYS_SCHEMA, weeks)
+            _best_per_day(batch.unionByName(stored)).write.parquet(f"{state_dir}/{version}/days")
+            days = spark.read.schema(DAYS_SCHEMA).parquet(f"{state_dir}/{version}/days")
+            _weekly(days).write.parquet(f"{state_dir}/{version}/weekly")
+            _list_version(spark, state_dir, version, weeks)
         batch.unpersist()
 
     return (
@@ -135,6 +161,4 @@ def weekly_song_streams(
 
 def read_weekly_song_streams(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained weekly totals."""
-    return spark.read.parquet(f"{state_dir}/weekly").select(
-        "week_start", "country_code", "song_id", "weekly_streams", "best_rank"
-    )
+    return _read_weeks(spark, state_dir, "weekly", WEEKLY_SCHEMA)

@@ -185,6 +185,34 @@ def test_streaming_weekly_totals_equal_batch(spark, data_root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("stop_at", ["_weekly", "_list_version"])
+def test_a_stop_while_weeks_are_replaced_loses_nothing(spark, tmp_path, monkeypatch, stop_at):
+    rows = [{"date": f"2025-01-0{d}", "rank": str(d), "uri": "t:1", "streams": str(10**d)} for d in (6, 7, 8)]
+    uri_map = spark.createDataFrame([], "track_uri string, song_id string")
+
+    def land(row):
+        raw(spark, "charts_songs_daily", [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+
+    def run():
+        stream = charts.read_landing(spark, f"{tmp_path}/landing")
+        charts.weekly_song_streams(stream, uri_map, f"{tmp_path}/state", f"{tmp_path}/progress").awaitTermination()
+
+    def totals():
+        return [(r["weekly_streams"], r["best_rank"]) for r in charts.read_weekly_song_streams(spark, f"{tmp_path}/state").collect()]
+
+    land(rows[0])
+    run()
+    land(rows[1])
+    with monkeypatch.context() as broken:
+        broken.setattr(charts, stop_at, lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            run()
+    assert totals() == [(10**6, 6)]
+    land(rows[2])
+    run()
+    assert totals() == [(10**6 + 10**7 + 10**8, 6)]
+
+
 def test_refresh_warehouse_publishes_and_reports(spark, data_root):
     from chartmart import jobs
     from chartmart.plans import pipeline
