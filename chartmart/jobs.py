@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmart.operators import aliases, cleaning, facts, profiling, quality
+from chartmart.operators import aliases, cleaning, credits, facts, history, profiling, quality
 from chartmart.plans import archived_questions as aq
-from chartmart.plans import checks, pipeline, questions
+from chartmart.plans import checks, outlook, pipeline, questions
 from chartmart.plans.archived_questions import ArchivedWarehouse
 from chartmart.plans.warehouse import MainWarehouse
 from chartmart.sources import files, loads, store
@@ -391,3 +391,40 @@ def weekly_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _main(spark, data_dir)
     return questions.artist_breakouts(wh.mart_artist_country_weekly_presence, wh.dim_artist)
+
+
+# History, credits and outlook
+def restated_chart_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _main(spark, data_dir)
+    return history.restated_chart_weeks(wh.raw.charts_songs_daily, wh.song_uri_map)
+
+
+def artist_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _main(spark, data_dir).raw
+    return history.artist_name_history(raw.charts_artists_daily, raw.artists)
+
+
+def artist_weekly_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _main(spark, data_dir)
+    credited = credits.song_credits(wh.staged_song_chart, wh.staged_songs, wh.song_uri_map)
+    return credits.artist_weekly_streams(wh.daily_song_chart, credited, wh.dim_artist)
+
+
+def link_unmapped_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _main(spark, data_dir)
+    return credits.link_unmapped_songs(wh.staged_song_chart, wh.staged_songs, wh.song_uri_map)
+
+
+def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.market_lead_lag(_main(spark, data_dir).mart_song_chart_lifespan)
+
+
+def forecast_weekly_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.forecast_weekly_streams(_main(spark, data_dir).mart_songs_weekly)
+
+
+def answer_business_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and publishes the gold tables, then answers from what was stored."""
+    root = store.new_run_folder(spark, "gold")
+    pipeline.build_warehouse(spark, _main(spark, data_dir), root)
+    return questions.answer_business_questions(store.read_build(spark, root, pipeline.GOLD_TABLES))

@@ -31,8 +31,9 @@ def clean_label(c: str = "label"):
     return null_if_empty(trim_text(c))
 
 
-def staged_song_chart(raw: DataFrame, start_date: str | None = DEFAULT_START_DATE) -> DataFrame:
-    """Typed song-chart rows from ``start_date`` on; repeated raw rows stay."""
+def staged_song_chart(raw: DataFrame, start_date: str | None = DEFAULT_START_DATE, *also: str) -> DataFrame:
+    """Typed song-chart rows from ``start_date`` on, with the raw columns ``also``; repeated
+    raw rows stay."""
     return _window(raw, start_date).select(
         F.col("date").cast("date").alias("chart_date"),
         lower_text("country").alias("country_code"),
@@ -52,6 +53,7 @@ def staged_song_chart(raw: DataFrame, start_date: str | None = DEFAULT_START_DAT
         F.col("entry_rank").cast("int").alias("entry_rank"),
         F.col("entry_date").cast("date").alias("entry_date"),
         lenient_date("release_date").alias("release_date"),
+        *also,
     )
 
 

@@ -10,6 +10,8 @@ left to Spark's size-based (and adaptive) join choice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -310,6 +312,50 @@ def chart_lifespan_by_country(lifespan: DataFrame, countries_dim: DataFrame) ->
     )
 
 
+def answer_business_questions(gold: dict[str, DataFrame], artist_name: str | None = None) -> DataFrame:
+    """The answers to the five business questions from the stored ``gold`` tables, as one
+    table of ``question``, ``position``, ``name``, ``country_name`` and ``value``.
+
+    q1: where is an artist strongest (by default the one with the most presence points)?
+    q2: which songs are hottest in Estonia?  q3: which labels keep producing hits?  q4: which
+    songs are breaking out?  q5: how long do songs stay on the charts of each country?"""
+    weekly, presence = gold["mart_songs_weekly"], gold["mart_artist_country_weekly_presence"]
+    songs, artists, countries = gold["dim_song"], gold["dim_artist"], gold["dim_country"]
+    subject = artist_name or strongest_artist(presence, artists, "presence_points")
+    none = F.lit(None).cast("string")
+
+    def answer(question: str, rows: DataFrame, order: list, name, country, value: str) -> DataFrame:
+        # An answer is a few rows, or one for each country, so one task can number it.
+        return rows.select(
+            F.lit(question).alias("question"),
+            F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
+            F.col(name).alias("name") if isinstance(name, str) else name.alias("name"),
+            F.col(country).alias("country_name") if isinstance(country, str) else country.alias("country_name"),
+            F.col(value).cast("double").alias("value"),
+        )
+
+    # Breakouts come sorted by keys that aren't in the answer; its order is taken as it is.
+    breakouts = breakout_songs(weekly, songs, countries).withColumn("_place", F.monotonically_increasing_id())
+    labels = consistent_hit_labels(weekly)
+    answers = [
+        answer(
+            "q1", artist_strongest_countries(presence, artists, countries, subject),
+            ["artist_uri", "country_rank_for_artist", "country_name"], "artist_name", "country_name", "presence_points",
+        ),
+        answer("q2", hottest_songs(weekly, songs), ["streams_rank_in_week"], "track_name", none, "weekly_streams"),
+        answer(
+            "q3", labels, [F.desc("months_with_new_hit"), F.desc("hit_songs"), lower_text("label_name")],
+            "label_name", none, "months_with_new_hit",
+        ),
+        answer("q4", breakouts, ["_place"], "track_name", "country_name", "stream_gain_wow"),
+        answer(
+            "q5", chart_lifespan_by_country(gold["mart_song_chart_lifespan"], countries),
+            [F.desc("median_chart_days"), "country_name"], none, "country_name", "median_chart_days",
+        ),
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def approx_lifespan_by_country(
     lifespan: DataFrame, countries_dim: DataFrame, accuracy: int = 10000
 ) -> DataFrame:

@@ -92,7 +92,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], build_
         count = spark.read.parquet(path).count()
         rows.append((build_id, name, path, count, datetime.now(timezone.utc)))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.write.mode("append").parquet(f"{root}/{MANIFEST}")
+    # One file, so that all tables of a build appear at once.
+    manifest.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return manifest.select("table_name", "row_count")
 
 
@@ -113,6 +114,23 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(row["path"])
 
 
+def read_build(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
+    """The latest published build that has all ``tables``.
+
+    The manifest is read once, so what is published afterwards doesn't mix in, however
+    late the tables themselves are read."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}")
+    wanted = manifest.filter(F.col("table_name").isin(tables))
+    # A build id may be used again, so a build is told by the file that announced it.
+    builds = wanted.groupBy(F.col("_metadata.file_path").alias("announced")).agg(
+        F.max("published_at").alias("at"), F.map_from_entries(F.collect_list(F.struct("table_name", "path"))).alias("paths")
+    )
+    latest = builds.filter(F.size("paths") == len(tables)).orderBy(F.desc("at")).first()
+    if latest is None:
+        raise FileNotFoundError(f"no build with {', '.join(tables)} has been published under {root}")
+    return {table: spark.read.parquet(latest["paths"][table]) for table in tables}
+
+
 def write_piece(df: DataFrame, target: str, day_column: str | None = None) -> str:
     """Write ``df`` as a piece of the table ``target`` that no reader sees yet.
 
