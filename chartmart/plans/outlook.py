@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BACKTEST_WEEKS = 8
-LEARN_FROM_WEEKS = 8
+LEARN_FROM_WEEKS = 26
+#: Changes of a song's streams from week to week that part falling, steady and rising songs.
+CHANGES = (0.7, 0.9, 1.1, 1.4)
 
 
 def market_lead_lag(lifespan: DataFrame) -> DataFrame:
@@ -57,14 +59,11 @@ def _target_weeks(weekly: DataFrame) -> DataFrame:
 
 
 def _situation() -> Column:
-    """What a song's last week says about its next: on how many days it charted, how high it
-    came, and whether it rose or fell."""
+    """What a song's last week says about its next: on how many days it charted, and whether it
+    fell or rose (0 to 4; -1 without a week before)."""
     change = F.try_divide(F.col("last_week_streams").cast("double"), F.col("prev_week_streams"))
-    return F.struct(
-        F.col("days_on_chart").alias("days"),
-        F.floor(F.log2(F.greatest(F.col("best_rank"), F.lit(1)).cast("double"))).alias("rank"),
-        F.when(change.isNull(), -1).otherwise(F.least(F.floor(change * 5), F.lit(10))).cast("int").alias("change"),
-    )
+    steps = [(change >= edge).cast("int") for edge in CHANGES]
+    return F.struct(F.col("days_on_chart").alias("days"), F.coalesce(sum(steps, F.lit(0)), F.lit(-1)).alias("change"))
 
 
 def forecast_weekly_streams(weekly: DataFrame) -> DataFrame:
@@ -89,7 +88,6 @@ def forecast_weekly_streams(weekly: DataFrame) -> DataFrame:
         F.col("weekly_streams").alias("last_week_streams"),
         F.when(charts_on, F.lead("weekly_streams").over(song)).otherwise(0).alias("actual_streams"),
         "days_on_chart",
-        "best_rank",
         "prev_week_streams",
     ).filter(F.col("last_week_streams").isNotNull())
     # One row per market and week, so small beside the songs.
