@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmart.llm.batches import made, schemas, small
@@ -145,9 +145,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs`` (with a ``doc_id``).
 
-    How rare an n-gram is comes from all texts.  The weights come from at most ``sample``
-    of them, as many of each language as can be, chosen by a hash of their id; a fifth of
-    these fits the temperature.  Languages then count as often as among all texts.  Rows
+    How rare an n-gram is comes from all texts.  The weights come from about ``sample`` of
+    them, as many of each language as of any other, chosen by a hash of their id; a fifth
+    of these fits the temperature.  Languages then count as often as among all texts.  Rows
     without text or language teach nothing; without any other the model knows no language."""
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     texts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -157,9 +157,10 @@ def fit_languages(
     share = np.array([texts[x] for x in languages]) / sum(texts.values())
     rare = np.log((1 + sum(texts.values())) / (1 + document_frequencies(known)))
 
-    of_each = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang", F.row_number().over(of_each).alias("place"))
-    chosen = chosen.where(F.col("place") <= max(2, sample // len(languages))).select("doc_id").distinct()
+    # Each text is in or out by itself, so that no task gathers the texts of one language.
+    chance = {lang: sample / len(languages) / texts[lang] for lang in languages}
+    chances = F.create_map(*[F.lit(x) for pair in chance.items() for x in pair])
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < chances[F.col("lang")] * (1 << 30)
     _, arrow = schemas("doc_id long, lang string, slots binary, counts binary")
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +169,7 @@ def fit_languages(
             slots, counts = ([f[i].astype("<i4").tobytes() for f in found] for i in (0, 1))
             yield made(arrow, batch["doc_id"], batch["lang"], slots, counts)
 
-    rows = known.join(F.broadcast(chosen), "doc_id").mapInArrow(featured, "doc_id long, lang string, slots binary, counts binary")
+    rows = known.where(drawn).mapInArrow(featured, "doc_id long, lang string, slots binary, counts binary")
     examples = []
     for row in sorted(rows.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"], r["lang"], r["slots"])):
         slots, counts = np.frombuffer(row["slots"], "<i4"), np.frombuffer(row["counts"], "<i4")
