@@ -13,15 +13,19 @@ from chartmart.llm import compression_quality, contamination, jobs, repeated_win
 from chartmart.sources.store import new_run_folder
 
 
-def _others(docs: DataFrame, *names: str) -> tuple[str, ...]:
-    return tuple(c for c in docs.columns if c not in names)
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with all columns but id and text under names that no result has, and those
+    names with the real ones."""
+    names = {f"_kept_{i}": c for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed({c: kept for kept, c in names.items()}), names
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't compress like bad ones."""
     model = compression_quality.fit_quality(docs, jobs.training_labels(spark, sf_dir, "quality"))
-    scored = compression_quality.score_quality(docs, model, _others(docs, "doc_id"))
-    return scored.where("score >= 0.3").select(docs.columns)
+    aside, names = _set_aside(docs)
+    scored = compression_quality.score_quality(aside, model, ("text", *names))
+    return scored.where("score >= 0.3").drop("score").withColumnsRenamed(names).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +37,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has."""
-    kept = repeated_windows.remove_repeated_windows(docs, 13, carry=_others(docs, "doc_id", "text", "n_chars"))
+    aside, names = _set_aside(docs)
+    kept = repeated_windows.remove_repeated_windows(aside, 13, carry=tuple(names))
+    kept = kept.select("doc_id", "text", *names).withColumnsRenamed(names)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
