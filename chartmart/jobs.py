@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmart.operators import aliases, cleaning, credits, facts, history, profiling, quality
+from chartmart.operators import aliases, cleaning, credits, facts, history, network, profiling, quality
 from chartmart.plans import archived_questions as aq
 from chartmart.plans import checks, outlook, pipeline, questions
 from chartmart.plans.archived_questions import ArchivedWarehouse
@@ -423,6 +423,30 @@ def forecast_weekly_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_weekly_streams(_main(spark, data_dir).mart_songs_weekly)
 
 
+def next_market_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.next_market_entries(_main(spark, data_dir).daily_song_chart)
+
+
+def artist_collaboration_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    store.ensure_checkpoint_dir(spark)
+    wh = _main(spark, data_dir)
+    credited = credits.song_credits(wh.staged_song_chart, wh.staged_songs, wh.song_uri_map)
+    charted = wh.staged_song_chart.select("track_uri").filter(F.col("track_uri").isNotNull()).distinct()
+    charted = charted.join(wh.song_uri_map.withColumnRenamed("song_id", "_mapped"), "track_uri", "left")
+    songs = charted.select(F.coalesce("_mapped", "track_uri").alias("song_id"))
+    return network.collaboration_network(credited, songs, wh.dim_artist)
+
+
+def lost_chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _main(spark, data_dir)
+    lost = {
+        "songs": history.lost_chart_positions(wh.staged_song_chart, "track_uri", wh.start_date),
+        "artists": history.lost_chart_positions(wh.staged_artist_chart, "artist_uri", wh.start_date),
+    }
+    songs, artists = (df.select(F.lit(chart).alias("chart"), "*") for chart, df in lost.items())
+    return songs.unionByName(artists)
+
+
 def answer_business_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds and publishes the gold tables, then answers from what was stored."""
     root = store.new_run_folder(spark, "gold")
