@@ -151,6 +151,12 @@ MART_ARTIST_PRESENCE_COLUMNS = [
 ]
 
 
+def country_rank() -> F.Column:
+    """The place of a market among all markets of an artist in a week, by presence points."""
+    ranking = Window.partitionBy("artist_uri", "week_start").orderBy(F.col("presence_points").desc_nulls_last())
+    return F.rank().over(ranking).cast("long")
+
+
 def mart_artist_country_weekly_presence(daily_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """Weekly presence of each artist per market, 'global' excluded.
 
@@ -171,9 +177,6 @@ def mart_artist_country_weekly_presence(daily_artists: DataFrame, artists: DataF
     market_week = Window.partitionBy("week_start", "country_code")
     complete = F.bit_count(F.bit_or("day_mask").over(market_week)) == 7
     catalogue = artists.select("artist_uri", F.col("artist_name").alias("catalogue_name"))
-    ranking = Window.partitionBy("artist_uri", "week_start").orderBy(
-        F.col("presence_points").desc_nulls_last()
-    )
     return (
         weekly.withColumn("is_complete_week", complete)
         .join(catalogue, "artist_uri", "left")
@@ -188,7 +191,7 @@ def mart_artist_country_weekly_presence(daily_artists: DataFrame, artists: DataF
             round_half_away(F.col("rank_sum") / F.col("chart_days"), 1).alias("avg_rank"),
             "presence_points",
             "is_complete_week",
-            F.rank().over(ranking).cast("long").alias("country_rank_for_artist_in_week"),
+            country_rank().alias("country_rank_for_artist_in_week"),
         )
     )
 

@@ -10,6 +10,8 @@ and then appending one row to the store's manifest.  Readers resolve a table
 through the manifest, so they see either the previous complete version or the
 new complete version, never a half-written one.  Every publication writes new
 folders, also under a build id used before, so nobody loses files while reading.
+A table published by month can be changed in part: its next version has new folders
+for the months that differ and shares all others with the version before.
 
 A table that grows by day is stored as pieces.  Each write is a piece that holds
 the table's content from one day on and takes the place of everything stored for
@@ -23,9 +25,11 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +41,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("row_count", T.LongType(), False),
         T.StructField("published_at", T.TimestampType(), False),
+        T.StructField("folders", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -78,9 +83,33 @@ def new_build_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], build_id: str | None = None) -> DataFrame:
+def _month_of(day_column: str) -> Column:
+    return F.coalesce(F.date_format(day_column, "yyyy-MM"), F.lit("none"))
+
+
+def _write_months(df: DataFrame, path: str, day_column: str) -> dict[str, int]:
+    """Write a folder for each month; returns these folders with their numbers of rows."""
+    months = df.withColumn(MONTH, _month_of(day_column)).hint("rebalance", MONTH)
+    months.write.partitionBy(MONTH).parquet(path)
+    try:
+        written = df.sparkSession.read.parquet(path).groupBy(F.col(MONTH).cast("string")).count().collect()
+    except AnalysisException as empty:
+        if empty.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        written = []
+    return {f"{path}/{MONTH}={month}": rows for month, rows in written}
+
+
+def publish(
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame],
+    build_id: str | None = None,
+    by_month: dict[str, str] | None = None,
+) -> DataFrame:
     """Write each table as a new version and publish them in the manifest.
 
+    ``by_month`` names the day column of tables that get a folder for each month.
     Returns ``(table_name, row_count)`` of the published versions.  Row counts
     are read back from the written files, not from the plan.
     """
@@ -88,22 +117,74 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], build_
     rows = []
     for name, df in tables.items():
         path = f"{root}/{name}/{new_build_id()}"
-        df.write.parquet(path)
-        count = spark.read.parquet(path).count()
-        rows.append((build_id, name, path, count, datetime.now(timezone.utc)))
+        folders = _write_months(df, path, by_month[name]) if name in (by_month or {}) else {}
+        if folders:
+            count = sum(folders.values())
+        else:  # also a table by month without rows, which needs a file for its columns
+            path = f"{path}/all"
+            df.write.parquet(path)
+            count = spark.read.parquet(path).count()
+        rows.append((build_id, name, path, count, datetime.now(timezone.utc), list(folders) or None))
+    return _announce(spark, root, rows)
+
+
+def _announce(spark: SparkSession, root: str, rows: list[tuple]) -> DataFrame:
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     # One file, so that all tables of a build appear at once.
     manifest.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return manifest.select("table_name", "row_count")
 
 
+def _read_version(spark: SparkSession, version: Row) -> DataFrame:
+    return spark.read.parquet(*(version["folders"] or [version["path"]]))
+
+
+def publish_changes(
+    spark: SparkSession, root: str, changes: dict[str, DataFrame], keys: dict[str, list[str]], by_month: dict[str, str]
+) -> None:
+    """Publish the next version of tables of which some rows differ.
+
+    ``changes`` has for each table the rows that differ, as structs ``old`` and ``new`` (null
+    where a row is new or gone), told apart by ``keys``.  Only months with such rows are
+    written again.  All tables appear at once; a stop before that leaves them as they were."""
+    versions = {r["table_name"]: r for r in current_versions(spark, root).collect()}
+    build_id, rows = new_build_id(), []
+    for name, version in versions.items():
+        folders, count = version["folders"], version["row_count"]
+        path = version["path"]
+        if name in changes and not changes[name].isEmpty():
+            changed, day = changes[name], by_month.get(name)
+            sizes = changed.agg(F.count("new") - F.count("old")).first()[0]
+            kept, touched = [], [path]
+            if folders:
+                both = changed.select(F.explode(F.array(*(_month_of(f"{side}.{day}") for side in ("old", "new")))).alias("month"))
+                months = {r["month"] for r in both.distinct().collect()}
+                kept = [f for f in folders if f.rpartition("=")[2] not in months]
+                touched = [f for f in folders if f not in kept]
+            added = changed.where("new is not null").select("new.*")
+            content = added
+            if touched:
+                same_key = [F.col(k).eqNullSafe(F.col(f"_old.{k}")) for k in keys[name]]
+                gone = changed.where("old is not null").select(F.col("old").alias("_old"))
+                stored = spark.read.parquet(*touched).select(*added.columns)
+                content = stored.join(gone, reduce(and_, same_key), "left_anti").unionByName(added)
+            path, count = f"{root}/{name}/{new_build_id()}", count + sizes
+            if folders:
+                folders = kept + list(_write_months(content, path, day))
+            if not folders:
+                path, folders = f"{path}/all", None
+                content.write.parquet(path)
+        rows.append((build_id, name, path, count, datetime.now(timezone.utc), folders))
+    _announce(spark, root, rows)
+
+
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The latest published version of every table in the store."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}")
     latest = manifest.groupBy("table_name").agg(
-        F.max(F.struct("published_at", "build_id", "path", "row_count")).alias("v")
+        F.max(F.struct("published_at", "build_id", "path", "row_count", "folders")).alias("v")
     )
-    return latest.select("table_name", "v.build_id", "v.path", "v.row_count")
+    return latest.select("table_name", "v.build_id", "v.path", "v.row_count", "v.folders")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -111,7 +192,7 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     row = current_versions(spark, root).filter(F.col("table_name") == table).first()
     if row is None:
         raise FileNotFoundError(f"table {table!r} has not been published under {root}")
-    return spark.read.parquet(row["path"])
+    return _read_version(spark, row)
 
 
 def read_build(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
@@ -123,12 +204,12 @@ def read_build(spark: SparkSession, root: str, tables: list[str]) -> dict[str, D
     wanted = manifest.filter(F.col("table_name").isin(tables))
     # A build id may be used again, so a build is told by the file that announced it.
     builds = wanted.groupBy(F.col("_metadata.file_path").alias("announced")).agg(
-        F.max("published_at").alias("at"), F.map_from_entries(F.collect_list(F.struct("table_name", "path"))).alias("paths")
+        F.max("published_at").alias("at"), F.map_from_entries(F.collect_list(F.struct("table_name", F.struct("path", "folders")))).alias("paths")
     )
     latest = builds.filter(F.size("paths") == len(tables)).orderBy(F.desc("at")).first()
     if latest is None:
         raise FileNotFoundError(f"no build with {', '.join(tables)} has been published under {root}")
-    return {table: spark.read.parquet(latest["paths"][table]) for table in tables}
+    return {table: _read_version(spark, latest["paths"][table]) for table in tables}
 
 
 def write_piece(df: DataFrame, target: str, day_column: str | None = None) -> str:
