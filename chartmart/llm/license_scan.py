@@ -6,7 +6,8 @@ their word bigrams with a template's.  The stretch most like a template begins a
 with one of its bigrams; for each beginning the best end is taken.  A coefficient of t
 needs sizes within a factor of (2 - t) / t, which limits both the stretches and the
 texts that a template has to meet: those that hold one of its few longest words, and
-enough of its bigrams.  Everything is built from Spark's own functions."""
+enough of its bigrams.  Versions of a licence differ in little but a number, so the
+numbers that name a version must be there.  Everything is built from Spark's own functions."""
 
 from __future__ import annotations
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from chartmart.llm.license_templates import TEMPLATES
 
 _GAP = r"[^\p{L}\p{N}]+"
+#: Wordings up to this length only name a licence.
+NOTICE_WORDS = 40
 _WORD_STARTS = r"(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"
 
 
@@ -26,9 +29,16 @@ def _bigrams(words: Column) -> Column:
     return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
 
 
-def _template(name: str, wording: str, threshold: float) -> tuple[str, list[str], list[str], int, int]:
-    """Identifier, words, telling words, the fewest different bigrams to share, and the
-    greatest fitting size."""
+def _numbered(words: list[str]) -> list[list[str]]:
+    """Words with the number after them that a text must have: all of a notice, and those that
+    name a version in longer texts, which also number their sections."""
+    pairs = zip(words, words[1:], strict=False)
+    return [[w, n] for w, n in pairs if n.isdigit() and (len(words) <= NOTICE_WORDS or w in ("version", "v"))]
+
+
+def _template(name: str, wording: str, threshold: float) -> tuple[str, list[str], list[list[str]], list[str], int, int]:
+    """Identifier, words, words with numbers to find, telling words, the fewest different
+    bigrams to share, and the greatest fitting size."""
     words = re.findall(r"[^\W_]+", wording.lower())
     size = len(words) - 1
     least = math.ceil(size * threshold / (2 - threshold) - 1e-9)
@@ -36,7 +46,7 @@ def _template(name: str, wording: str, threshold: float) -> tuple[str, list[str]
     # Each word that a text lacks costs a bigram of its own: one of any ``missing`` + 1 is there.
     telling = sorted(set(words), key=lambda w: (-len(w), w))[: missing + 1]
     repeated = size - len(set(zip(words, words[1:], strict=False)))
-    return name, words, telling, least - repeated, math.floor(size * (2 - threshold) / threshold + 1e-9)
+    return name, words, _numbered(words), telling, least - repeated, math.floor(size * (2 - threshold) / threshold + 1e-9)
 
 
 def _kept(column: Column, name: str) -> tuple[str, Column]:
@@ -85,13 +95,21 @@ def scan_licenses(
     Returns ``doc_id``, ``passage`` (number of the line in which it begins), ``license``,
     ``similarity`` and ``notice`` (the passage itself).  Passages of a text don't overlap;
     each gets the most similar template, ties going to the longer passage, then to the first
-    identifier by name.  Words are runs of letters and digits in lower case.  Texts that are null or hold no notice have no row;
+    identifier by name.  A wording with a version number only matches that version.  Rows with
+    the same id and text give one result.  Words are runs of letters and digits in lower case.  Texts that are null or hold no notice have no row;
     other columns are ignored."""
     known = [_template(*t, threshold) for t in templates]
     wordings = docs.sparkSession.createDataFrame(
-        known, "license string, words array<string>, telling array<string>, fewest int, most int"
-    ).select("license", _bigrams(F.col("words")).alias("known"), "telling", "fewest", "most")
-    telling = F.lit(sorted({word for t in known for word in t[2]}))
+        known, "license string, words array<string>, numbered array<array<string>>, telling array<string>, fewest int, most int"
+    ).select(
+        "license",
+        _bigrams(F.col("words")).alias("known"),
+        F.transform("numbered", lambda pair: F.xxhash64(pair[0], pair[1])).alias("numbered"),
+        "telling",
+        "fewest",
+        "most",
+    )
+    telling = F.lit(sorted({word for t in known for word in t[3]}))
 
     plain = F.split(F.trim(F.lower(F.regexp_replace("text", _GAP, " "))), " ")
     texts = docs.where("text is not null").select("doc_id", "text").select(*_kept(plain, "words"))
@@ -106,7 +124,8 @@ def scan_licenses(
 
     def alike(s: Column) -> Column:
         shared = F.array_intersect(F.slice("bigrams", s.begin + 1, s.end - s.begin + 1), F.col("known"))
-        return (s.similarity >= threshold) & (F.size(shared) >= F.col("fewest"))
+        same_version = F.size(F.array_except("numbered", shared)) == 0
+        return (s.similarity >= threshold) & (F.size(shared) >= F.col("fewest")) & same_version
 
     near = near.select("doc_id", "text", F.filter("stretches", alike).alias("found")).where(F.size("found") > 0)
     found = near.groupBy("doc_id", "text").agg(F.flatten(F.collect_list("found")).alias("found"))

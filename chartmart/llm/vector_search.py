@@ -10,6 +10,7 @@ length alone; what remains is multiplied out."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,19 @@ QUERIES = 1024
 #: From this cosine on, the largest coordinate tells more than the length.
 STEEP = 0.6
 _BLOCK = "longest double, size int, ids binary, vectors binary"
-_BEST = "query_id long, vec_id long, score long"
+_BEST = "query_id long, query_copy long, vec_id long, score long"
 
 
 def whole_vectors(rows: DataFrame, scale: float = 256.0) -> DataFrame:
-    """``vec_id`` and ``vector`` with each component x as floor(scale * x), one row
-    for each id (of repeated ids, the smallest vector).  Rows without an id, and null
-    or empty vectors or those with null or non-finite components, are left out."""
+    """``vec_id`` and ``vector`` with each component x as floor(scale * x), and ``copy``, which
+    numbers the rows of a repeated id.  Rows without an id, and null or empty vectors or
+    those with null or non-finite components, are left out."""
     real = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall(real, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = rows.where("vec_id is not null").where(F.size("embedding") > 0).where(sound)
     whole = whole.select("vec_id", F.transform(real, lambda x: F.floor(x * scale)).alias("vector"))
-    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    copy = F.row_number().over(Window.partitionBy("vec_id").orderBy("vector"))
+    return whole.select("vec_id", copy.cast("long").alias("copy"), "vector")
 
 
 def _blocks(vectors: DataFrame, most: int) -> DataFrame:
@@ -43,7 +45,8 @@ def _blocks(vectors: DataFrame, most: int) -> DataFrame:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths = batch["vec_id"].to_numpy(), batch["length"].to_numpy()
+            ids = np.stack([batch["vec_id"].to_numpy(), batch["copy"].to_numpy()], 1)
+            lengths = batch["length"].to_numpy()
             size = batch["size"].to_numpy()
             flat, ends = batch["vector"].flatten().to_numpy(), np.r_[0, np.cumsum(size)]
             edges = np.flatnonzero(np.r_[True, size[1:] != size[:-1], True]) if len(size) else np.zeros(1, int)
@@ -55,19 +58,19 @@ def _blocks(vectors: DataFrame, most: int) -> DataFrame:
                     )
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    rows = vectors.select("vec_id", "vector", length.alias("length"), F.size("vector").alias("size"))
-    rows = rows.repartitionByRange(F.desc("length")).sortWithinPartitions("size", F.desc("length"), "vec_id")
+    rows = vectors.select("vec_id", "copy", "vector", length.alias("length"), F.size("vector").alias("size"))
+    rows = rows.repartitionByRange(F.desc("length")).sortWithinPartitions("size", F.desc("length"), "vec_id", "copy")
     return rows.mapInArrow(packed, _BLOCK)
 
 
 def _matrix(ids: bytes, vectors: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and rows; floats where every product is exact in them, as they multiply faster."""
+    """Ids with copy numbers, and rows; floats where every product is exact in them, as they multiply faster."""
     rows = np.frombuffer(vectors, np.int64).reshape(-1, size)
     safe = float(np.abs(rows.astype(float)).max()) ** 2 * size < 2**52
-    return np.frombuffer(ids, np.int64), rows.astype(float) if safe else rows
+    return np.frombuffer(ids, np.int64).reshape(-1, 2), rows.astype(float) if safe else rows
 
 
-def _best(query: np.ndarray, own: int, floor: float, ids: np.ndarray, rows: np.ndarray, lengths: np.ndarray, k: int):
+def _best(query: np.ndarray, own: list[int], floor: float, ids: np.ndarray, rows: np.ndarray, lengths: np.ndarray, k: int):
     """The query's k best rows of a bucket (sorted by falling length) of at least ``floor``."""
     reach = float(np.sqrt(query.astype(float) @ query.astype(float)))
     pick = slice(None)
@@ -88,12 +91,12 @@ def _best(query: np.ndarray, own: int, floor: float, ids: np.ndarray, rows: np.n
     if rows.dtype != query.dtype:
         rows, query = rows.astype(np.int64), query.astype(np.int64)
     scores = (rows @ query).astype(np.int64)
-    keep = np.flatnonzero((ids != own) & (scores >= floor))
+    keep = np.flatnonzero((ids != own).any(1) & (scores >= floor))
     if len(keep) > k:
         kth = np.partition(scores[keep], len(keep) - k)[len(keep) - k]
         keep = keep[scores[keep] >= kth]
-    keep = keep[np.lexsort((ids[keep], -scores[keep]))][:k]
-    return ids[keep].tolist(), scores[keep].tolist()
+    keep = keep[np.lexsort((ids[keep, 0], -scores[keep]))][:k]
+    return ids[keep, 0].tolist(), scores[keep].tolist()
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -101,8 +104,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 
     Both as ``whole_vectors`` returns them.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, a query doesn't meet
-    the vector of its own id, and vectors of another size aren't compared.  Products
-    must fit in 64 bits."""
+    its own row, and vectors of another size aren't compared.  Rows that repeat an id are
+    vectors and queries of their own.  Products must fit in 64 bits."""
     none = np.iinfo(np.int64).min
 
     def lengths_of(rows: np.ndarray) -> np.ndarray:
@@ -111,7 +114,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     _, arrow = schemas(_BEST)
     buckets = _blocks(vectors, BUCKET)
     # One bucket for each vector size: bounded, whatever the number of vectors.
-    longest = buckets.groupBy("size").agg(F.max_by(F.struct("ids", "vectors"), "longest").alias("top")).select("size", "top.*").collect()
+    longest = buckets.groupBy("size").agg(
+        F.max_by(F.struct("ids", "vectors"), "longest").alias("top"), F.count(F.lit(1)).alias("buckets")
+    ).select("size", "top.*", "buckets").collect()
     tops = {r["size"]: (bytes(r["ids"]), bytes(r["vectors"])) for r in longest}
 
     def floors(ids: np.ndarray, rows: np.ndarray, size: int) -> list[float]:
@@ -130,18 +135,20 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
                     floor_of = {pair["q_ids"]: floors(asked, wanted, pair["size"])}
                 ids, rows = _matrix(pair["ids"], pair["vectors"], pair["size"])
                 lengths = lengths_of(rows)
-                out: tuple[list, list, list] = ([], [], [])
+                out: tuple[list, ...] = ([], [], [], [])
                 for query, own, floor in zip(wanted, asked.tolist(), floor_of[pair["q_ids"]], strict=True):
                     near, scores = _best(query, own, floor, ids, rows, lengths, k)
-                    out[0].extend([own] * len(near))
-                    out[1].extend(near)
-                    out[2].extend(scores)
+                    out[0].extend([own[0]] * len(near))
+                    out[1].extend([own[1]] * len(near))
+                    out[2].extend(near)
+                    out[3].extend(scores)
                 yield made(arrow, *out)
 
-    lanes = 64
+    # Every lane gets all queries, so lanes grow slower than the work.
+    lanes = max(64, 2 * isqrt(sum(r["buckets"] for r in longest)))
     asked = _blocks(queries, QUERIES).select("size", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     pairs = buckets.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int")).join(asked, ["lane", "size"])
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "query_copy").orderBy(F.desc("score"), "vec_id")
     found = pairs.select("size", "ids", "vectors", "q_ids", "q_vectors").mapInArrow(multiplied, _BEST)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
