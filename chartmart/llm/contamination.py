@@ -41,13 +41,34 @@ def _sequences(words: np.ndarray) -> np.ndarray:
     return window_hashes(prefix_sums(words), min(SEQUENCE, len(words))) if len(words) else np.zeros(0, np.uint64)
 
 
+class TermStatistics:
+    """What BM25 needs to know of a whole benchmark: number, mean and greatest length of its
+    items with words, and in how many of them each term occurs."""
+
+    def __init__(self, items: list[tuple[int, str | None, str | None]]) -> None:
+        lengths, terms = [], [np.zeros(0, np.uint64)]
+        for _, *texts in items:
+            words = np.concatenate([_word_hashes(text) for text in texts])
+            if len(words):
+                lengths.append(len(words))
+                terms.append(np.unique(words))
+        self.items = len(lengths)
+        self.mean = max(1.0, float(np.mean(lengths))) if lengths else 1.0
+        self.longest = max(lengths, default=1)
+        self.terms, self.spread = np.unique(np.concatenate(terms), return_counts=True)
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        spread = self.spread[np.searchsorted(self.terms, terms)]
+        return np.log(1 + (self.items - spread + 0.5) / (spread + 0.5))
+
+
 class BenchmarkIndex:
     """Postings of (item, weight) by term.
 
     Weights are BM25 term weights as a share of the item's sum, so that an item
     which a passage holds in full scores 1."""
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]]) -> None:
+    def __init__(self, items: list[tuple[int, str | None, str | None]], whole: TermStatistics) -> None:
         self.ids, self.questions, self.answers = [], [], []
         texts = []
         for item, question, answer in items:
@@ -57,15 +78,15 @@ class BenchmarkIndex:
                 self.questions.append((len(q), _sequences(q)))
                 self.answers.append((len(a), _sequences(a)))
                 texts.append(np.concatenate([q, a]))
-        self.longest = max(map(len, texts), default=1)
+        self.longest = whole.longest
         owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
         pairs, counts = np.unique(np.stack([np.concatenate(texts or [np.zeros(0, np.uint64)]), owner.astype(np.uint64)]), axis=1, return_counts=True)
         self.terms, first, spread = np.unique(pairs[0], return_index=True, return_counts=True)
         self.edges = np.r_[first, pairs.shape[1]].astype(np.int64)
         self.items = pairs[1].astype(np.int64)
         length = np.array([len(t) for t in texts], float)
-        rarity = np.repeat(np.log(1 + (len(texts) - spread + 0.5) / (spread + 0.5)), spread)
-        norm = K1 * (1 - B + B * length / max(1.0, length.mean() if len(length) else 1.0))
+        rarity = np.repeat(whole.rarity(self.terms), spread)
+        norm = K1 * (1 - B + B * length / whole.mean)
         weight = rarity * counts * (K1 + 1) / (counts + norm[self.items])
         self.weight = weight / np.bincount(self.items, weight, len(texts))[self.items]
         self.highest = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
@@ -174,7 +195,8 @@ def find_leaks(
 
     Returns a row for each leak: ``doc_id``, ``item_id``, ``weight``, ``question_share``,
     ``answer_share`` and the word range of the passage.  Items without words are never
-    found, texts without words (or null) have no leaks; other columns are ignored."""
+    found, texts without words (or null) have no leaks; other columns are ignored.  Repeated items count
+    once; repeated rows of ``docs`` each have their leaks."""
     _, arrow = schemas(_LEAKS)
     items = [tuple(r) for r in benchmark.select("item_id", "question", "answer").distinct().orderBy("item_id").toLocalIterator()]
 
@@ -190,9 +212,11 @@ def find_leaks(
 
         return docs.select("doc_id", "text").mapInArrow(found, _LEAKS)
 
-    out = search(BenchmarkIndex(items[:INDEX_ITEMS]))
+    # Weights and passages are those of the whole benchmark, whatever an index holds of it.
+    whole = TermStatistics(items)
+    out = search(BenchmarkIndex(items[:INDEX_ITEMS], whole))
     for i in range(INDEX_ITEMS, len(items), INDEX_ITEMS):
-        out = out.unionByName(search(BenchmarkIndex(items[i : i + INDEX_ITEMS])))
+        out = out.unionByName(search(BenchmarkIndex(items[i : i + INDEX_ITEMS], whole)))
     return out
 
 
