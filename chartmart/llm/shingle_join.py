@@ -5,15 +5,17 @@ rare ones first.  Two sets of Jaccard similarity t or more share at least t of t
 set's shingles, so with n shingles each and o = ceil(t * n), their first n - o + m shingles
 have at least m in common.  A longer prefix thus asks for more shared shingles and
 lets fewer strangers through, but costs more to compare; each text takes the m that
-promises the least work by the estimated frequency of its shingles.
+promises the least work by the estimated frequency of its shingles.  Sets of too different
+sizes can't be similar, so they never become a pair.
 
 Texts with equal sets count as one from the start.  Where a shingle is common to many
 texts, these are first compared with one of them only.  If that leaves them in several
-groups, the texts are compared in blocks, as matrices of sets and shingles."""
+groups, texts of different groups are compared in blocks, as matrices of sets and shingles."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,14 @@ from chartmart.llm.rolling import byte_sums, mix, prefix_sums, run_hashes, windo
 from chartmart.operators.components import connected_components
 from chartmart.sources.store import ensure_checkpoint_dir
 
-#: Counters that estimate how frequent shingles are, and the parts they are added up in.
-COUNTERS, SLICES = 1 << 20, 16
+#: Least and most counters that estimate how frequent shingles are, and the parts they are added up in.
+COUNTERS, MOST_COUNTERS, SLICES = 1 << 20, 1 << 23, 16
+#: Bits that mark which texts are needed.
+MARKS = 1 << 25
 #: Most shingles that a pair's prefixes may have to share.
 MOST_SHARED = 4
+#: Sizes of similar sets are at most this many bands apart.
+BANDS = 4
 #: A shingle of more texts than this is first compared with one of them.
 CROWD = 16
 #: Sets in a block of a crowd, and shingles that a matrix of them has at once.
@@ -57,53 +63,67 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """Texts by shingle, counted in COUNTERS buckets: its size doesn't depend on ``docs``."""
+    """Texts by shingle, counted in a power of two of counters: more for a larger corpus, or
+    rare shingles would no longer stand out, but never more than MOST_COUNTERS."""
     _, arrow = schemas("slice int, counts binary")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(MOST_COUNTERS, max(COUNTERS, 1 << (size // 64).bit_length()))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(counters, np.uint32)
         for batch in small(batches):
             sets = [shingle_set(text, width) for text in column_bytes(batch, "text")]
             if sets:
-                counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
+                np.add.at(counts, _counter(np.concatenate(sets), counters), 1)
         yield made(arrow, list(range(SLICES)), [planes.squeeze(c) for c in counts.reshape(SLICES, -1)])
 
     def added(table: pa.Table) -> pa.Table:
-        total = sum(planes.expand(c, np.uint32).astype(np.int64) for c in table["counts"].to_pylist())
-        return pa.Table.from_batches([made(arrow, table["slice"][:1], [total.astype(np.uint32).tobytes()])])
+        total = np.zeros(counters // SLICES, np.int64)
+        for counts in table["counts"]:
+            total += planes.expand(counts.as_py(), np.uint32)
+        # Beyond this, which of two shingles is rarer no longer matters.
+        return pa.Table.from_batches([made(arrow, table["slice"][:1], [np.minimum(total, 65535).astype(np.uint16).tobytes()])])
 
     slices = docs.select("text").mapInArrow(counted, "slice int, counts binary").groupBy("slice")
     rows = sorted(slices.applyInArrow(added, "slice int, counts binary").collect())
-    return np.frombuffer(b"".join(r["counts"] for r in rows), np.uint32) if rows else np.zeros(COUNTERS, np.uint32)
+    return np.frombuffer(b"".join(r["counts"] for r in rows), np.uint16) if rows else np.zeros(counters, np.uint16)
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+def _counter(shingles: np.ndarray, counters: int) -> np.ndarray:
+    return (shingles & np.uint64(counters - 1)).astype(np.int64)
 
 
 class PrefixFilter:
     """Chooses prefixes, and names sets so that equal sets have equal names.
 
-    A name's two lowest bits hold the number of shingles to share, less one."""
+    A name's two lowest bits hold the number of shingles to share, less one, and the eight
+    above them the band of the set's size."""
 
     def __init__(self, frequencies: np.ndarray, percent: int) -> None:
         self.frequencies, self.percent = frequencies, percent
         self.usual = int(np.median(frequencies))
+        self.band = max(log(100 / percent), 0.01) / BANDS * (1 + 1e-9)
 
     def prefix(self, shingles: np.ndarray) -> tuple[int, np.ndarray]:
         """The set's name and its prefix."""
         n = len(shingles)
-        often = self.frequencies[_counter(shingles)].astype(np.int64)
+        often = self.frequencies[_counter(shingles, len(self.frequencies))].astype(np.int64)
         order = np.lexsort((shingles, often))
         least = -(-self.percent * n // 100)
         choices = np.arange(1, min(MOST_SHARED, least) + 1)
         # Partners by chance fill every counter alike; those above that are likely real.
         partners = np.cumsum(np.maximum(often[order] - self.usual, 0) + 0.01)[n - least + choices - 1]
         shared = int(choices[np.argmin(partners * (1 + 8 / choices**2))])
-        name = int(mix(shingles.sum(keepdims=True) + np.uint64(n))[0]) & ~3 | shared - 1
+        band = min(255, int(log(n) / self.band))
+        name = int(mix(shingles.sum(keepdims=True) + np.uint64(n))[0]) & ~1023 | band << 2 | shared - 1
         return name - (1 << 64) if name >> 63 else name, shingles[order[: n - least + shared]]
 
 
+def _similar_sizes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether sets of these names may be similar, going by their sizes."""
+    return np.abs((left >> 2 & 255) - (right >> 2 & 255)) <= BANDS
+
+
 def _summed(left: np.ndarray, right: np.ndarray, shared: np.ndarray, enough: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each pair once, with all that its sets share."""
     if not len(left):
@@ -138,6 +158,8 @@ def _candidates(table: pa.Table, slots: int) -> pa.Table:
         enough.append(np.ones(b - a - 1, bool))
         crowds.append(tuple(owners[a:b].tolist()))
     left, right, enough = np.concatenate(left), np.concatenate(right), np.concatenate(enough)
+    near = _similar_sizes(left, right)
+    left, right, enough = left[near], right[near], enough[near]
     left, right, shared, enough = _summed(left, right, np.ones(len(left), np.int64), enough)
     slot = keyblocks.part_of(mix(left.view(np.uint64) ^ mix(right.view(np.uint64))), slots)
     order = np.argsort(slot, kind="stable")
@@ -164,11 +186,27 @@ def _to_try(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([made(_TRIED_ARROW, left[keep], right[keep])])
 
 
+def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    Ids set bits in a table of bounded size that every task can have, so that texts nobody
+    asks for aren't shuffled."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    marks = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks")
+    )
+    placed = texts.withColumn("_bucket", F.bitmap_bucket_number(place)).withColumn("_bit", F.bitmap_bit_position(place))
+    marked = F.expr("getbit(cast(conv(hex(substring(_marks, cast(_bit div 8 + 1 as int), 1)), 16, 10) as int), cast(_bit % 8 as int)) = 1")
+    return placed.join(F.broadcast(marks), "_bucket").where(marked).select(texts.columns)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are truly similar, by their texts."""
     one = sets.groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
     pairs = pairs.join(one.select(F.col("kind").alias("a"), F.col("doc_id").alias("doc_a")), "a")
     pairs = pairs.join(one.select(F.col("kind").alias("b"), F.col("doc_id").alias("doc_b")), "b")
+    pairs = pairs.checkpoint()
+    docs = _needed(docs, pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")))
     pairs = pairs.join(docs.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a")), "doc_a")
     pairs = pairs.join(docs.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b")), "doc_b")
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,18 +263,26 @@ def _block_links(block: dict, other: dict, percent: int) -> tuple[np.ndarray, np
 
 
 def _links_in_crowds(crowds: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between all similar members of each crowd (``crowd``, ``node``).
-
-    Members are dealt to blocks of about BLOCK_SETS sets; two blocks that have a crowd in
-    common are compared as matrices, so that no row is made for a pair of texts."""
-    home = crowds.groupBy("node").agg(F.min("crowd").alias("home")).checkpoint()
-    blocks = home.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    home = home.join(blocks, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block"))
-    ids = sets.groupBy(F.col("kind").alias("node")).agg(F.min("doc_id").alias("doc_id")).join(home, "node")
-    packed = texts.join(ids, "doc_id").select("block", "node", "text").groupBy("block")
+    """Links between similar members of each crowd (``crowd``, ``node``) that are still in
+    different groups (``component``).
+
+    Members are dealt to blocks of about BLOCK_SETS sets, those of a crowd's largest group
+    apart from all others.  Two blocks that have a crowd in common are compared as matrices,
+    so that no row is made for a pair of texts, unless all their members are in one group."""
+    home = crowds.groupBy("node").agg(F.min("crowd").alias("home"), F.min("component").alias("component"))
+    sizes = home.groupBy("home", "component").count()
+    largest = sizes.groupBy("home").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    home = home.join(largest, "home").withColumn("joined", F.when(F.col("component") == F.col("largest"), F.col("component")))
+    home = home.select("node", "home", "joined").checkpoint()
+    blocks = home.groupBy("home", F.col("joined").isNull().alias("apart")).agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    home = home.withColumn("apart", F.col("joined").isNull()).join(blocks, ["home", "apart"])
+    home = home.select("node", "joined", F.xxhash64("home", "apart", F.pmod(F.xxhash64("node"), "blocks")).alias("block"))
+    ids = sets.groupBy(F.col("kind").alias("node")).agg(F.min("doc_id").alias("doc_id")).join(home, "node").checkpoint()
+    packed = _needed(texts, ids).join(ids, "doc_id").select("block", "node", "text").groupBy("block")
     packed = packed.applyInArrow(lambda table: _packed(table, width), _BLOCK).checkpoint()
-    meeting = crowds.join(home, "node").select("crowd", "block").distinct()
-    pairs = meeting.join(meeting.select("crowd", F.col("block").alias("other")), "crowd").where("block <= other")
+    meeting = crowds.join(home, "node").select("crowd", "block", "joined").distinct()
+    others = meeting.select("crowd", F.col("block").alias("other"), F.col("joined").alias("other_joined"))
+    pairs = meeting.join(others, "crowd").where("block <= other and (joined = other_joined) is not true")
     sides = [packed.select(F.col("block").alias(key), F.struct("nodes", "sizes", "shingles").alias(f"{key}_sets")) for key in ("block", "other")]
     pairs = pairs.select("block", "other").distinct().join(sides[0], "block").join(sides[1], "other")
 
@@ -292,7 +338,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     crowds = crowds.select(F.xxhash64("crowd").alias("crowd"), F.explode("crowd").alias("node")).checkpoint()
     placed = crowds.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    mixed = crowds.join(mixed.select("crowd"), "crowd", "left_semi").checkpoint()
+    mixed = placed.join(mixed.select("crowd"), "crowd", "left_semi").select("crowd", "node", "component").checkpoint()
     if not mixed.isEmpty():
         groups = connected_components(links.unionByName(_links_in_crowds(mixed, texts, sets, width, percent)))
 

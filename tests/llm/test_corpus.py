@@ -116,6 +116,24 @@ def test_near_duplicates_match_brute_force(docs, no_docs):
     assert shingle_join.near_duplicates(no_docs).count() == 0
 
 
+def test_sets_of_unlike_sizes_are_never_paired():
+    chosen = shingle_join.PrefixFilter(np.zeros(1 << 10, np.uint16), 75)
+    names = {n: np.array([chosen.prefix(np.arange(n, dtype=np.uint64))[0]]) for n in (1, 3, 4, 75, 99, 100, 133, 300, 400, 1000)}
+    for a in names:
+        for b in names:
+            if min(a, b) >= 0.75 * max(a, b):
+                assert shingle_join._similar_sizes(names[a], names[b]).all()
+            if 2 * min(a, b) <= max(a, b):
+                assert not shingle_join._similar_sizes(names[a], names[b]).any()
+
+
+def test_only_texts_that_are_compared_are_shuffled(spark):
+    texts = spark.range(-500, 20_000).selectExpr("id as doc_id", "'text' as text")
+    wanted = spark.range(-500, 20_000, 100).toDF("doc_id")
+    kept = {r["doc_id"] for r in shingle_join._needed(texts, wanted).collect()}
+    assert kept >= set(range(-500, 20_000, 100)) and len(kept) < 250
+
+
 def test_blocks_of_a_crowd_link_up_like_all_pairs():
     rng = random.Random(3)
     sets = [np.unique(np.array([rng.randrange(12) for _ in range(rng.randint(3, 9))], np.uint64)) for _ in range(40)]
