@@ -148,7 +148,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     lanes = max(64, 2 * isqrt(sum(r["buckets"] for r in longest)))
     asked = _blocks(queries, QUERIES).select("size", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    pairs = buckets.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int")).join(asked, ["lane", "size"])
+    # Queries times lanes are far more than they look before they multiply: too much to broadcast.
+    laned = buckets.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
+    pairs = laned.join(asked.hint("merge"), ["lane", "size"])
     best = Window.partitionBy("query_id", "query_copy").orderBy(F.desc("score"), "vec_id")
     found = pairs.select("size", "ids", "vectors", "q_ids", "q_vectors").mapInArrow(multiplied, _BEST)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -277,6 +277,14 @@ def test_rows_that_repeat_an_id_are_vectors_of_their_own(spark):
     assert vector_search.top_products(whole.limit(0), whole.limit(0)).collect() == []
 
 
+def test_queries_do_not_pass_through_the_driver(spark):
+    rows = spark.range(500).selectExpr("id as vec_id", "array(double(id % 7), double(id % 11)) as embedding")
+    whole = vector_search.whole_vectors(rows)
+    found = vector_search.top_products(whole, whole.where("vec_id % 50 = 0"))
+    assert len(found.collect()) == 50
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, (rng.normal(size=6) * rng.choice([0.1, 1, 5])).tolist()) for i in range(300)]
