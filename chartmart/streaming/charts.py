@@ -125,7 +125,8 @@ def weekly_song_streams(
     """
     resolved = (
         staging.staged_song_chart(stream, start_date)
-        .join(uri_map.withColumnRenamed("song_id", "_mapped"), "track_uri", "left")
+        # Every micro-batch joins anew; broadcasts would send the map through the driver each time.
+        .join(uri_map.withColumnRenamed("song_id", "_mapped").hint("merge"), "track_uri", "left")
         .select(
             iso_monday("chart_date").alias("week_start"),
             "country_code",

@@ -185,6 +185,18 @@ def test_streaming_weekly_totals_equal_batch(spark, data_root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_micro_batches_do_not_broadcast_the_song_map(spark, tmp_path, capsys):
+    uri_map = spark.createDataFrame([("t:1", "song")], "track_uri string, song_id string")
+    raw(spark, "charts_songs_daily", [{"date": "2025-01-06", "rank": "1", "uri": "t:1", "streams": "5"}]).write.parquet(f"{tmp_path}/landing")
+    stream = charts.read_landing(spark, f"{tmp_path}/landing", 100)
+    query = charts.weekly_song_streams(stream, uri_map, f"{tmp_path}/state", f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert charts.read_weekly_song_streams(spark, f"{tmp_path}/state").first()["song_id"] == "song"
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize("stop_at", ["_weekly", "_list_version"])
 def test_a_stop_while_weeks_are_replaced_loses_nothing(spark, tmp_path, monkeypatch, stop_at):
     rows = [{"date": f"2025-01-0{d}", "rank": str(d), "uri": "t:1", "streams": str(10**d)} for d in (6, 7, 8)]
