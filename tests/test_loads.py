@@ -108,6 +108,12 @@ def chart_days(spark, days, uri):
     return spark.createDataFrame(rows, raw_schema("charts_songs_daily"))
 
 
+def test_digests_tell_different_rows_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", None), ("ab", "c"), ("a", "bc"), ("", "a"), (None, None), (None, None)]
+    table = spark.createDataFrame(rows, "x string, y string")
+    assert table.select(*loads.row_digest(table)).distinct().count() == len(set(rows))
+
+
 def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path):
     target = str(tmp_path / "charts_songs_daily")
     for first in range(1, 11):
