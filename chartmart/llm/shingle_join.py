@@ -186,8 +186,8 @@ def _to_try(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([made(_TRIED_ARROW, left[keep], right[keep])])
 
 
-def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose ``doc_id`` is in ``ids``, and a few others.
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` with a column ``_marked``, true for rows whose ``doc_id`` is in ``ids`` and a few others.
 
     Ids set bits in a table of bounded size that every task can have, so that texts nobody
     asks for aren't shuffled."""
@@ -197,7 +197,21 @@ def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
     )
     placed = texts.withColumn("_bucket", F.bitmap_bucket_number(place)).withColumn("_bit", F.bitmap_bit_position(place))
     marked = F.expr("getbit(cast(conv(hex(substring(_marks, cast(_bit div 8 + 1 as int), 1)), 16, 10) as int), cast(_bit % 8 as int)) = 1")
-    return placed.join(F.broadcast(marks), "_bucket").where(marked).select(texts.columns)
+    return placed.join(F.broadcast(marks), "_bucket", "left").select(*texts.columns, F.coalesce(marked, F.lit(False)).alias("_marked"))
+
+
+def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``doc_id`` is in ``ids``, and a few others."""
+    return _marked(texts, ids).where("_marked").drop("_marked")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` isn't in ``ids``; only those that may be are shuffled."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    ids = ids.select("doc_id").checkpoint()
+    marked = _marked(docs, ids)
+    others = marked.where("_marked").join(ids, "doc_id", "left_anti")
+    return marked.where("not _marked").unionByName(others).select(docs.columns)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:

@@ -32,7 +32,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Of near-duplicate documents, the one with the smallest id."""
     groups = shingle_join.near_duplicates(docs)
     later = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return shingle_join.without_ids(docs, later)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Documents that hold no benchmark item."""
     items = contamination.question_and_answer(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     leaks = contamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return shingle_join.without_ids(docs, leaks)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

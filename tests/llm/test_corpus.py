@@ -134,6 +134,16 @@ def test_only_texts_that_are_compared_are_shuffled(spark):
     assert kept >= set(range(-500, 20_000, 100)) and len(kept) < 250
 
 
+def test_texts_that_stay_are_not_shuffled(spark):
+    docs = spark.range(0, 20_000).selectExpr("nullif(id div 2, 7) as doc_id", "'text' as text", "id")
+    gone = spark.range(0, 10_000, 100).toDF("doc_id")
+    kept = shingle_join.without_ids(docs, gone)
+    assert kept.columns == docs.columns
+    assert sorted(r["id"] for r in kept.collect()) == [i for i in range(20_000) if i // 2 % 100]
+    # Of the rows that stay, only the few that share a mark with one that goes are joined by id.
+    assert shingle_join._marked(docs, gone).where("_marked").count() < 300
+
+
 def test_blocks_of_a_crowd_link_up_like_all_pairs():
     rng = random.Random(3)
     sets = [np.unique(np.array([rng.randrange(12) for _ in range(rng.randint(3, 9))], np.uint64)) for _ in range(40)]
