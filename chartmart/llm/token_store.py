@@ -32,6 +32,8 @@ from chartmart.llm.batches import column_bytes, made, schemas, small
 from chartmart.llm.rolling import SPACE, byte_sums, run_hashes
 
 BLOCK_IDS = 16_384
+#: Bytes of text that are encoded at once, as this takes some sixty times their memory.
+AT_ONCE = 1_000_000
 _BLOCKS = "shard int, chunk int, within long, n_ids long, doc_ids binary, lengths binary, blocks array<array<binary>>"
 _NO_ID = np.iinfo(np.int64).min
 _TOKENS = "doc_id long, start long, n_tokens long, ids binary"
@@ -76,6 +78,12 @@ class ChunkEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
+        stretch = np.cumsum([0, *map(len, texts)])[:-1] // AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(texts)]
+        ids, lengths = zip(*(self._encode(texts[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True)
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = b"".join(texts)
         ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         begins = np.r_[0, ends[:-1]].astype(np.int64)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -182,6 +183,20 @@ def test_token_store_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_encoding_many_texts_takes_little_memory():
+    encoder = token_store.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(9)
+    texts = [b"", *(invented(rng, 300).encode() for _ in range(20)), b""] * 200
+    one_by_one = [encoder.encode([text]) for text in texts]
+    tracemalloc.start()
+    ids, lengths = encoder.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (ids == np.concatenate([i for i, _ in one_by_one])).all()
+    assert lengths.tolist() == [len(i) for i, _ in one_by_one]
+    assert peak < 25 * sum(map(len, texts))
+
+
 def test_tree_encoding_equals_plain_encoding():
     tree = tree_bpe.TreeEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), leaf_bytes=8)
     rng = random.Random(5)
