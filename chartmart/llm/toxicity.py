@@ -7,6 +7,9 @@ the classes share the last word on what is rare, a rare expression speaks for a
 as far as its counts do.  Counts are the number of texts that have an expression, so a text
 that repeats itself counts once.
 
+Every labelled text takes part.  Words and pairs are hashed to counters.  In a large corpus
+some share a counter, where their counts add up; none is left out.  So a model fits in memory however many texts it has learned from.
+
 A text is scored by the difference of its two log-likelihoods, divided by its length.  A few
 insults among hundreds of ordinary words hardly move that, so the most telling word and the
 three most telling ones are further features.  A logistic curve makes them a probability."""
@@ -14,26 +17,32 @@ three most telling ones are further features.  A logistic curve makes them a pro
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmart.llm import planes
 from chartmart.llm.batches import column_bytes, made, schemas, small
-from chartmart.llm.logistic import fit_logistic, probability
+from chartmart.llm.logistic import fit_logistic_rows, probability
 from chartmart.llm.rolling import byte_sums, mix, run_hashes, word_spans
 
 DISCOUNT = 0.75
 FEATURES = ("ratio", "worst", "worst_three")
-#: Stands before a text's first word; as the word before, 0 marks the count of a single word.
+#: Stands before a text's first word.
 START = np.uint64(1)
 
 #: Everything but ASCII letters and letters outside ASCII parts words.
 _GAP = np.ones(256, bool)
 _GAP[65:91] = _GAP[97:123] = _GAP[128:] = False
-_COUNTS = "before long, word long, toxic long, ordinary long"
+#: Fewest and most counters of words.  For pairs there are MORE_PAIRS times as many, and for
+#: first words of pairs one of FEWER_FIRST.
+COUNTERS, MOST_COUNTERS, MORE_PAIRS, FEWER_FIRST = 1 << 16, 1 << 22, 2, 4
+#: Parts that the counters are added up in, and expressions that a task gathers before it sends them.
+SLICES, GATHER = 64, 2_000_000
+_FOUND = "slice int, cells binary, toxic binary, ordinary binary, before binary"
 
 
 def _words(text: bytes | None) -> np.ndarray:
@@ -50,131 +59,161 @@ def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) ^ words)
 
 
-def _count_texts(texts: DataFrame) -> DataFrame:
-    """In how many toxic and ordinary texts (``text``, ``label``) each word and pair occurs."""
-    schema, arrow = schemas(_COUNTS)
+def _cells(hashes: np.ndarray, counters: int) -> np.ndarray:
+    return (hashes & np.uint64(counters - 1)).astype(np.int64)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches, 100):
-            before, after, toxic = [], [], []
-            for text, label in zip(column_bytes(batch, "text"), batch["label"].to_pylist()):
-                words = _words(text)
-                if len(words):
-                    single = np.unique(words)
-                    first = np.unique(_pairs(_before(words), words), return_index=True)[1]
-                    before += [np.zeros_like(single), _before(words)[first]]
-                    after += [single, words[first]]
-                    toxic.append(np.full(len(single) + len(first), label))
-            if toxic:
-                labels = np.concatenate(toxic)
-                yield made(arrow, *(np.concatenate(c).view(np.int64) for c in (before, after)), labels, 1 - labels)
 
-    counts = texts.select("text", "label").mapInArrow(counted, schema)
-    return counts.groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+def _gathered(cells: np.ndarray, toxic: np.ndarray, before: np.ndarray, counters: int) -> Iterator[tuple]:
+    """Texts of each class by counter, and the word before; a row for each slice."""
+    order = np.argsort(cells)
+    cells, toxic = cells[order], toxic[order].astype(np.int64)
+    first = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
+    texts = np.diff(np.r_[first, len(cells)])
+    toxic, before, cells = np.add.reduceat(toxic, first), np.maximum.reduceat(before[order], first), cells[first]
+    size = (1 + MORE_PAIRS) * counters // SLICES
+    edges = np.searchsorted(cells, np.arange(SLICES + 1) * size)
+    for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        if a < b:
+            columns = np.diff(cells[a:b], prepend=part * size), toxic[a:b], texts[a:b] - toxic[a:b], before[a:b]
+            yield part, *(planes.squeeze(c.astype(np.uint32)) for c in columns)
 
 
-@dataclass(frozen=True)
-class Scores:
-    """Numbers by hash, and those of hashes that aren't known."""
+def count_texts(texts: DataFrame, counters: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many toxic and ordinary texts (``text``, ``label`` 1 or 0) each word and pair
+    occurs, by counter, words first; and by counter of a pair, that of its first word."""
+    _, arrow = schemas(_FOUND)
+    size = (1 + MORE_PAIRS) * counters // SLICES
 
-    keys: np.ndarray
-    values: np.ndarray
-    unknown: float
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, toxic, before, n = [], [], [], 0
 
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, unknown: float) -> Scores:
-        order = np.argsort(keys)
-        return cls(keys[order], values[order].astype(np.float32), unknown)
+        def sent() -> pa.RecordBatch:
+            rows = _gathered(*map(np.concatenate, (cells, toxic, before)), counters)
+            return made(arrow, *zip(*rows, strict=True))
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), self.unknown)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], self.unknown)
+        for batch in small(batches, 100):
+            for text, label in zip(column_bytes(batch, "text"), batch["label"].to_pylist(), strict=True):
+                words = _words(text)
+                if len(words):
+                    first = _cells(_before(words), counters // FEWER_FIRST)
+                    pairs, at = np.unique(_pairs(_before(words), words), return_index=True)
+                    single = _cells(np.unique(words), counters)
+                    cells += [single, counters + _cells(pairs, MORE_PAIRS * counters)]
+                    before += [np.zeros_like(single), first[at]]
+                    toxic.append(np.full(len(single) + len(pairs), label, np.int8))
+                    n += len(toxic[-1])
+            if n >= GATHER:
+                yield sent()
+                cells, toxic, before, n = [], [], [], 0
+        if n:
+            yield sent()
+
+    def added(table: pa.Table) -> pa.Table:
+        part, total, before = table["slice"][0].as_py(), np.zeros((2, size), np.int64), np.zeros(size, np.uint32)
+        for row in zip(*(table[c] for c in ("cells", "toxic", "ordinary", "before")), strict=True):
+            cells, *counts, first = (planes.expand(c.as_py(), np.uint32) for c in row)
+            cells = np.cumsum(cells, dtype=np.int64)
+            total[:, cells] += counts
+            before[cells] = np.maximum(before[cells], first)
+        columns = np.arange(0), *total, before
+        return pa.Table.from_batches([made(arrow, [part], *([planes.squeeze(c.astype(np.uint32))] for c in columns))])
+
+    rows = texts.select("text", "label").mapInArrow(counted, _FOUND).groupBy("slice").applyInArrow(added, _FOUND)
+    counts, before = np.zeros((2, SLICES, size), np.uint32), np.zeros((SLICES, size), np.uint32)
+    for row in rows.collect():
+        for to, column in ((counts[0], "toxic"), (counts[1], "ordinary"), (before, "before")):
+            to[row["slice"]] = planes.expand(row[column], np.uint32)
+    return counts.reshape(2, -1), before.reshape(-1)[counters:]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios of words, of what follows a word when the pair is new, and of
-    known pairs; and the weights of the curve."""
-
-    words: Scores
-    contexts: Scores
-    pairs: Scores
+    """Counts of toxic and ordinary texts by word and by pair; of each first word of pairs, how
+    many texts have them and how many kinds there are, for toxic, ordinary and all texts; and
+    the weights of the curve."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    seen: np.ndarray
+    kinds: np.ndarray
+    totals: np.ndarray
+    freed: np.ndarray
     weights: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """Most counts are small, so the model travels to tasks compressed."""
+        arrays = (getattr(self, field.name) for field in fields(self))
+        return _expanded, tuple((planes.squeeze(a.ravel()), a.dtype.str, a.shape) for a in arrays)
+
     def features(self, text: bytes | None) -> tuple[float, float, float]:
         """The log-likelihood ratio per word, and of single words the highest ratio and the sum
         of the three highest."""
         words = _words(text)
-        if not len(words):
+        if not len(words) or not self.totals.all():
             return 0.0, 0.0, 0.0
-        before, single = _before(words), self.words.find(words)
-        pairs = self.pairs.find(_pairs(before, words))
-        ratios = np.where(np.isnan(pairs), single + self.contexts.find(before), pairs)
-        return float(ratios.mean()), float(single.max()), float(np.sort(single)[-3:].sum())
-
-
-def kneser_ney(before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> ToxicityModel:
-    """Models from the words and pairs of ``_count_texts``; ``counts`` has a row for toxic and
-    one for ordinary texts."""
-    d, single = DISCOUNT, before == 0
-    order = np.argsort(word[single])
-    words, c = word[single][order], counts[:, single][:, order].astype(float)
-    both, total = c.sum(0), c.sum(1, keepdims=True)
-    shared = (both + 0.5) / (both.sum() + 0.5 * (len(words) + 1))
-    freed = d * (c > 0).sum(1, keepdims=True) / total
-    of_word = np.maximum(c - d, 0) / total + freed * shared
-
-    before, word, c = before[~single], word[~single], counts[:, ~single].astype(float)
-    c = np.vstack([c, c.sum(0)])
-    contexts, at = np.unique(before, return_inverse=True)
-    seen = np.array([np.bincount(at, row, len(contexts)) for row in c])
-    kinds = np.array([np.bincount(at, row > 0, len(contexts)) for row in c])
-    left = d * (kinds + 1) / (seen + d)  # what a context leaves to its backoff
-    kept = np.maximum(c - d, 0) / (seen + d)[:, at]
-    backoff = kept[2] + left[2, at] * of_word[:, np.searchsorted(words, word)]
-    of_pair = kept[:2] + left[:2, at] * backoff
-    return ToxicityModel(
-        Scores.of(words, np.log(of_word[0] / of_word[1]), float(np.log(freed[0] / freed[1])[0])),
-        Scores.of(contexts, np.log(left[0] / left[1]), 0.0),
-        Scores.of(_pairs(before, word), np.log(of_pair[0] / of_pair[1]), np.nan),
-        np.zeros(1 + len(FEATURES)),
-    )
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, calibration_rows: int = 2000) -> ToxicityModel:
+        d, before = DISCOUNT, _before(words)
+        c = self.words[:, _cells(words, self.words.shape[1])].astype(float)
+        of_word = np.maximum(c - d, 0) / self.totals + self.freed * (c.sum(0) + 0.5)
+        c = self.pairs[:, _cells(_pairs(before, words), self.pairs.shape[1])].astype(float)
+        c = np.vstack([c, c.sum(0)])
+        first = _cells(before, self.seen.shape[1])
+        seen = self.seen[:, first] + d
+        left = d * (self.kinds[:, first] + 1) / seen  # what a word leaves to the backoff of its pairs
+        kept = np.maximum(c - d, 0) / seen
+        of_pair = kept[:2] + left[:2] * (kept[2] + left[2] * of_word)
+        single = np.log(of_word[0] / of_word[1])
+        return float(np.log(of_pair[0] / of_pair[1]).mean()), float(single.max()), float(np.sort(single)[-3:].sum())
+
+
+def _expanded(*arrays: tuple[bytes, str, tuple[int, ...]]) -> ToxicityModel:
+    return ToxicityModel(*(planes.expand(blob, kind).reshape(shape) for blob, kind, shape in arrays))
+
+
+def kneser_ney(counts: np.ndarray, before: np.ndarray) -> ToxicityModel:
+    """Models from what ``count_texts`` returns."""
+    counters = counts.shape[1] - len(before)
+    words, pairs = counts[:, :counters], counts[:, counters:]
+    contexts = counters // FEWER_FIRST
+    seen, kinds = np.zeros((3, contexts), np.uint32), np.zeros((3, contexts), np.uint32)
+    for first in range(0, len(before), counters):
+        at, c = before[first : first + counters], pairs[:, first : first + counters]
+        for i, row in enumerate((c[0], c[1], c[0] + c[1])):
+            seen[i] += np.bincount(at, row, contexts).astype(np.uint32)
+            kinds[i] += np.bincount(at, row > 0, contexts).astype(np.uint32)
+    both, totals = words.sum(0), words.sum(1, keepdims=True).astype(float)
+    shared = both.sum() + 0.5 * (np.count_nonzero(both) + 1)
+    freed = DISCOUNT * np.count_nonzero(words, axis=1)[:, None] / np.maximum(totals, 1) / shared
+    least = np.min_scalar_type(int(counts.max()))
+    return ToxicityModel(words.astype(least), pairs.astype(least), seen, kinds, totals, freed, np.zeros(1 + len(FEATURES)))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 for toxic or 0 for ordinary).
 
-    The models count the words of about ``per_class`` labelled texts of each class, and about
-    ``calibration_rows`` others fit the curve; a hash of their id chooses them, and no text
-    is shuffled.  Null labels, ids and texts aren't used.  Without texts of both classes
-    every text scores the share of toxic labels (0.5 without any)."""
+    A hash of their id parts the labelled texts: the words of four fifths are counted, and
+    all others fit the curve.  Null labels, ids and texts aren't used.  Without texts of both
+    classes every text scores the share of toxic labels (0.5 without any)."""
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("long").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     share = sizes.get(1, 0) / sum(sizes.values()) if sizes else 0.5
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
-    chance = F.when(F.col("label") == 1, per_class / max(1, 0.8 * sizes.get(1, 0))).otherwise(per_class / max(1, 0.8 * sizes.get(0, 0)))
     texts = docs.select("doc_id", "text").where("text is not null")
+    counters = _counters_for(texts)
 
-    # Ids and labels of a sample of bounded size, so every task can have them.
-    counted = texts.join(F.broadcast(known.where(~apart & (place < chance))), "doc_id")
-    table = _count_texts(counted).toArrow()
-    before, word = (table[c].to_numpy().view(np.uint64) for c in ("before", "word"))
-    counts = np.array([table["toxic"].to_numpy(), table["ordinary"].to_numpy()]).reshape(2, -1)
-    if not counts.sum(1).all():
-        nothing = Scores.of(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+    # Every task gets all ids and labels, which are far smaller than texts, so that no text is shuffled.
+    labelled = lambda some: texts.join(F.broadcast(some), "doc_id")
+    model = kneser_ney(*count_texts(labelled(known.where(~apart)), counters))
+    if not model.totals.all():
         odds = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
-        return ToxicityModel(nothing, nothing, nothing, np.array([odds] + [0.0] * len(FEATURES)))
-    model = kneser_ney(before, word, counts)
-
-    sample = known.where(apart & (place < calibration_rows / max(1.0, 0.2 * sum(sizes.values()))))
-    rated = score_toxicity(texts.join(F.broadcast(sample), "doc_id"), model, ("label",)).toArrow()
-    if not rated.num_rows:
-        return model
-    features = np.stack([rated[c].to_numpy() for c in FEATURES], 1)
-    return ToxicityModel(model.words, model.contexts, model.pairs, fit_logistic(features, rated["label"].to_numpy()))
+        return replace(model, weights=np.array([odds] + [0.0] * len(FEATURES)))
+    rated = score_toxicity(labelled(known.where(apart)), model, ("label",)).select(*FEATURES, "label")
+    return replace(model, weights=fit_logistic_rows(rated, FEATURES))
+
+
+def _counters_for(texts: DataFrame) -> int:
+    """A power of two of counters for words, as a corpus has more of them the larger it is."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_COUNTERS, max(COUNTERS, 1 << (size // 8).bit_length()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartmart.llm import toxicity
+from chartmart.llm import logistic, toxicity
 
 
 def plain_model(texts):
@@ -40,9 +40,8 @@ def test_likelihoods_equal_a_plain_model(spark):
     rng = random.Random(3)
     write = lambda n: " ".join(rng.choice(["ab", "ba", "Cé", "d", "e", "f"]) for _ in range(n))
     texts = [(write(rng.randint(1, 12)), i % 2) for i in range(40)]
-    table = toxicity._count_texts(spark.createDataFrame(texts, "text string, label long").repartition(3)).toPandas()
-    counts = table[["toxic", "ordinary"]].to_numpy().T
-    model = toxicity.kneser_ney(*(table[c].to_numpy().view(np.uint64) for c in ("before", "word")), counts)
+    table = spark.createDataFrame(texts, "text string, label long").repartition(3)
+    model = toxicity.kneser_ney(*toxicity.count_texts(table, toxicity.COUNTERS))
     likelihood = plain_model(texts)
     for text in [write(9) for _ in range(20)] + ["new ab new words", "ab"]:
         words = text.lower().split()
@@ -65,6 +64,22 @@ def test_toxicity_can_lie_in_the_order_of_words(spark):
     assert np.mean([(r["score"] >= 0.5) == bool(r["label"]) for r in apart]) > 0.97
 
 
+def test_every_labelled_text_is_counted(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('shared made', translate(id, '0123456789', 'abcdefghij')) as text", "id % 2 as label")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "label"))
+    counted = docs.where("pmod(xxhash64(doc_id), 5) != 0").groupBy("label").count().collect()
+    shared = toxicity._cells(toxicity._words(b"shared"), model.words.shape[1])
+    assert model.words[:, shared].ravel().tolist() == [n for _, n in sorted(counted, reverse=True)]
+
+
+def test_a_curve_from_rows_equals_one_from_arrays(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(500, 2))
+    y = (x[:, 0] + rng.normal(size=500) > 0.3).astype(int)
+    rows = spark.createDataFrame([(*map(float, a), int(b)) for a, b in zip(x, y)], "a double, b double, label long")
+    assert logistic.fit_logistic_rows(rows.repartition(3), ("a", "b")) == pytest.approx(logistic.fit_logistic(x, y), abs=1e-6)
+
+
 def test_nulls_repeated_rows_and_one_class(spark):
     docs = spark.createDataFrame([(1, "some text"), (1, "some text"), (2, None), (3, "12 !")], "doc_id long, text string")
     docs = docs.withColumn("ratio", F.lit("x")).withColumn("label", F.lit("x"))
