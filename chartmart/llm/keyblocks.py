@@ -24,8 +24,8 @@ _ARROW = pa.schema([("part", pa.int32()), ("sender", pa.int64()), *((c, pa.binar
 ANSWERS = "sender long, docs binary, found binary"
 _ANSWERS = pa.schema([("sender", pa.int64()), ("docs", pa.binary()), ("found", pa.binary())])
 _BY_DOCUMENT = pa.schema([("doc_id", pa.int64()), ("found", pa.binary())])
-#: Keys that a task gathers before it sorts and sends them.
-GATHER = 500_000
+#: Keys that a task gathers before it sorts and sends them; sorting takes about 100 bytes a key.
+GATHER = 200_000
 
 
 def parts_for(texts: DataFrame, column: str, bytes_each: int = 4_000_000) -> int:

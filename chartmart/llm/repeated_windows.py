@@ -38,7 +38,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         return keyblocks.gathered(
             (
                 (word_windows(text, width)[1], doc)
-                for batch in small(batches)
+                for batch in small(batches, 100)
                 for doc, text in zip(batch["doc_id"].to_pylist(), column_bytes(batch, "text"), strict=True)
             ),
             parts,
@@ -91,7 +91,7 @@ def remove_repeated_windows(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches):
+        for batch in small(batches, 100):
             texts, found = column_bytes(batch, "text"), batch["windows"].to_pylist()
             rows = [
                 (None, 0, 0, []) if text is None else _cut(text, width, windows, joined)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmart.llm import compression_quality, contamination, jobs, repeated_windows, shingle_join, tree_bpe
-from chartmart.sources.store import new_run_folder
+from chartmart.sources.store import ensure_checkpoint_dir, new_run_folder
 
 
 def _set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -53,7 +53,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     ranks = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = tree_bpe.decode_tokens(tree_bpe.encode_texts(docs, ranks), ranks)
+    ensure_checkpoint_dir(spark)
+    # Stored in between, so that encoding and decoding don't need their workers at the same time.
+    tokens = tree_bpe.decode_tokens(tree_bpe.encode_texts(docs, ranks).checkpoint(), ranks)
     return tokens.select("doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
 
 
